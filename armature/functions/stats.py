@@ -64,7 +64,10 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 
 def wilson_bounds(k: Column | str, n: Column | str, alpha: float = 0.05) -> tuple[Column, Column]:
-    """Lower and upper Wilson score bounds; NULL when n <= 0, k < 0 or k > n."""
+    """Lower and upper Wilson score bounds; NULL when n <= 0, k < 0 or k > n.
+
+    The bounds always contain ``k / n``.
+    """
     kd, nd = _dbl(k), _dbl(n)
     c = critical_value(alpha)
     c2 = c * c
@@ -73,8 +76,9 @@ def wilson_bounds(k: Column | str, n: Column | str, alpha: float = 0.05) -> tupl
     half = F.lit(c) * F.sqrt(r * (1.0 - r) / nd + F.lit(c2) / (4.0 * nd * nd))
     denom = 1.0 + F.lit(c2) / nd
     valid = (nd > 0) & (kd >= 0) & (kd <= nd)
-    low = F.when(valid, F.greatest(F.lit(0.0), (center - half) / denom))
-    high = F.when(valid, F.least(F.lit(1.0), (center + half) / denom))
+    # Clamped to [0, 1] and, against rounding at k = 0 or k = n, to contain r.
+    low = F.when(valid, F.greatest(F.lit(0.0), F.least(r, (center - half) / denom)))
+    high = F.when(valid, F.least(F.lit(1.0), F.greatest(r, (center + half) / denom)))
     return low, high
 
 

@@ -186,6 +186,6 @@ def wilson_sql(k: str, n: str) -> tuple[str, str]:
     half = f"({c!r} * sqrt({r} * (1.0 - {r}) / {n} + {c2!r} / (4.0 * {n} * {n})))"
     denom = f"(1.0 + {c2!r} / {n})"
     valid = f"{n} > 0 AND {k} >= 0 AND {k} <= {n}"
-    low = f"CASE WHEN {valid} THEN greatest(0.0, ({center} - {half}) / {denom}) END"
-    high = f"CASE WHEN {valid} THEN least(1.0, ({center} + {half}) / {denom}) END"
+    low = f"CASE WHEN {valid} THEN greatest(0.0, least({r}, ({center} - {half}) / {denom})) END"
+    high = f"CASE WHEN {valid} THEN least(1.0, greatest({r}, ({center} + {half}) / {denom})) END"
     return low, high

@@ -24,13 +24,17 @@ from pyspark.sql import functions as F
 from armature.operators import experiment as xp
 from armature.operators import inference, metrics, report
 from armature.operators.ingest import enrich_orders
+from armature.plans.analysis import ARM_INTERVALS_SQL
 from armature.plans.common import arm_summary
+from armature.plans.experiment import EXPERIMENT_TABLE_SQL
+from armature.plans.orders import ORDERS_ENRICHED_SQL
 from armature.settings import DEFAULT_SETTINGS, ExperimentSettings
 from armature.sources import schemas, store
 from armature.sources.contract import lowercase_columns, require_columns
 from armature.sources.csv import export_single_csv, read_csv_text, read_csv_typed
 from armature.sources.store import TableStore
 from armature.sources.tables import ShopTables, table_path
+from armature.streaming.live import LiveOrders
 
 ENRICHED = "orders_enriched"
 EXPERIMENT = "experiment_table"
@@ -315,3 +319,41 @@ def bi_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     intervals = inference.with_wilson(arm_summary(spark, tables_dir))
     path = export_single_csv(intervals, folder, "groups.csv", ["group"])
     return read_csv_typed(spark, path, schemas.ARM_INTERVALS, "groups.csv")
+
+
+def upsert_orders(
+    spark: SparkSession,
+    root: str,
+    snapshots: DataFrame,
+    payments: DataFrame,
+    customers: DataFrame,
+    batch_id: int,
+) -> StageResult:
+    """Merge a batch of order snapshots into the stored enriched-orders table.
+
+    The batch is appended to the snapshot log under ``batch_id`` (a batch id
+    already committed is not written again), then the enriched table is
+    stored as a new version: per ``order_id`` the snapshot with the latest
+    ``extracted_at`` over every batch so far, with revenue and customer
+    fields.  Merging the same snapshots again changes nothing, and no
+    ``order_id`` appears twice.
+    """
+    live = LiveOrders(spark, root, payments, customers)
+    live.process_batch(snapshots, batch_id)
+    st = TableStore(spark, root)
+    path = st.write(live.enriched(), ENRICHED, {"batch_id": batch_id})
+    return StageResult(ENRICHED, path, {"batch_id": batch_id}, skipped=False)
+
+
+def read_enriched(spark: SparkSession, root: str) -> DataFrame:
+    return TableStore(spark, root).read(ENRICHED, schema=schemas.ORDERS_ENRICHED)
+
+
+# What the job queries return, stated in DuckDB SQL over the raw tables.
+
+INGEST_ENRICHED_ORDERS_SQL = ORDERS_ENRICHED_SQL
+BUILD_EXPERIMENT_TABLE_SQL = EXPERIMENT_TABLE_SQL
+ANALYSE_EXPERIMENT_SQL = ARM_INTERVALS_SQL
+RUN_EXPERIMENT_END_TO_END_SQL = ARM_INTERVALS_SQL
+RESUME_EXPERIMENT_RUN_SQL = ARM_INTERVALS_SQL
+BI_EXPORT_ROUNDTRIP_SQL = ARM_INTERVALS_SQL

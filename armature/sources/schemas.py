@@ -14,11 +14,11 @@ MONEY_SUM = T.DecimalType(38, 2)
 TS = T.TimestampNTZType()
 
 
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+def schema_of(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-SHOP_ORDERS = _schema(
+SHOP_ORDERS = schema_of(
     ("order_id", T.StringType()),
     ("customer_id", T.StringType()),
     ("order_status", T.StringType()),
@@ -30,7 +30,7 @@ SHOP_ORDERS = _schema(
     ("extracted_at", TS),
 )
 
-ORDER_PAYMENTS = _schema(
+ORDER_PAYMENTS = schema_of(
     ("order_id", T.StringType()),
     ("payment_sequential", T.IntegerType()),
     ("payment_type", T.StringType()),
@@ -38,7 +38,7 @@ ORDER_PAYMENTS = _schema(
     ("payment_value", MONEY),
 )
 
-SHOP_CUSTOMERS = _schema(
+SHOP_CUSTOMERS = schema_of(
     ("customer_id", T.StringType()),
     ("customer_unique_id", T.StringType()),
     ("customer_zip_code_prefix", T.StringType()),
@@ -46,13 +46,13 @@ SHOP_CUSTOMERS = _schema(
     ("customer_state", T.StringType()),
 )
 
-ARM_ASSIGNMENTS = _schema(
+ARM_ASSIGNMENTS = schema_of(
     ("visitor_id", T.StringType()),
     ("group", T.StringType()),
     ("assigned_at", TS),
 )
 
-ORDERS_ENRICHED = _schema(
+ORDERS_ENRICHED = schema_of(
     ("order_id", T.StringType()),
     ("customer_id", T.StringType()),
     ("order_status", T.StringType()),
@@ -63,7 +63,7 @@ ORDERS_ENRICHED = _schema(
     ("customer_state", T.StringType()),
 )
 
-EXPERIMENT_TABLE = _schema(
+EXPERIMENT_TABLE = schema_of(
     ("visitor_id", T.StringType()),
     ("group", T.StringType()),
     ("segment", T.StringType()),
@@ -73,7 +73,7 @@ EXPERIMENT_TABLE = _schema(
     ("revenue", MONEY_SUM),
 )
 
-ARM_INTERVALS = _schema(
+ARM_INTERVALS = schema_of(
     ("group", T.StringType()),
     ("visitors", T.LongType()),
     ("conversions", T.LongType()),
@@ -84,7 +84,7 @@ ARM_INTERVALS = _schema(
     ("cr_high", T.DoubleType()),
 )
 
-DAILY_KPIS = _schema(
+DAILY_KPIS = schema_of(
     ("date", T.DateType()),
     ("group", T.StringType()),
     ("conversions", T.LongType()),
@@ -93,7 +93,7 @@ DAILY_KPIS = _schema(
     ("cr_day", T.DoubleType()),
 )
 
-SEGMENT_KPIS = _schema(
+SEGMENT_KPIS = schema_of(
     ("segment", T.StringType()),
     ("group", T.StringType()),
     ("visitors", T.LongType()),
@@ -103,6 +103,15 @@ SEGMENT_KPIS = _schema(
     ("rpv", T.DoubleType()),
 )
 
+EVENTS = schema_of(
+    ("event_id", T.LongType()),
+    ("ts", TS),
+    ("user_id", T.LongType()),
+    ("event_type", T.StringType()),
+    ("value", T.DoubleType()),
+    ("props", T.StringType()),
+)
+
 # Raw extracts by the file name they are stored under.
 RAW_TABLES = {
     "shop_orders": SHOP_ORDERS,

@@ -45,6 +45,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(filesystem(spark, path).exists(hadoop_path(spark, path)))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs = filesystem(spark, path)
+    p = hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create (or replace) a small UTF-8 text file."""
     fs = filesystem(spark, path)
@@ -167,3 +173,73 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(found[0])
+
+
+class BatchLog:
+    """An append-only table kept as one committed folder per batch id.
+
+    ``append(df, batch_id)`` writes a batch once: when a committed folder for
+    that id already exists (a replay after a restart), nothing is written.
+    Readers take every committed batch (the first committed folder of each
+    id) plus the newest compacted base, so appends cost only the batch while
+    ``compact`` folds the log into a base version now and then.  How rows of
+    different batches combine (latest snapshot wins, partial sums add up) is
+    up to the reader; see ``armature.streaming.live``.
+
+    Layout::
+
+        <root>/<name>/b<batch_id>-<id>/   one batch, _COMMITTED last
+        <root>/<name>/base<through>-<id>/ folded batches up to ``through``
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.dir = f"{root.rstrip('/')}/{name}"
+
+    def _committed(self, prefix: str) -> list[tuple[int, str]]:
+        out = []
+        for d in list_dirs(self.spark, self.dir):
+            numbered = d.startswith(prefix) and d[len(prefix):len(prefix) + 1].isdigit()
+            if numbered and path_exists(self.spark, f"{self.dir}/{d}/{COMMIT_MARKER}"):
+                number = int(d[len(prefix):].split("-", 1)[0])
+                out.append((number, f"{self.dir}/{d}"))
+        return sorted(out)
+
+    def batches(self) -> dict[int, str]:
+        """Committed batch folders by batch id (the first committed one of each id)."""
+        found: dict[int, str] = {}
+        for number, path in self._committed("b"):
+            found.setdefault(number, path)
+        return found
+
+    def base(self) -> tuple[int, str] | None:
+        bases = self._committed("base")
+        return bases[-1] if bases else None
+
+    def append(self, df: DataFrame, batch_id: int) -> bool:
+        """Write batch ``batch_id`` unless it is already committed; True when written."""
+        if batch_id in self.batches():
+            return False
+        path = f"{self.dir}/b{batch_id:015d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"batch_id": batch_id}))
+        return True
+
+    def read(self, schema) -> DataFrame:
+        """All rows of the newest base and of every committed batch after it."""
+        base = self.base()
+        through = base[0] if base else -1
+        paths = ([base[1]] if base else []) + [p for b, p in sorted(self.batches().items()) if b > through]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def compact(self, folded: DataFrame) -> str | None:
+        """Store ``folded`` (the reader's combined view of the log) as a new base."""
+        ids = list(self.batches())
+        if not ids:
+            return None
+        path = f"{self.dir}/base{max(ids):015d}-{uuid.uuid4().hex[:8]}"
+        folded.write.parquet(path)
+        write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"through": max(ids)}))
+        return path
