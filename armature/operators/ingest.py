@@ -53,12 +53,13 @@ def current_orders(orders: DataFrame) -> DataFrame:
 def distinct_payments(payments: DataFrame) -> DataFrame:
     """Payment rows with re-sent copies removed, clustered by ``order_id``.
 
-    Partitioning on ``order_id`` alone satisfies both the de-duplication on
-    (order_id, payment_sequential) and any later grouping or join on
-    ``order_id``, so no second shuffle follows.
+    Rows equal in (order_id, payment_sequential) are copies, so a hash-based
+    ``distinct`` of the given columns removes them.  Partitioning on
+    ``order_id`` alone satisfies both the de-duplication and any later
+    grouping or join on ``order_id``, so no second shuffle follows.
     """
     require_columns(payments, ["order_id", "payment_sequential", "payment_value"], "payments")
-    return payments.repartition("order_id").dropDuplicates(["order_id", "payment_sequential"])
+    return payments.repartition("order_id").distinct()
 
 
 def order_revenue(payments: DataFrame) -> DataFrame:
@@ -71,9 +72,9 @@ def order_revenue(payments: DataFrame) -> DataFrame:
 
 
 def customer_lookup(customers: DataFrame) -> DataFrame:
-    """One row per ``customer_id`` (rows per id are copies)."""
+    """One row per ``customer_id``: rows per id are copies, so a hash-based ``distinct`` suffices."""
     require_columns(customers, CUSTOMER_COLUMNS, "customers")
-    return customers.select(*CUSTOMER_COLUMNS).dropDuplicates(["customer_id"])
+    return customers.select(*CUSTOMER_COLUMNS).distinct()
 
 
 def hot_customer_ids(orders: DataFrame) -> DataFrame:
