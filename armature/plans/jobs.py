@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -169,10 +170,17 @@ def analyse_job(spark: SparkSession, st: TableStore, settings: ExperimentSetting
     daily = metrics.daily_kpis(ab, summary)
     segments = metrics.kpis(ab, ("segment", "group"))
     folder = st.new_version_path(EXPORTS)
-    export_single_csv(intervals, folder, "groups.csv", ["group"])
-    export_single_csv(daily, folder, "daily.csv", ["date", "group"])
-    export_single_csv(segments, folder, "segments.csv", ["segment", "group"])
-    test = inference.proportion_test(summary, settings.control, settings.treatment).first()
+    # The three exports and the test are independent small jobs: submit them together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        pending = [
+            pool.submit(export_single_csv, intervals, folder, "groups.csv", ["group"]),
+            pool.submit(export_single_csv, daily, folder, "daily.csv", ["date", "group"]),
+            pool.submit(export_single_csv, segments, folder, "segments.csv", ["segment", "group"]),
+        ]
+        tested = pool.submit(lambda: inference.proportion_test(summary, settings.control, settings.treatment).first())
+        for job in pending:
+            job.result()
+        test = tested.result()
     manifest = {"fingerprint": fingerprint, "z": test["z"], "p_value": test["p_value"], "lift_cr": test["lift_cr"]}
     st.commit(folder, manifest)
     return StageResult(EXPORTS, folder, manifest, skipped=False)
