@@ -23,18 +23,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from armature.operators import experiment as xp
-from armature.operators import inference, metrics, report
+from armature.operators import inference, metrics, quality, report
 from armature.operators.ingest import enrich_orders
 from armature.plans.analysis import ARM_INTERVALS_SQL
 from armature.plans.common import arm_summary
 from armature.plans.experiment import EXPERIMENT_TABLE_SQL
 from armature.plans.orders import ORDERS_ENRICHED_SQL
+from armature.plans.orders import QUARANTINE_INVALID_ORDERS_SQL as ORDERS_QUARANTINE_SQL
 from armature.settings import DEFAULT_SETTINGS, ExperimentSettings
 from armature.sources import schemas, store
 from armature.sources.contract import lowercase_columns, require_columns
 from armature.sources.csv import export_single_csv, read_csv_text, read_csv_typed
 from armature.sources.store import TableStore
-from armature.sources.tables import ShopTables, table_path
+from armature.sources.tables import ShopTables, read_parquet_table, table_path
 from armature.streaming.live import LiveOrders
 
 ENRICHED = "orders_enriched"
@@ -117,6 +118,29 @@ def ingest_job(spark: SparkSession, inputs: InputPaths, st: TableStore) -> Stage
     return _write_observed(st, ENRICHED, enriched, fingerprint, F.count(F.lit(1)).alias("rows"))
 
 
+VALID_ORDERS = "valid_orders"
+QUARANTINE = "quarantined_orders"
+
+
+def quarantine_job(spark: SparkSession, orders_path: str, st: TableStore) -> tuple[StageResult, StageResult]:
+    """Validate current orders: store valid ones onward and invalid ones with their reason.
+
+    An order is invalid without a purchase time or with a status outside the
+    known ones.  Reports the counts of valid and quarantined orders, gathered
+    while writing.
+    """
+    orders = read_parquet_table(spark, orders_path, schemas.SHOP_ORDERS, "shop_orders")
+    validated = quality.with_validation(orders)
+    fingerprint = _fingerprint({"stage": "quarantine", "inputs": store.list_files(spark, orders_path)})
+    valid = _reusable(st, VALID_ORDERS, fingerprint) or _write_observed(
+        st, VALID_ORDERS, quality.valid_orders(validated), fingerprint, F.count(F.lit(1)).alias("valid_orders")
+    )
+    held = _reusable(st, QUARANTINE, fingerprint) or _write_observed(
+        st, QUARANTINE, quality.quarantined(validated), fingerprint, F.count(F.lit(1)).alias("quarantined_orders")
+    )
+    return valid, held
+
+
 def build_job(spark: SparkSession, st: TableStore, settings: ExperimentSettings = DEFAULT_SETTINGS) -> StageResult:
     """Stored enriched orders to the stored per-visitor experiment table.
 
@@ -275,6 +299,13 @@ def run_experiment(
 # ---------------------------------------------------------------------------
 
 
+def quarantine_invalid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine job over the folder's orders; returns the stored quarantine table."""
+    st = TableStore(spark, store.new_run_folder(spark, "quarantine"))
+    quarantine_job(spark, table_path(tables_dir, "shop_orders"), st)
+    return st.read(QUARANTINE)
+
+
 def ingest_enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest job over the folder's raw extracts; returns the stored enriched orders."""
     st = TableStore(spark, store.new_run_folder(spark, "ingest"))
@@ -360,6 +391,7 @@ def read_enriched(spark: SparkSession, root: str) -> DataFrame:
 # What the job queries return, stated in DuckDB SQL over the raw tables.
 
 INGEST_ENRICHED_ORDERS_SQL = ORDERS_ENRICHED_SQL
+QUARANTINE_INVALID_ORDERS_SQL = ORDERS_QUARANTINE_SQL
 BUILD_EXPERIMENT_TABLE_SQL = EXPERIMENT_TABLE_SQL
 ANALYSE_EXPERIMENT_SQL = ARM_INTERVALS_SQL
 RUN_EXPERIMENT_END_TO_END_SQL = ARM_INTERVALS_SQL

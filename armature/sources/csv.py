@@ -3,8 +3,8 @@
 Columns bind by header name, never by position: every field is read as text
 and then cast by name to its declared type, so column order in the file does
 not matter and a missing declared column is an error.  Quotes inside text
-are doubled (``escape='"'``); an empty field is NULL; surrounding spaces are
-kept on both read and write.
+are doubled (``escape='"'``); an empty field is NULL (so an empty string
+reads back as NULL); surrounding spaces are kept on both read and write.
 """
 
 from __future__ import annotations

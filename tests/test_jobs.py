@@ -117,3 +117,19 @@ def test_bi_export_roundtrip_keeps_values_and_types(spark, sf0001):
     want = analysis.arm_intervals(spark, sf0001)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in want.schema]
     assert_same_rows(spark_rows(back), spark_rows(want), rel=1e-12)
+
+
+def test_quarantine_job_splits_and_counts(spark, scratch):
+    from conftest import data_root
+
+    tables = f"{data_root()}/odd"
+    st = TableStore(spark, f"{scratch}/q")
+    valid, held = jobs.quarantine_job(spark, f"{tables}/shop_orders.parquet", st)
+    current = read_raw(spark, tables, "shop_orders").select("order_id").distinct().count()
+    assert valid.manifest["valid_orders"] + held.manifest["quarantined_orders"] == current
+    kept = st.read(jobs.VALID_ORDERS)
+    assert kept.where(F.col("order_purchase_timestamp").isNull()).count() == 0
+    reasons = {r.reason for r in st.read(jobs.QUARANTINE).collect()}
+    assert reasons <= {"missing_purchase_time", "unknown_status"}
+    again_valid, again_held = jobs.quarantine_job(spark, f"{tables}/shop_orders.parquet", st)
+    assert again_valid.skipped and again_held.skipped
