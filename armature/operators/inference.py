@@ -301,3 +301,61 @@ def poisson_bootstrap_rpv(
         F.col("_b")[1].alias("rpv_high"),
         F.coalesce(F.col("replicates"), F.lit(0)).cast("bigint").alias("replicates"),
     )
+
+
+def segment_sample_ratio(segments: DataFrame, control: str = "A", treatment: str = "B") -> DataFrame:
+    """Per-segment chi-square of the two arms' visitor counts against an even split.
+
+    A skewed segment points at assignment or logging problems local to it.
+    One row per non-NULL segment; an arm absent from a segment counts 0.
+    """
+    per_seg = (
+        segments.where(F.col("segment").isNotNull())
+        .groupBy("segment")
+        .agg(
+            F.coalesce(_arm(control, "visitors"), F.lit(0)).cast("bigint").alias("visitors_a"),
+            F.coalesce(_arm(treatment, "visitors"), F.lit(0)).cast("bigint").alias("visitors_b"),
+        )
+    )
+    e = (F.col("visitors_a") + F.col("visitors_b")).cast("double") / 2.0
+    chi = F.when(e > 0, (F.pow(F.col("visitors_a") - e, 2) + F.pow(F.col("visitors_b") - e, 2)) / e)
+    return per_seg.withColumn("chi_square", chi).withColumn("p_value", chi_square_tail_1df(F.col("chi_square")))
+
+
+def cumulative_intervals(cumulative: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Running conversion rate per arm with its Wilson interval as of each date."""
+    low, high = wilson_bounds("cum_conversions", "visitors", alpha)
+    return cumulative.select(
+        "date", "group", "cum_conversions", "visitors", "cum_cr", low.alias("cum_cr_low"), high.alias("cum_cr_high")
+    )
+
+
+def segment_welch_tests(ab: DataFrame, control: str = "A", treatment: str = "B", alpha: float = 0.05) -> DataFrame:
+    """Per-segment large-sample test of the RPV difference, Holm-corrected across segments.
+
+    Each visitor contributes its revenue once per segment row it has.
+    """
+    pv = (
+        ab.where(F.col("segment").isNotNull() & F.col("group").isin(control, treatment))
+        .groupBy("segment", "group", "visitor_id")
+        .agg(F.max(F.col("revenue").cast("double")).alias("revenue"))
+    )
+    stats = pv.groupBy("segment", "group").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("revenue").alias("mean"),
+        F.var_samp("revenue").alias("var"),
+    )
+    per_seg = stats.groupBy("segment").agg(
+        *[_arm(a, c).alias(f"{c}_{s}") for a, s in ((control, "a"), (treatment, "b")) for c in ("n", "mean", "var")]
+    ).where(F.col("n_a").isNotNull() & F.col("n_b").isNotNull())
+    t = welch_t(F.col("mean_a"), F.col("var_a"), F.col("n_a"), F.col("mean_b"), F.col("var_b"), F.col("n_b"))
+    tests = per_seg.select(
+        "segment",
+        "mean_a",
+        "mean_b",
+        (F.col("mean_b") - F.col("mean_a")).alias("lift_rpv"),
+        t.alias("t"),
+    ).withColumn("p_value", two_sided_p(F.col("t")))
+    return holm_adjust(tests).withColumn(
+        "significant", F.when(F.col("p_holm").isNotNull(), F.col("p_holm") < F.lit(alpha))
+    )

@@ -409,3 +409,100 @@ def bootstrap_rpv_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Poisson-bootstrap 95% intervals of RPV per arm and of the RPV lift of B over A."""
     outcomes = xp.assign_hashed(xp.visitor_outcomes(enriched(spark, tables_dir), DEFAULT_SETTINGS), DEFAULT_SETTINGS)
     return inference.poisson_bootstrap_rpv(outcomes, replicates=200, seed=DEFAULT_SETTINGS.seed)
+
+
+def arm_balance_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split health per state: chi-square of A and B visitor counts against 50/50."""
+    return inference.segment_sample_ratio(segment_kpis(spark, tables_dir))
+
+
+ARM_BALANCE_BY_SEGMENT_SQL = (
+    EXPERIMENT_CTES
+    + ",\nseg AS ("
+    + kpis_select_sql("ab", 'segment, "group"')
+    + """),
+v AS (
+    SELECT segment,
+           coalesce(max(CASE WHEN "group" = 'A' THEN visitors END), 0)::BIGINT AS visitors_a,
+           coalesce(max(CASE WHEN "group" = 'B' THEN visitors END), 0)::BIGINT AS visitors_b
+    FROM seg GROUP BY segment
+),
+chi AS (
+    SELECT segment, visitors_a, visitors_b,
+           CASE WHEN (visitors_a + visitors_b)::DOUBLE / 2.0 > 0 THEN
+             (pow(visitors_a - (visitors_a + visitors_b)::DOUBLE / 2.0, 2)
+              + pow(visitors_b - (visitors_a + visitors_b)::DOUBLE / 2.0, 2)) / ((visitors_a + visitors_b)::DOUBLE / 2.0)
+           END AS chi_square
+    FROM v
+)
+SELECT segment, visitors_a, visitors_b, chi_square, """
+    + erfc_sql("sqrt(chi_square / 2.0)")
+    + " AS p_value FROM chi"
+)
+
+
+def cumulative_daily_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running conversion rate per arm by conversion date with its 95% Wilson interval."""
+    return inference.cumulative_intervals(cumulative_daily_kpis(spark, tables_dir))
+
+
+_CUM_LOW, _CUM_HIGH = wilson_sql("cum_conversions", "visitors")
+CUMULATIVE_DAILY_INTERVALS_SQL = (
+    DAILY_KPIS_CTES
+    + """,
+cum AS (
+    SELECT date, "group",
+           (sum(conversions) OVER w)::BIGINT AS cum_conversions, visitors,
+           (sum(conversions) OVER w)::DOUBLE / nullif(visitors, 0) AS cum_cr
+    FROM daily
+    WINDOW w AS (PARTITION BY "group" ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT date, "group", cum_conversions, visitors, cum_cr, """
+    + _CUM_LOW
+    + " AS cum_cr_low, "
+    + _CUM_HIGH
+    + " AS cum_cr_high FROM cum"
+)
+
+
+def segment_rpv_welch_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-state RPV difference tests between A and B with Holm correction across states."""
+    return inference.segment_welch_tests(experiment_rows(spark, tables_dir))
+
+
+SEGMENT_RPV_WELCH_TESTS_SQL = (
+    EXPERIMENT_CTES
+    + f""",
+pv AS (
+    SELECT segment, "group", visitor_id, max(revenue::DOUBLE) AS revenue FROM ab
+    WHERE segment IS NOT NULL AND "group" IN ('A', 'B') GROUP BY segment, "group", visitor_id
+),
+st AS (SELECT segment, "group", count(*) AS n, avg(revenue) AS mean, var_samp(revenue) AS var
+       FROM pv GROUP BY segment, "group"),
+per AS (
+    SELECT segment,
+           max(CASE WHEN "group" = 'A' THEN n END) AS na, max(CASE WHEN "group" = 'A' THEN mean END) AS ma,
+           max(CASE WHEN "group" = 'A' THEN var END) AS va,
+           max(CASE WHEN "group" = 'B' THEN n END) AS nb, max(CASE WHEN "group" = 'B' THEN mean END) AS mb,
+           max(CASE WHEN "group" = 'B' THEN var END) AS vb
+    FROM st GROUP BY segment
+),
+tests AS (
+    SELECT segment, ma AS mean_a, mb AS mean_b, mb - ma AS lift_rpv,
+           CASE WHEN va / na + vb / nb > 0 THEN (mb - ma) / sqrt(va / na + vb / nb) END AS t
+    FROM per WHERE na IS NOT NULL AND nb IS NOT NULL
+),
+p AS (SELECT *, {p_value_sql('t')} AS p_value FROM tests),
+ranked AS (
+    SELECT *, count(p_value) OVER () AS m, row_number() OVER (ORDER BY p_value ASC NULLS LAST, segment) AS i FROM p
+),
+adj AS (
+    SELECT *, CASE WHEN p_value IS NOT NULL THEN
+        max(least(1.0, (m - i + 1) * p_value)) OVER (ORDER BY p_value ASC NULLS LAST, segment
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS p_holm
+    FROM ranked
+)
+SELECT segment, mean_a, mean_b, lift_rpv, t, p_value, p_holm,
+       CASE WHEN p_holm IS NOT NULL THEN p_holm < 0.05 END AS significant
+FROM adj"""
+)
