@@ -6,9 +6,9 @@
 * ``enrich_orders``   current orders with revenue and the customer's person,
   city and state; no order is dropped for status, date or missing payment.
 
-Shuffle plan: current orders and revenue are both hash-partitioned on
+Shuffle plan: current orders and revenue both come out hash-partitioned on
 ``order_id`` with the session's partition count, so the revenue join reuses
-both partitionings.  The customer join runs as a split join because one
+both partitionings.  The customer join runs as a salted join because one
 guest-checkout ``customer_id`` can hold a large share of all orders.
 """
 
@@ -51,21 +51,24 @@ def current_orders(orders: DataFrame) -> DataFrame:
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """Payment rows with re-sent copies removed, clustered by ``order_id``.
+    """One row per (order_id, payment_sequential): re-sent copies collapsed.
 
-    Rows equal in (order_id, payment_sequential) are copies, so a hash-based
-    ``distinct`` of the given columns removes them.  Partitioning on
-    ``order_id`` alone satisfies both the de-duplication and any later
-    grouping or join on ``order_id``, so no second shuffle follows.
+    Copies are equal in those two columns, so the hash aggregation keeps any
+    of them; its map-side partial step collapses copies before the shuffle,
+    so even a key whose copies hold a large share of all rows stays cheap.
     """
     require_columns(payments, ["order_id", "payment_sequential", "payment_value"], "payments")
-    return payments.repartition("order_id").distinct()
+    return payments.groupBy("order_id", "payment_sequential").agg(F.max("payment_value").alias("payment_value"))
 
 
 def order_revenue(payments: DataFrame) -> DataFrame:
-    """Revenue per order id found in payments: distinct payments summed, NULL values as 0."""
+    """Revenue per order id found in payments: distinct payments summed, NULL values as 0.
+
+    Two hash aggregations, each with a map-side partial step: copies first
+    collapse per (order, sequence), then payments sum per order.
+    """
     return (
-        distinct_payments(payments.select("order_id", "payment_sequential", "payment_value"))
+        distinct_payments(payments)
         .groupBy("order_id")
         .agg(F.sum(F.coalesce(F.col("payment_value"), F.lit(0))).cast(MONEY_SUM).alias("order_revenue"))
     )

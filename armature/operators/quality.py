@@ -1,7 +1,7 @@
 """Ingest health: quarantine, audits and lists of rows that cannot join.
 
 Each check is a join or a grouping over the raw extracts; none collects
-rows to the driver.  Joins on ``customer_id`` use the split join because a
+rows to the driver.  Joins on ``customer_id`` use the salted join because a
 guest-checkout record can hold a large share of all orders.
 """
 
@@ -65,8 +65,8 @@ def orphan_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     seen = orders.select("order_id").distinct()
     return (
         payments.select("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
-        .join(seen, "order_id", "left_anti")
         .dropDuplicates(["order_id", "payment_sequential"])
+        .join(seen, "order_id", "left_anti")
     )
 
 

@@ -1,4 +1,4 @@
-"""Every library query that has reference SQL, compared with DuckDB over the same tables.
+"""Every library query that has DuckDB SQL stating its result, compared with DuckDB over the same tables.
 
 Runs on sf0.01 and on the odd tables (nulls, repeated rows and repeated keys).
 """
