@@ -51,6 +51,15 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> Da
     return spark.read.options(**_READ_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV with column types inferred from the data.
+
+    Inference costs an extra pass over the files; prefer ``read_csv_typed``
+    with a declared schema for anything large or recurring.
+    """
+    return spark.read.options(**{**_READ_OPTIONS, "inferSchema": "true"}).csv(path)
+
+
 def _parse(col: str, dtype: T.DataType):
     c = F.col(f"`{col}`")
     if isinstance(dtype, T.StringType):

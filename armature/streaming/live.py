@@ -62,7 +62,12 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
 
 
 class LiveOrders:
-    """Stored, continuously merged order snapshots and the live tables derived from them."""
+    """Stored, continuously merged order snapshots and the live tables derived from them.
+
+    ``publish`` names derived tables to store as a new committed version after
+    every micro-batch; ``compact_every`` folds the log into a base every that
+    many batches, so reads scan one base plus a few recent batches.
+    """
 
     def __init__(
         self,
@@ -72,6 +77,7 @@ class LiveOrders:
         customers: DataFrame,
         settings: ExperimentSettings = DEFAULT_SETTINGS,
         publish: Sequence[str] = (),
+        compact_every: int | None = None,
     ):
         unknown = set(publish) - set(PUBLISHABLE)
         if unknown:
@@ -83,12 +89,15 @@ class LiveOrders:
         self.customers = customers
         self.settings = settings
         self.publish = tuple(publish)
+        self.compact_every = compact_every
 
     # -- merge ---------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: append the batch's newest snapshots, then publish."""
         newest = latest_per_key(batch.select(*schemas.SHOP_ORDERS.fieldNames()), "order_id", "extracted_at")
         self.log.append(newest, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
         for name in self.publish:
             self.store.write(self.table(name), name, {"batch_id": batch_id})
 

@@ -80,3 +80,14 @@ def test_batch_log_appends_each_batch_once(spark, scratch):
     log.compact(spark.range(4))
     assert log.append(spark.range(1), 2)
     assert log.read(spark.range(1).schema).count() == 5
+
+
+def test_inferred_scan_types_numbers(spark, scratch):
+    from armature.sources.csv import read_csv_inferred
+
+    df = spark.createDataFrame([("A", 3, 1.5), ("B", 4, None)], "group string, visitors long, cr double")
+    write_csv_dir(df, f"{scratch}/inferred")
+    back = read_csv_inferred(spark, f"{scratch}/inferred")
+    types = dict((f.name, f.dataType.simpleString()) for f in back.schema)
+    assert types == {"group": "string", "visitors": "int", "cr": "double"}
+    assert sorted(tuple(r) for r in back.collect()) == [("A", 3, 1.5), ("B", 4, None)]

@@ -116,3 +116,18 @@ def test_events_stream_matches_batch_counts(spark, tmp_path):
         assert got[arm].visitors == part.user_id.nunique()
         assert got[arm].conversions == buyers.user_id.nunique()
         assert got[arm].revenue == pytest.approx(buyers.value.sum(), rel=1e-9)
+
+
+def test_periodic_compaction_keeps_results(spark, tmp_path):
+    from conftest import data_root
+
+    tables = f"{data_root()}/sf0.001"
+    snaps = read_raw(spark, tables, "shop_orders")
+    payments = read_raw(spark, tables, "order_payments")
+    customers = read_raw(spark, tables, "shop_customers")
+    live = LiveOrders(spark, str(tmp_path), payments, customers, compact_every=2)
+    parts = snaps.withColumn("_p", F.ntile(5).over(Window.orderBy("extracted_at", "order_id")))
+    for b in range(5):
+        live.process_batch(parts.where(F.col("_p") == b + 1).drop("_p"), b)
+    assert live.log.base()[0] == 3
+    assert_same_rows(spark_rows(live.arm_kpis()), spark_rows(analysis.arm_kpis(spark, tables)))
