@@ -133,3 +133,19 @@ def test_quarantine_job_splits_and_counts(spark, scratch):
     assert reasons <= {"missing_purchase_time", "unknown_status"}
     again_valid, again_held = jobs.quarantine_job(spark, f"{tables}/shop_orders.parquet", st)
     assert again_valid.skipped and again_held.skipped
+
+
+def test_command_line_run(spark, sf0001, scratch):
+    from armature.cli import main
+
+    out = f"{scratch}/cli"
+    args = [
+        "run", "--orders", f"{sf0001}/shop_orders.parquet", "--payments", f"{sf0001}/order_payments.parquet",
+        "--customers", f"{sf0001}/shop_customers.parquet", "--out", out, "--report",
+    ]
+    assert main(args) == 0
+    st = TableStore(spark, out)
+    assert_same_rows(spark_rows(jobs.arm_intervals_of(jobs.read_experiment(spark, st))),
+                     spark_rows(analysis.arm_intervals(spark, sf0001)))
+    assert st.latest(jobs.REPORT) is not None
+    assert main(args) == 0
