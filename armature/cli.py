@@ -1,8 +1,8 @@
-"""Command line: run the stored experiment jobs with ``spark-submit`` or ``python -m armature``.
+"""Command line: run the stored experiment jobs with ``python -m armature`` or ``spark-submit``.
 
 Example::
 
-    spark-submit -m armature run \\
+    spark-submit --py-files armature.zip armature/cli.py run \\
         --orders /data/shop/shop_orders.parquet --payments /data/shop/order_payments.parquet \\
         --customers /data/shop/shop_customers.parquet --out /data/runs/aug-2017 \\
         --start "2017-08-01 00:00:00" --end "2017-08-31 23:59:59" --seed 7 --report
