@@ -6,15 +6,16 @@ customer record is in the population, once per state seen.  Conversion and
 revenue come from the orders inside the test window, and are repeated on
 each of a person's segment rows.
 
-Shuffle plan: population and outcomes come out of a single aggregation keyed
-by visitor, with the window applied as conditional aggregates.  Partial
-(map-side) aggregation collapses a hot guest person to one row per task
-before the shuffle, and segments are carried as a small set per person.
+Shuffle plan: population and outcomes come out of one hash aggregation keyed
+by (visitor, segment), with the window applied as conditional aggregates; its
+map-side step collapses a hot guest person to one row per task and segment
+before the shuffle.  The visitor's totals then come from a window over those
+few rows per visitor, so experiment rows need no join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armature.functions.assignment import hashed_arm
@@ -82,34 +83,60 @@ def visitor_population_one_segment(enriched: DataFrame) -> DataFrame:
     )
 
 
-def visitor_outcomes(enriched: DataFrame, settings: ExperimentSettings, one_segment: bool = False) -> DataFrame:
-    """Per person: segments, window order count, first window purchase and window revenue.
+def visitor_cells(enriched: DataFrame, settings: ExperimentSettings) -> DataFrame:
+    """Window outcome per (person, state) cell: order count, first purchase and revenue.
 
-    One row per person in the population.  ``segments`` is an array of
-    ``struct<segment>`` (a NULL state kept as a value); with ``one_segment``
-    it holds only the state of the person's earliest order.
+    One row per distinct (visitor, segment) pair over all current orders
+    with a known customer (a NULL state is a segment of its own).  The keys
+    and fixed-width buffers keep this a hash aggregation whose map-side step
+    collapses a hot guest person to one row per task and segment.
     """
     win = window_condition(settings)
-    segments = (
-        F.array(F.struct(F.min_by("customer_state", earliest_order_key()).alias("segment")))
-        if one_segment
-        else F.collect_set(F.struct(F.col("customer_state").alias("segment")))
+    return (
+        known_orders(enriched)
+        .groupBy(F.col("customer_unique_id").alias("visitor_id"), F.col("customer_state").alias("segment"))
+        .agg(
+            F.count(F.when(win, F.lit(1))).alias("cell_conversions"),
+            F.min(F.when(win, F.col("order_purchase_timestamp"))).alias("cell_first"),
+            F.sum(F.when(win, F.coalesce(F.col("order_revenue"), F.lit(0)))).alias("cell_revenue"),
+        )
     )
+
+
+def _first_order_cells(enriched: DataFrame, settings: ExperimentSettings) -> DataFrame:
+    """Cells with only the state of each person's earliest order, carrying all its window outcome."""
+    win = window_condition(settings)
     return (
         known_orders(enriched)
         .groupBy(F.col("customer_unique_id").alias("visitor_id"))
         .agg(
-            segments.alias("segments"),
-            F.count(F.when(win, F.lit(1))).alias("conversions"),
-            F.min(F.when(win, F.col("order_purchase_timestamp"))).alias("first_conv_at"),
-            F.sum(F.when(win, F.coalesce(F.col("order_revenue"), F.lit(0)))).alias("window_revenue"),
+            F.min_by("customer_state", earliest_order_key()).alias("segment"),
+            F.count(F.when(win, F.lit(1))).alias("cell_conversions"),
+            F.min(F.when(win, F.col("order_purchase_timestamp"))).alias("cell_first"),
+            F.sum(F.when(win, F.coalesce(F.col("order_revenue"), F.lit(0)))).alias("cell_revenue"),
         )
-        .select(
-            "visitor_id",
-            "segments",
-            "conversions",
-            "first_conv_at",
-            F.coalesce(F.col("window_revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+    )
+
+
+def cells(enriched: DataFrame, settings: ExperimentSettings, one_segment: bool = False) -> DataFrame:
+    return _first_order_cells(enriched, settings) if one_segment else visitor_cells(enriched, settings)
+
+
+def visitor_outcomes(enriched: DataFrame, settings: ExperimentSettings, one_segment: bool = False) -> DataFrame:
+    """Per person: experiment row count, window order count, first window purchase and revenue.
+
+    One row per person in the population; ``n_rows`` is the number of the
+    person's segment rows (one with ``one_segment``).  A hash aggregation of
+    the cells, which hold at most a few rows per person.
+    """
+    return (
+        cells(enriched, settings, one_segment)
+        .groupBy("visitor_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sum("cell_conversions").alias("conversions"),
+            F.min("cell_first").alias("first_conv_at"),
+            F.coalesce(F.sum("cell_revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
         )
     )
 
@@ -144,19 +171,6 @@ def given_arms(assignments: DataFrame) -> DataFrame:
     return latest_per_key(clean, "visitor_id", "assigned_at")
 
 
-def explode_segments(outcomes: DataFrame, start: Column) -> DataFrame:
-    """Experiment rows: one per (visitor, segment) with the visitor's outcome repeated."""
-    return outcomes.select(
-        "visitor_id",
-        "group",
-        F.explode("segments").alias("_seg"),
-        start.alias("exposed_at"),
-        (F.col("conversions") > 0).cast("int").alias("converted"),
-        F.col("first_conv_at").alias("converted_at"),
-        "revenue",
-    ).select(*[F.col("_seg.segment").alias("segment") if c == "segment" else F.col(c) for c in EXPERIMENT_COLUMNS])
-
-
 def experiment_table(
     enriched: DataFrame,
     settings: ExperimentSettings,
@@ -165,20 +179,32 @@ def experiment_table(
 ) -> DataFrame:
     """Per-visitor experiment outcomes keyed by (visitor_id, segment).
 
-    Arms come from the seeded hash unless ``arms`` (visitor_id, group) is
-    given, in which case visitors without an arm are left out.
+    The visitor's totals over all its cells are a window aggregate
+    partitioned by visitor, so they repeat on each segment row without a
+    join.  Arms come from the seeded hash unless ``arms`` (visitor_id,
+    group) is given, in which case visitors without an arm are left out.
     """
-    outcomes = visitor_outcomes(enriched, settings, one_segment)
+    per_visitor = Window.partitionBy("visitor_id")
+    rows = cells(enriched, settings, one_segment).select(
+        "visitor_id",
+        "segment",
+        F.sum("cell_conversions").over(per_visitor).alias("conversions"),
+        F.min("cell_first").over(per_visitor).alias("converted_at"),
+        F.sum("cell_revenue").over(per_visitor).alias("window_revenue"),
+    )
     if arms is None:
-        outcomes = assign_hashed(outcomes, settings)
+        rows = assign_hashed(rows, settings)
     else:
-        outcomes = outcomes.join(arms.select("visitor_id", "group"), "visitor_id", "inner")
-    return explode_segments(outcomes, settings.start_ts())
-
-
-def with_segment_count(outcomes: DataFrame) -> DataFrame:
-    """Per-visitor outcomes with ``n_rows``, the number of experiment rows of the visitor."""
-    return outcomes.withColumn("n_rows", F.size("segments").cast("long"))
+        rows = rows.join(arms.select("visitor_id", "group"), "visitor_id", "inner")
+    return rows.select(
+        "visitor_id",
+        "group",
+        "segment",
+        settings.start_ts().alias("exposed_at"),
+        (F.col("conversions") > 0).cast("int").alias("converted"),
+        "converted_at",
+        F.coalesce(F.col("window_revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+    )
 
 
 def monthly_window_kpis(
@@ -197,12 +223,7 @@ def monthly_window_kpis(
     rows counts once in ``visitors`` and once per row in the sums.
     """
     known = known_orders(enriched)
-    per_visitor = assign_hashed(
-        known.groupBy(F.col("customer_unique_id").alias("visitor_id")).agg(
-            F.size(F.collect_set(F.struct(F.col("customer_state").alias("segment")))).cast("long").alias("n_rows")
-        ),
-        settings,
-    )
+    per_visitor = assign_hashed(visitor_outcomes(enriched, settings).select("visitor_id", "n_rows"), settings)
     ts = F.col("order_purchase_timestamp")
     month = F.trunc(ts, "month")
     in_month = ts <= F.last_day(ts).cast("timestamp_ntz")

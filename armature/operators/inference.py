@@ -206,14 +206,14 @@ def seeded_aa_tests(
     """Re-split the population under each seed and run the conversion z-test.
 
     ``outcomes`` has one row per visitor with ``conversions`` and
-    ``segments`` (see ``visitor_outcomes``).  Each visitor fans out to one
+    ``n_rows`` (see ``visitor_outcomes``).  Each visitor fans out to one
     row per seed inside the partial aggregation; only (seed, arm) totals are
     shuffled.
     """
     seeds = list(seeds)
     rows = outcomes.select(
         "visitor_id",
-        F.size("segments").cast("long").alias("n_rows"),
+        F.col("n_rows").cast("long").alias("n_rows"),
         (F.col("conversions") > 0).cast("long").alias("converted"),
         F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"),
     )
@@ -263,13 +263,13 @@ def poisson_bootstrap_rpv(
     Poisson(1) weight drawn from a hash of (seed, replicate, visitor), so the
     resampling needs no shuffle of visitors and is reproducible.
     ``outcomes`` has one row per visitor with ``group``, ``revenue`` and
-    ``segments``.  Rows: label (control, treatment, ``lift``), the point
+    ``n_rows``.  Rows: label (control, treatment, ``lift``), the point
     estimate, interval bounds and the number of replicates.
     """
     base = outcomes.where(F.col("group").isin(control, treatment)).select(
         "visitor_id",
         "group",
-        (F.col("revenue").cast("double") * F.size("segments").cast("double")).alias("row_revenue"),
+        (F.col("revenue").cast("double") * F.col("n_rows").cast("double")).alias("row_revenue"),
     )
     point = base.groupBy("group").agg((F.sum("row_revenue") / F.count(F.lit(1))).alias("rpv"))
     fan = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("rep"))
