@@ -196,29 +196,43 @@ class BatchLog:
         self.spark = spark
         self.dir = f"{root.rstrip('/')}/{name}"
 
-    def _committed(self, prefix: str) -> list[tuple[int, str]]:
+    def _numbered(self, prefix: str) -> list[tuple[int, str]]:
+        """(number, folder name) of every folder named ``<prefix><number>-...``, one listing."""
         out = []
         for d in list_dirs(self.spark, self.dir):
-            numbered = d.startswith(prefix) and d[len(prefix):len(prefix) + 1].isdigit()
-            if numbered and path_exists(self.spark, f"{self.dir}/{d}/{COMMIT_MARKER}"):
-                number = int(d[len(prefix):].split("-", 1)[0])
-                out.append((number, f"{self.dir}/{d}"))
+            if d.startswith(prefix) and d[len(prefix):len(prefix) + 1].isdigit():
+                out.append((int(d[len(prefix):].split("-", 1)[0]), d))
         return sorted(out)
 
-    def batches(self) -> dict[int, str]:
-        """Committed batch folders by batch id (the first committed one of each id)."""
+    def _is_committed(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.dir}/{name}/{COMMIT_MARKER}")
+
+    def batches(self, after: int = -1) -> dict[int, str]:
+        """Committed batch folders with id above ``after`` (the first committed one of each id).
+
+        Only folders of those ids are checked for their commit marker, so the
+        cost follows the batches read, not the age of the log.
+        """
         found: dict[int, str] = {}
-        for number, path in self._committed("b"):
-            found.setdefault(number, path)
+        for number, name in self._numbered("b"):
+            if number > after and number not in found and self._is_committed(name):
+                found[number] = f"{self.dir}/{name}"
         return found
 
     def base(self) -> tuple[int, str] | None:
-        bases = self._committed("base")
-        return bases[-1] if bases else None
+        """The newest committed base, checking markers from the newest down."""
+        for number, name in reversed(self._numbered("base")):
+            if self._is_committed(name):
+                return number, f"{self.dir}/{name}"
+        return None
+
+    def is_committed(self, batch_id: int) -> bool:
+        prefix = f"b{batch_id:015d}-"
+        return any(self._is_committed(d) for d in list_dirs(self.spark, self.dir) if d.startswith(prefix))
 
     def append(self, df: DataFrame, batch_id: int) -> bool:
         """Write batch ``batch_id`` unless it is already committed; True when written."""
-        if batch_id in self.batches():
+        if self.is_committed(batch_id):
             return False
         path = f"{self.dir}/b{batch_id:015d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
@@ -229,14 +243,15 @@ class BatchLog:
         """All rows of the newest base and of every committed batch after it."""
         base = self.base()
         through = base[0] if base else -1
-        paths = ([base[1]] if base else []) + [p for b, p in sorted(self.batches().items()) if b > through]
+        paths = ([base[1]] if base else []) + [p for _, p in sorted(self.batches(after=through).items())]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def compact(self, folded: DataFrame) -> str | None:
         """Store ``folded`` (the reader's combined view of the log) as a new base."""
-        ids = list(self.batches())
+        base = self.base()
+        ids = list(self.batches(after=base[0] if base else -1)) + ([base[0]] if base else [])
         if not ids:
             return None
         path = f"{self.dir}/base{max(ids):015d}-{uuid.uuid4().hex[:8]}"
