@@ -39,8 +39,26 @@ def _dbl(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
-def erfc(x: Column) -> Column:
-    """Complementary error function of a non-negative double column."""
+def erfc_sql(x: str) -> str:
+    """Spark SQL text of erfc for a non-negative double SQL expression ``x``."""
+    terms = f"sequence({ERFC_TERMS}, 1, -1)"
+    series = f"aggregate({terms}, 1.0D, (a, k) -> 1.0D + a * (2.0D * ({x} * {x})) / (2.0D * k + 1.0D))"
+    fraction = f"aggregate({terms}, CAST({x} AS DOUBLE), (a, k) -> ({x}) + (k / 2.0D) / a)"
+    return (
+        f"CASE WHEN ({x}) IS NULL THEN CAST(NULL AS DOUBLE) WHEN ({x}) < 2.0D "
+        f"THEN 1.0D - 2.0D * ({x}) * exp(-(({x}) * ({x}))) * {series} / {math.sqrt(math.pi)!r}D "
+        f"ELSE exp(-(({x}) * ({x}))) / ({fraction} * {math.sqrt(math.pi)!r}D) END"
+    )
+
+
+def erfc(x: Column | str) -> Column:
+    """Complementary error function of a non-negative double column.
+
+    Given a column name or SQL expression text, the whole series is one SQL
+    expression; given a Column, it is built from column functions.
+    """
+    if isinstance(x, str):
+        return F.expr(erfc_sql(f"CAST({x} AS DOUBLE)"))
     x = _dbl(x)
     terms = F.sequence(F.lit(ERFC_TERMS), F.lit(1), F.lit(-1))
     x2 = x * x
@@ -53,8 +71,10 @@ def erfc(x: Column) -> Column:
     return F.when(x.isNull(), F.lit(None).cast("double")).when(x < 2.0, below_two).otherwise(from_two)
 
 
-def two_sided_p(z: Column) -> Column:
-    """Two-sided normal tail probability of a z statistic."""
+def two_sided_p(z: Column | str) -> Column:
+    """Two-sided normal tail probability of a z statistic (a Column or a column name)."""
+    if isinstance(z, str):
+        return erfc(f"abs(CAST(`{z}` AS DOUBLE)) / {math.sqrt(2.0)!r}D")
     return erfc(F.abs(_dbl(z)) / F.lit(math.sqrt(2.0)))
 
 
@@ -97,6 +117,8 @@ def welch_t(mean_a: Column, var_a: Column, n_a: Column, mean_b: Column, var_b: C
     return F.when(se2 > 0.0, (_dbl(mean_b) - _dbl(mean_a)) / F.sqrt(se2))
 
 
-def chi_square_tail_1df(chi_square: Column) -> Column:
+def chi_square_tail_1df(chi_square: Column | str) -> Column:
     """Upper tail of a one-degree-of-freedom chi-square: ``erfc(sqrt(x / 2))``."""
+    if isinstance(chi_square, str):
+        return erfc(f"sqrt(CAST(`{chi_square}` AS DOUBLE) / 2.0D)")
     return erfc(F.sqrt(_dbl(chi_square) / 2.0))

@@ -72,7 +72,7 @@ def proportion_test(summary: DataFrame, control: str = "A", treatment: str = "B"
     return p.select(
         z.alias("z"),
         F.when(ok, F.col("cr_b") - F.col("cr_a")).alias("lift_cr"),
-    ).select("z", two_sided_p(F.col("z")).alias("p_value"), "lift_cr")
+    ).select("z", two_sided_p("z").alias("p_value"), "lift_cr")
 
 
 def lift(summary: DataFrame, control: str = "A", treatment: str = "B") -> DataFrame:
@@ -122,7 +122,7 @@ def segment_tests(segments: DataFrame, control: str = "A", treatment: str = "B",
         "segment",
         pooled_z(F.col("k_a"), F.col("n_a"), F.col("k_b"), F.col("n_b")).alias("z"),
         (F.col("cr_b") - F.col("cr_a")).alias("lift_cr"),
-    ).withColumn("p_value", two_sided_p(F.col("z")))
+    ).withColumn("p_value", two_sided_p("z"))
     return holm_adjust(tests).select(
         "segment",
         "z",
@@ -152,7 +152,7 @@ def welch_rpv_test(ab: DataFrame, control: str = "A", treatment: str = "B") -> D
         F.when(ok, F.col("mean_b")).alias("mean_b"),
         F.when(ok, F.col("mean_b") - F.col("mean_a")).alias("lift_rpv"),
         t.alias("t"),
-    ).withColumn("p_value", two_sided_p(F.col("t")))
+    ).withColumn("p_value", two_sided_p("t"))
 
 
 def sample_ratio(summary: DataFrame, control: str = "A", treatment: str = "B") -> DataFrame:
@@ -166,7 +166,7 @@ def sample_ratio(summary: DataFrame, control: str = "A", treatment: str = "B") -
         e > 0,
         (F.pow(F.col("visitors_a") - e, 2) + F.pow(F.col("visitors_b") - e, 2)) / e,
     )
-    return out.withColumn("chi_square", chi).withColumn("p_value", chi_square_tail_1df(F.col("chi_square")))
+    return out.withColumn("chi_square", chi).withColumn("p_value", chi_square_tail_1df("chi_square"))
 
 
 def cumulative_test(daily: DataFrame, summary: DataFrame, control: str = "A", treatment: str = "B") -> DataFrame:
@@ -193,7 +193,7 @@ def cumulative_test(daily: DataFrame, summary: DataFrame, control: str = "A", tr
     z = F.when(ok, pooled_z(F.col("k_a"), n_a, F.col("k_b"), n_b))
     lift_cr = F.when(ok, ratio(F.col("k_b"), n_b) - ratio(F.col("k_a"), n_a))
     return run.select("date", z.alias("z"), lift_cr.alias("lift_cr")).select(
-        "date", "z", two_sided_p(F.col("z")).alias("p_value"), "lift_cr"
+        "date", "z", two_sided_p("z").alias("p_value"), "lift_cr"
     )
 
 
@@ -236,7 +236,7 @@ def seeded_aa_tests(
         "conversions_a",
         "conversions_b",
         z.alias("z"),
-    ).withColumn("p_value", two_sided_p(F.col("z")))
+    ).withColumn("p_value", two_sided_p("z"))
 
 
 def _poisson_one_weight(u: Column, max_k: int = 16) -> Column:
@@ -319,7 +319,7 @@ def segment_sample_ratio(segments: DataFrame, control: str = "A", treatment: str
     )
     e = (F.col("visitors_a") + F.col("visitors_b")).cast("double") / 2.0
     chi = F.when(e > 0, (F.pow(F.col("visitors_a") - e, 2) + F.pow(F.col("visitors_b") - e, 2)) / e)
-    return per_seg.withColumn("chi_square", chi).withColumn("p_value", chi_square_tail_1df(F.col("chi_square")))
+    return per_seg.withColumn("chi_square", chi).withColumn("p_value", chi_square_tail_1df("chi_square"))
 
 
 def cumulative_intervals(cumulative: DataFrame, alpha: float = 0.05) -> DataFrame:
@@ -355,7 +355,7 @@ def segment_welch_tests(ab: DataFrame, control: str = "A", treatment: str = "B",
         "mean_b",
         (F.col("mean_b") - F.col("mean_a")).alias("lift_rpv"),
         t.alias("t"),
-    ).withColumn("p_value", two_sided_p(F.col("t")))
+    ).withColumn("p_value", two_sided_p("t"))
     return holm_adjust(tests).withColumn(
         "significant", F.when(F.col("p_holm").isNotNull(), F.col("p_holm") < F.lit(alpha))
     )

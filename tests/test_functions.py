@@ -181,3 +181,12 @@ def test_label_and_status_normalisation(spark):
     df = spark.createDataFrame([(" b ", "Delivered "), ("", "shipped"), (None, None)], "g string, s string")
     rows = df.select(normalised_label("g").alias("g"), normalised_status("s").alias("s")).collect()
     assert [(r.g, r.s) for r in rows] == [("B", "delivered"), (None, "shipped"), (None, None)]
+
+
+def test_erfc_sql_form_equals_column_form(spark):
+    xs = [i / 50.0 for i in range(0, 400)] + [None]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    rows = df.select("x", erfc("x").alias("a"), erfc(F.col("x")).alias("b"),
+                     two_sided_p("x").alias("p"), two_sided_p(F.col("x")).alias("q")).collect()
+    for r in rows:
+        assert r.a == r.b and r.p == r.q
