@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armature.functions.text import KNOWN_STATUSES, normalised_label, normalised_status
-from armature.operators.ingest import current_orders, customer_lookup, enrich_orders, hot_customer_ids
+from armature.operators.ingest import current_orders, customer_lookup, hot_customer_ids
 from armature.operators.skew import salted_join
 
 
@@ -84,7 +84,11 @@ def ingest_summary(orders: DataFrame, payments: DataFrame, customers: DataFrame)
     """One row of ingest health counts.
 
     The order-side counts come from one aggregation over current orders
-    flagged by two joins; the other counts are scalar subqueries.
+    joined to payment ids and to the same customer lookup the enrichment
+    uses, so ``count(*)`` there is the enriched row count (it would exceed
+    the distinct orders if a customer id had conflicting records) without
+    running the enrichment again.  Raw row counts and orphan payments are
+    scalar subqueries.
     """
     cur = current_orders(orders).select("order_id", "customer_id", "order_purchase_timestamp")
     paid = payment_order_ids(payments).withColumn("_paid", F.lit(True))
@@ -94,15 +98,15 @@ def ingest_summary(orders: DataFrame, payments: DataFrame, customers: DataFrame)
         hot=hot_customer_ids(orders), spread=F.xxhash64("order_id"),
     )
     order_side = flagged.agg(
-        F.count(F.lit(1)).alias("current_orders"),
+        F.count_distinct("order_id").alias("current_orders"),
         F.count_if(F.col("_paid").isNull()).alias("unpaid_orders"),
         F.count_if(F.col("_known").isNull()).alias("unknown_customer_orders"),
         F.count_if(F.col("order_purchase_timestamp").isNull()).alias("missing_purchase_time"),
+        F.count(F.lit(1)).alias("enriched_rows"),
     )
     order_rows = orders.select(F.count(F.lit(1))).scalar()
     payment_rows = payments.select(F.count(F.lit(1))).scalar()
     orphans = orphan_payments(orders, payments).select(F.countDistinct("order_id")).scalar()
-    enriched_rows = enrich_orders(orders, payments, customers).select(F.count(F.lit(1))).scalar()
     return order_side.select(
         order_rows.alias("order_rows"),
         "current_orders",
@@ -111,7 +115,7 @@ def ingest_summary(orders: DataFrame, payments: DataFrame, customers: DataFrame)
         "missing_purchase_time",
         payment_rows.alias("payment_rows"),
         orphans.alias("orphan_payment_orders"),
-        enriched_rows.alias("enriched_rows"),
+        "enriched_rows",
     )
 
 
