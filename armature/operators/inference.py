@@ -32,7 +32,7 @@ def with_wilson(summary: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Add the Wilson score interval of the conversion rate (``cr_low``, ``cr_high``)."""
     require_columns(summary, ["conversions", "visitors"], "arm summary")
     low, high = wilson_bounds("conversions", "visitors", alpha)
-    return summary.withColumn("cr_low", low).withColumn("cr_high", high)
+    return summary.withColumns({"cr_low": low, "cr_high": high})
 
 
 def _arm(group: str, col: str) -> Column:

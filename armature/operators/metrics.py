@@ -27,19 +27,19 @@ def kpis(ab: DataFrame, by: Sequence[str] = ("group",)) -> DataFrame:
     """
     by = list(by)
     require_columns(ab, _AB_NEEDED + by, "experiment rows")
-    rows = ab
-    for c in by:
-        rows = rows.where(F.col(c).isNotNull())
-    return (
-        rows.groupBy(*by)
-        .agg(
-            F.countDistinct("visitor_id").alias("visitors"),
-            F.sum("converted").cast("bigint").alias("conversions"),
-            F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
-        )
-        .withColumn("cr", ratio("conversions", "visitors"))
-        .withColumn("rpv", ratio("revenue", "visitors"))
-    )
+    rows = ab.where(_all_present(by)) if by else ab
+    return rows.groupBy(*by).agg(
+        F.countDistinct("visitor_id").alias("visitors"),
+        F.sum("converted").cast("bigint").alias("conversions"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+    ).withColumns({"cr": ratio("conversions", "visitors"), "rpv": ratio("revenue", "visitors")})
+
+
+def _all_present(cols: Sequence[str]):
+    cond = F.col(cols[0]).isNotNull()
+    for c in cols[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
 def arm_sizes(summary: DataFrame) -> DataFrame:
@@ -63,10 +63,8 @@ def daily_kpis(ab: DataFrame, summary: DataFrame | None = None) -> DataFrame:
             F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
         )
     )
-    return (
-        daily.join(F.broadcast(arm_sizes(summary)), "group", "left")
-        .withColumn("cr_day", ratio("conversions", "visitors"))
-        .select("date", "group", "conversions", "revenue", "visitors", "cr_day")
+    return daily.join(F.broadcast(arm_sizes(summary)), "group", "left").select(
+        "date", "group", "conversions", "revenue", "visitors", ratio("conversions", "visitors").alias("cr_day")
     )
 
 
@@ -100,9 +98,7 @@ def approx_visitors(ab: DataFrame, by: Sequence[str] = ("group",), rsd: float =
     With a relative standard deviation of 1%, a 5% error is a five-sigma event.
     """
     by = list(by)
-    rows = ab
-    for c in by:
-        rows = rows.where(F.col(c).isNotNull())
+    rows = ab.where(_all_present(by)) if by else ab
     return rows.groupBy(*by).agg(
         F.approx_count_distinct("visitor_id", rsd).cast("double").alias("visitors_est"),
         F.sum("converted").cast("bigint").alias("conversions"),
