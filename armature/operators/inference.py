@@ -359,3 +359,53 @@ def segment_welch_tests(ab: DataFrame, control: str = "A", treatment: str = "B",
     return holm_adjust(tests).withColumn(
         "significant", F.when(F.col("p_holm").isNotNull(), F.col("p_holm") < F.lit(alpha))
     )
+
+
+def lift_interval_columns(k_a: str, n_a: str, k_b: str, n_b: str, alpha: float = 0.05) -> dict[str, Column]:
+    """CR lift (treatment minus control) and its Newcombe (1998) hybrid score interval.
+
+    Built from each arm's Wilson bounds (l, u) around its rate p:
+    ``lift - sqrt((p_b - l_b)^2 + (u_a - p_a)^2)`` to
+    ``lift + sqrt((u_b - p_b)^2 + (p_a - l_a)^2)``.  NULL when either arm's
+    interval is undefined.
+    """
+    la, ua = wilson_bounds(k_a, n_a, alpha)
+    lb, ub = wilson_bounds(k_b, n_b, alpha)
+    pa, pb = ratio(k_a, n_a), ratio(k_b, n_b)
+    lift_cr = pb - pa
+    low = lift_cr - F.sqrt(F.pow(pb - lb, 2) + F.pow(ua - pa, 2))
+    high = lift_cr + F.sqrt(F.pow(ub - pb, 2) + F.pow(pa - la, 2))
+    return {"lift_cr": lift_cr, "lift_low": low, "lift_high": high}
+
+
+def segment_lift_intervals(segments: DataFrame, control: str = "A", treatment: str = "B",
+                           alpha: float = 0.05) -> DataFrame:
+    """Per segment with both arms: CR of each arm, the lift and its Newcombe interval."""
+    per_seg = (
+        segments.where(F.col("segment").isNotNull())
+        .groupBy("segment")
+        .agg(
+            _arm(control, "conversions").alias("k_a"),
+            _arm(control, "visitors").alias("n_a"),
+            _arm(treatment, "conversions").alias("k_b"),
+            _arm(treatment, "visitors").alias("n_b"),
+        )
+        .where(F.col("n_a").isNotNull() & F.col("n_b").isNotNull())
+    )
+    cols = lift_interval_columns("k_a", "n_a", "k_b", "n_b", alpha)
+    return per_seg.select(
+        "segment",
+        ratio("k_a", "n_a").alias("cr_a"),
+        ratio("k_b", "n_b").alias("cr_b"),
+        cols["lift_cr"].alias("lift_cr"),
+        cols["lift_low"].alias("lift_low"),
+        cols["lift_high"].alias("lift_high"),
+    )
+
+
+def lift_interval(summary: DataFrame, control: str = "A", treatment: str = "B", alpha: float = 0.05) -> DataFrame:
+    """One row: the CR lift of treatment over control and its Newcombe interval; NULL unless both arms exist."""
+    p = arm_pivot(summary, control, treatment)
+    ok = _both(F.col("arms"), control, treatment)
+    cols = lift_interval_columns("conversions_a", "visitors_a", "conversions_b", "visitors_b", alpha)
+    return p.select(*[F.when(ok, c).alias(n) for n, c in cols.items()])

@@ -506,3 +506,59 @@ SELECT segment, mean_a, mean_b, lift_rpv, t, p_value, p_holm,
        CASE WHEN p_holm IS NOT NULL THEN p_holm < 0.05 END AS significant
 FROM adj"""
 )
+
+
+def segment_lift_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: CR of A and B, the lift of B over A and its 95% Newcombe interval."""
+    return inference.segment_lift_intervals(segment_kpis(spark, tables_dir))
+
+
+_LA, _UA = wilson_sql("ka", "na")
+_LB, _UB = wilson_sql("kb", "nb")
+SEGMENT_LIFT_INTERVALS_SQL = (
+    EXPERIMENT_CTES
+    + ",\nseg AS ("
+    + kpis_select_sql("ab", 'segment, "group"')
+    + f"""),
+per AS (
+    SELECT segment,
+           max(CASE WHEN "group" = 'A' THEN conversions END) AS ka, max(CASE WHEN "group" = 'A' THEN visitors END) AS na,
+           max(CASE WHEN "group" = 'B' THEN conversions END) AS kb, max(CASE WHEN "group" = 'B' THEN visitors END) AS nb
+    FROM seg GROUP BY segment
+),
+b AS (
+    SELECT segment, ka::DOUBLE / nullif(na, 0) AS pa, kb::DOUBLE / nullif(nb, 0) AS pb,
+           {_LA} AS la, {_UA} AS ua, {_LB} AS lb, {_UB} AS ub
+    FROM per WHERE na IS NOT NULL AND nb IS NOT NULL
+)
+SELECT segment, pa AS cr_a, pb AS cr_b, pb - pa AS lift_cr,
+       (pb - pa) - sqrt(pow(pb - lb, 2) + pow(ua - pa, 2)) AS lift_low,
+       (pb - pa) + sqrt(pow(ub - pb, 2) + pow(pa - la, 2)) AS lift_high
+FROM b"""
+)
+
+
+def arm_lift_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CR lift of B over A with its 95% Newcombe interval, as one row."""
+    return inference.lift_interval(arm_summary(spark, tables_dir))
+
+
+ARM_LIFT_INTERVAL_SQL = (
+    ARM_KPIS_CTES
+    + f""",
+per AS (
+    SELECT max(CASE WHEN "group" = 'A' THEN conversions END) AS ka, max(CASE WHEN "group" = 'A' THEN visitors END) AS na,
+           max(CASE WHEN "group" = 'B' THEN conversions END) AS kb, max(CASE WHEN "group" = 'B' THEN visitors END) AS nb,
+           bool_or("group" = 'A') AND bool_or("group" = 'B') AS ok
+    FROM arm_kpis
+),
+b AS (
+    SELECT ok, ka::DOUBLE / nullif(na, 0) AS pa, kb::DOUBLE / nullif(nb, 0) AS pb,
+           {_LA} AS la, {_UA} AS ua, {_LB} AS lb, {_UB} AS ub
+    FROM per
+)
+SELECT CASE WHEN ok THEN pb - pa END AS lift_cr,
+       CASE WHEN ok THEN (pb - pa) - sqrt(pow(pb - lb, 2) + pow(ua - pa, 2)) END AS lift_low,
+       CASE WHEN ok THEN (pb - pa) + sqrt(pow(ub - pb, 2) + pow(pa - la, 2)) END AS lift_high
+FROM b"""
+)

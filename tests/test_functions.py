@@ -190,3 +190,28 @@ def test_erfc_sql_form_equals_column_form(spark):
                      two_sided_p("x").alias("p"), two_sided_p(F.col("x")).alias("q")).collect()
     for r in rows:
         assert r.a == r.b and r.p == r.q
+
+
+def test_newcombe_interval_against_worked_values(spark):
+    from armature.operators.inference import lift_interval_columns
+
+    # Newcombe (1998), method 10, from the Wilson bounds of each arm, computed here in Python.
+    def wilson(k, n, c=1.959963984540054):
+        r = k / n
+        center = r + c * c / (2 * n)
+        half = c * math.sqrt(r * (1 - r) / n + c * c / (4 * n * n))
+        d = 1 + c * c / n
+        return max(0.0, min(r, (center - half) / d)), min(1.0, max(r, (center + half) / d))
+
+    cases = [(56, 70, 48, 80), (9, 10, 3, 10), (0, 10, 2, 12)]
+    df = spark.createDataFrame(cases, "ka long, na long, kb long, nb long")
+    cols = lift_interval_columns("ka", "na", "kb", "nb")
+    got = df.select(*[c.alias(n) for n, c in cols.items()]).collect()
+    for (ka, na, kb, nb), r in zip(cases, got):
+        pa, pb = ka / na, kb / nb
+        la, ua = wilson(ka, na)
+        lb, ub = wilson(kb, nb)
+        assert r.lift_cr == pytest.approx(pb - pa)
+        assert r.lift_low == pytest.approx(pb - pa - math.sqrt((pb - lb) ** 2 + (ua - pa) ** 2))
+        assert r.lift_high == pytest.approx(pb - pa + math.sqrt((ub - pb) ** 2 + (pa - la) ** 2))
+        assert r.lift_low <= r.lift_cr <= r.lift_high
