@@ -15,6 +15,7 @@ from armature.plans.common import (
     WINDOW_ORDERS_CTE,
     enriched,
     experiment_rows,
+    shop as common_shop,
     hashed_ab_sql,
     hashed_unit_sql,
 )
@@ -98,9 +99,17 @@ given_arms AS (
 GIVEN_ARM_ASSIGNMENT_SQL = "WITH " + GIVEN_ARMS_CTE + "\nSELECT * FROM given_arms"
 
 
+def _window_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched current orders, restricted to orders with a snapshot in the test window."""
+    t = common_shop(spark, tables_dir)
+    s = DEFAULT_SETTINGS
+    touching = ingest.orders_touching_window(t.orders, s.start_ts(), s.end_ts())
+    return ingest.enrich_orders(touching, t.payments, t.customers)
+
+
 def window_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders with a known customer purchased inside the test window."""
-    return xp.window_orders(enriched(spark, tables_dir), DEFAULT_SETTINGS)
+    return xp.window_orders(_window_enriched(spark, tables_dir), DEFAULT_SETTINGS)
 
 
 WINDOW_ORDERS_SQL = ENRICHED_CTES + "," + WINDOW_ORDERS_CTE + "\nSELECT * FROM window_orders"
@@ -108,7 +117,7 @@ WINDOW_ORDERS_SQL = ENRICHED_CTES + "," + WINDOW_ORDERS_CTE + "\nSELECT * FROM w
 
 def visitor_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per converting visitor: window order count, first purchase time and revenue."""
-    return xp.converter_outcomes(enriched(spark, tables_dir), DEFAULT_SETTINGS)
+    return xp.converter_outcomes(_window_enriched(spark, tables_dir), DEFAULT_SETTINGS)
 
 
 VISITOR_OUTCOMES_SQL = ENRICHED_CTES + "," + WINDOW_ORDERS_CTE + "," + OUTCOMES_CTE + "\nSELECT * FROM outcomes"

@@ -181,3 +181,27 @@ def test_fallback_headline_when_arms_missing(tables):
     top = report.headline_fallback(summary).first()
     assert (top.label, top.group, top.text) == ("top", "XB", "Top group XB (CR 100.00%, RPV £26.67)")
     assert inference.proportion_test(summary).first().lift_cr is None
+
+
+def test_window_restriction_respects_newest_snapshot(spark):
+    from armature.operators.ingest import orders_touching_window
+
+    # Made-up snapshots: o1 leaves the window in its newer snapshot, o2 enters it, o3 never is in it.
+    snaps = [
+        ("o1", "c1", "delivered", TS(2017, 8, 5), TS(2017, 8, 6)),
+        ("o1", "c1", "delivered", TS(2017, 9, 5), TS(2017, 9, 6)),
+        ("o2", "c1", "delivered", TS(2017, 7, 5), TS(2017, 7, 6)),
+        ("o2", "c1", "delivered", TS(2017, 8, 7), TS(2017, 8, 9)),
+        ("o3", "c1", "delivered", TS(2017, 6, 1), TS(2017, 6, 2)),
+    ]
+    orders = spark.createDataFrame(
+        [(o, c, s, p, None, None, None, TS(2017, 9, 30), x) for o, c, s, p, x in snaps], schemas.SHOP_ORDERS
+    )
+    payments = spark.createDataFrame([], schemas.ORDER_PAYMENTS)
+    customers = spark.createDataFrame([("c1", "u1", "01000", "santos", "SP")], schemas.SHOP_CUSTOMERS)
+    touching = orders_touching_window(orders, SETTINGS.start_ts(), SETTINGS.end_ts())
+    assert sorted({r.order_id for r in touching.collect()}) == ["o1", "o2"]
+    restricted = xp.window_orders(enrich_orders(touching, payments, customers), SETTINGS)
+    full = xp.window_orders(enrich_orders(orders, payments, customers), SETTINGS)
+    assert sorted(map(tuple, restricted.collect())) == sorted(map(tuple, full.collect()))
+    assert [r.order_id for r in restricted.collect()] == ["o2"]

@@ -77,3 +77,9 @@ def test_salted_join_spreads_a_hot_key_and_keeps_results(spark):
     anti = salted_join(big, small.where(F.col("customer_id") != "guest"), "customer_id", "left_anti", hot=hot,
                        spread=F.xxhash64("order_id"))
     assert anti.count() == n // 2
+
+
+def test_window_predicate_reaches_the_scan_for_window_queries(spark):
+    plan = _plan(experiment.visitor_outcomes(spark, f"{data_root()}/sf0.001"))
+    scans = [line for line in plan.splitlines() if "shop_orders.parquet" in line and "PushedFilters" in line]
+    assert any("order_purchase_timestamp" in line.split("PushedFilters")[1] for line in scans)
