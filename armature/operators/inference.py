@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from armature.functions.assignment import hash_unit, hashed_arm
 from armature.functions.stats import (
     chi_square_tail_1df,
+    critical_value,
     pooled_z,
     ratio,
     two_sided_p,
@@ -409,3 +410,32 @@ def lift_interval(summary: DataFrame, control: str = "A", treatment: str = "B",
     ok = _both(F.col("arms"), control, treatment)
     cols = lift_interval_columns("conversions_a", "visitors_a", "conversions_b", "visitors_b", alpha)
     return p.select(*[F.when(ok, c).alias(n) for n, c in cols.items()])
+
+
+def rpv_lift_interval(ab: DataFrame, control: str = "A", treatment: str = "B", alpha: float = 0.05) -> DataFrame:
+    """One row: the RPV lift of treatment over control with its large-sample interval.
+
+    ``lift +/- c * sqrt(var_a/n_a + var_b/n_b)`` over one revenue value per
+    distinct visitor (the Welch statistic's standard error); NULL unless
+    both arms exist, bounds NULL when the error is undefined.
+    """
+    c = critical_value(alpha)
+    pv = per_visitor(ab).where(F.col("group").isin(control, treatment))
+    stats = pv.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("revenue").cast("double")).alias("mean"),
+        F.var_samp(F.col("revenue").cast("double")).alias("var"),
+    )
+    one = stats.agg(
+        *[_arm(a, col).alias(f"{col}_{sfx}") for a, sfx in ((control, "a"), (treatment, "b"))
+          for col in ("n", "mean", "var")],
+        F.collect_set("group").alias("arms"),
+    )
+    ok = F.coalesce(F.size("arms") == 2, F.lit(False))
+    se = F.sqrt(F.col("var_a") / F.col("n_a") + F.col("var_b") / F.col("n_b"))
+    lift_rpv = F.col("mean_b") - F.col("mean_a")
+    return one.select(
+        F.when(ok, lift_rpv).alias("lift_rpv"),
+        F.when(ok, lift_rpv - F.lit(c) * se).alias("lift_low"),
+        F.when(ok, lift_rpv + F.lit(c) * se).alias("lift_high"),
+    )

@@ -562,3 +562,27 @@ SELECT CASE WHEN ok THEN pb - pa END AS lift_cr,
        CASE WHEN ok THEN (pb - pa) + sqrt(pow(ub - pb, 2) + pow(pa - la, 2)) END AS lift_high
 FROM b"""
 )
+
+
+def rpv_lift_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The RPV lift of B over A with its 95% large-sample interval, as one row."""
+    return inference.rpv_lift_interval(experiment_rows(spark, tables_dir))
+
+
+RPV_LIFT_INTERVAL_SQL = (
+    EXPERIMENT_CTES
+    + """,
+pv AS (SELECT DISTINCT visitor_id, "group", revenue::DOUBLE AS revenue FROM ab WHERE "group" IN ('A', 'B')),
+st AS (SELECT "group", count(*) AS n, avg(revenue) AS mean, var_samp(revenue) AS var FROM pv GROUP BY "group"),
+one AS (
+    SELECT max(CASE WHEN "group" = 'A' THEN n END) AS na, max(CASE WHEN "group" = 'A' THEN mean END) AS ma,
+           max(CASE WHEN "group" = 'A' THEN var END) AS va,
+           max(CASE WHEN "group" = 'B' THEN n END) AS nb, max(CASE WHEN "group" = 'B' THEN mean END) AS mb,
+           max(CASE WHEN "group" = 'B' THEN var END) AS vb, count(*) = 2 AS ok
+    FROM st
+)
+SELECT CASE WHEN ok THEN mb - ma END AS lift_rpv,
+       CASE WHEN ok THEN (mb - ma) - 1.959963984540054 * sqrt(va / na + vb / nb) END AS lift_low,
+       CASE WHEN ok THEN (mb - ma) + 1.959963984540054 * sqrt(va / na + vb / nb) END AS lift_high
+FROM one"""
+)

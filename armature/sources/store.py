@@ -2,8 +2,8 @@
 
 Layout::
 
-    <root>/<name>/v<millis>-<id>/      one version: Spark part files + _SUCCESS
-    <root>/<name>/v<millis>-<id>/_COMMITTED   manifest (JSON), written last
+    <root>/<name>/v<nanos>-<id>/      one version: Spark part files + _SUCCESS
+    <root>/<name>/v<nanos>-<id>/_COMMITTED   manifest (JSON), written last
 
 A reader takes the newest version that carries ``_COMMITTED``, so a job
 that dies half-way leaves nothing a reader would take as final, and a rerun
@@ -136,7 +136,7 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def new_version_path(self, name: str) -> str:
-        return f"{self.table_dir(name)}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.table_dir(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def versions(self, name: str) -> list[str]:
         """Committed versions, oldest first."""
