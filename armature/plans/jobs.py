@@ -254,12 +254,20 @@ def report_job(
         raise FileNotFoundError(f"no committed {EXPORTS} under {st.root}")
     groups, daily, segments = load_exports(spark, source[0])
     fingerprint = _fingerprint({"stage": "report", "source": source[0], "settings": settings.as_dict()})
+    reused = _reusable(st, REPORT, fingerprint)
+    if reused is not None:
+        return reused, spark.read.parquet(f"{reused.path}/headline")
     folder = st.new_version_path(REPORT)
-    head = headline_or_fallback(groups, settings)
-    head.write.parquet(f"{folder}/headline")
-    report.groups_display(groups).write.parquet(f"{folder}/groups_display")
-    report.daily_display(daily).write.parquet(f"{folder}/daily_display")
-    report.segments_display(segments).write.parquet(f"{folder}/segments_display")
+    tables = {
+        "headline": headline_or_fallback(groups, settings),
+        "groups_display": report.groups_display(groups),
+        "daily_display": report.daily_display(daily),
+        "segments_display": report.segments_display(segments),
+    }
+    # Four small independent jobs: submit them together.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for job in [pool.submit(df.write.parquet, f"{folder}/{name}") for name, df in tables.items()]:
+            job.result()
     st.commit(folder, {"fingerprint": fingerprint})
     return StageResult(REPORT, folder, {"fingerprint": fingerprint}, False), spark.read.parquet(f"{folder}/headline")
 
