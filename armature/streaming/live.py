@@ -18,8 +18,9 @@ the earlier one, and a snapshot that moves an order out of the test window
 removes it from every live KPI.  Appends cost only the batch; ``compact``
 folds the log into a base so reads stay short.
 
-Click-stream events are append-only facts, so their micro-batches are
-stored as per-user partial aggregates that simply add up on read.
+Click-stream events are append-only facts: re-delivered events are dropped
+by ``event_id`` within a watermark, and micro-batches are stored as per-user
+partial aggregates that simply add up on read.
 """
 
 from __future__ import annotations
@@ -153,6 +154,20 @@ USER_PARTIALS = schemas.schema_of(
 )
 
 
+def unique_events(events: DataFrame, delay: str = "1 day") -> DataFrame:
+    """Drop re-delivered events (same ``event_id``) seen within ``delay`` of event time.
+
+    The watermark bounds the de-duplication state: ids older than the
+    watermark are forgotten.
+    """
+    return (
+        events.withColumn("_event_time", F.col("ts").cast("timestamp"))
+        .withWatermark("_event_time", delay)
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .drop("_event_time")
+    )
+
+
 def user_partials(events: DataFrame, conversion_event: str = "purchase") -> DataFrame:
     """Per-user event count, purchases, purchase value and first purchase time."""
     is_conv = F.col("event_type") == F.lit(conversion_event)
@@ -176,14 +191,20 @@ class LiveEvents:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.log.append(user_partials(batch, self.conversion_event), batch_id)
 
-    def start(self, events: DataFrame, checkpoint: str) -> StreamingQuery:
+    def start(self, events: DataFrame, checkpoint: str, redelivery_delay: str = "1 day") -> StreamingQuery:
+        """Run the stream; an event delivered again within ``redelivery_delay`` counts once."""
         return (
-            events.writeStream.foreachBatch(self.process_batch)
+            unique_events(events, redelivery_delay)
+            .writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
         )
 
+    def events_seen(self) -> DataFrame:
+        """One row: the number of distinct events folded into the live tables."""
+        return self.log.read(USER_PARTIALS).agg(F.coalesce(F.sum("events"), F.lit(0)).alias("events"))
+
     def users(self) -> DataFrame:
         """Partials summed per user, with the user's hashed arm."""
         folded = self.log.read(USER_PARTIALS).groupBy("user_id").agg(

@@ -131,3 +131,23 @@ def test_periodic_compaction_keeps_results(spark, tmp_path):
         live.process_batch(parts.where(F.col("_p") == b + 1).drop("_p"), b)
     assert live.log.base()[0] == 3
     assert_same_rows(spark_rows(live.arm_kpis()), spark_rows(analysis.arm_kpis(spark, tables)))
+
+
+def test_events_stream_counts_redelivered_events_once(spark, tmp_path):
+    from conftest import data_root
+
+    tables = f"{data_root()}/odd"
+    live = LiveEvents(spark, f"{tmp_path}/store")
+    stream = file_stream(spark, f"{tables}/events.parquet", schemas.EVENTS)
+    live.start(stream, f"{tmp_path}/checkpoint").awaitTermination()
+    events = spark.read.parquet(f"{tables}/events.parquet")
+    per_id = events.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(F.col("user_id").isNull()).alias("no_user"),
+    )
+    always_user = per_id.where(F.col("no_user") == 0).count()
+    ever_user = per_id.where(F.col("no_user") < F.col("copies")).count()
+    rows_with_user = events.where(F.col("user_id").isNotNull()).count()
+    seen = live.events_seen().first().events
+    # Conflicting copies of one id may differ in user; whichever copy is kept, each id counts once.
+    assert always_user <= seen <= ever_user < rows_with_user
