@@ -439,3 +439,29 @@ def rpv_lift_interval(ab: DataFrame, control: str = "A", treatment: str = "B", a
         F.when(ok, lift_rpv - F.lit(c) * se).alias("lift_low"),
         F.when(ok, lift_rpv + F.lit(c) * se).alias("lift_high"),
     )
+
+
+def cumulative_lift_intervals(daily: DataFrame, summary: DataFrame, control: str = "A", treatment: str = "B",
+                              alpha: float = 0.05) -> DataFrame:
+    """The CR lift as of each conversion date with its Newcombe interval.
+
+    Conversions accumulate over dates; denominators are the arms' whole
+    populations (scalar subqueries of the one-row arm pivot).  All NULL
+    unless both arms exist.
+    """
+    p = arm_pivot(summary, control, treatment)
+    ok = p.select(_both(F.col("arms"), control, treatment)).scalar()
+    per_date = daily.groupBy("date").agg(
+        F.sum(F.when(F.col("group") == control, F.col("conversions"))).alias("d_a"),
+        F.sum(F.when(F.col("group") == treatment, F.col("conversions"))).alias("d_b"),
+    )
+    w = Window.partitionBy(F.lit(1)).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = per_date.select(
+        "date",
+        F.sum(F.coalesce(F.col("d_a"), F.lit(0))).over(w).alias("k_a"),
+        F.sum(F.coalesce(F.col("d_b"), F.lit(0))).over(w).alias("k_b"),
+        p.select("visitors_a").scalar().alias("n_a"),
+        p.select("visitors_b").scalar().alias("n_b"),
+    )
+    cols = lift_interval_columns("k_a", "n_a", "k_b", "n_b", alpha)
+    return run.select("date", *[F.when(ok, c).alias(n) for n, c in cols.items()])

@@ -586,3 +586,44 @@ SELECT CASE WHEN ok THEN mb - ma END AS lift_rpv,
        CASE WHEN ok THEN (mb - ma) + 1.959963984540054 * sqrt(va / na + vb / nb) END AS lift_high
 FROM one"""
 )
+
+
+def daily_lift_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CR lift of B over A as of each conversion date with its 95% Newcombe interval."""
+    ab = experiment_rows(spark, tables_dir)
+    summary = metrics.kpis(ab)
+    return inference.cumulative_lift_intervals(metrics.daily_kpis(ab, summary), summary)
+
+
+_CLA, _CUA = wilson_sql("ka", "na")
+_CLB, _CUB = wilson_sql("kb", "nb")
+DAILY_LIFT_INTERVALS_SQL = (
+    DAILY_KPIS_CTES
+    + f""",
+sizes AS (
+    SELECT max(CASE WHEN "group" = 'A' THEN visitors END) AS na, max(CASE WHEN "group" = 'B' THEN visitors END) AS nb,
+           bool_or("group" = 'A') AND bool_or("group" = 'B') AS ok
+    FROM arm_kpis
+),
+per_date AS (
+    SELECT date, sum(CASE WHEN "group" = 'A' THEN conversions END) AS da,
+           sum(CASE WHEN "group" = 'B' THEN conversions END) AS db
+    FROM daily GROUP BY date
+),
+run AS (
+    SELECT date,
+           sum(coalesce(da, 0)) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ka,
+           sum(coalesce(db, 0)) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS kb
+    FROM per_date
+),
+b AS (
+    SELECT date, ok, ka::DOUBLE / nullif(na, 0) AS pa, kb::DOUBLE / nullif(nb, 0) AS pb,
+           {_CLA} AS la, {_CUA} AS ua, {_CLB} AS lb, {_CUB} AS ub
+    FROM run, sizes
+)
+SELECT date,
+       CASE WHEN ok THEN pb - pa END AS lift_cr,
+       CASE WHEN ok THEN (pb - pa) - sqrt(pow(pb - lb, 2) + pow(ua - pa, 2)) END AS lift_low,
+       CASE WHEN ok THEN (pb - pa) + sqrt(pow(ub - pb, 2) + pow(pa - la, 2)) END AS lift_high
+FROM b"""
+)
