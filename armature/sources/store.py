@@ -148,12 +148,17 @@ class TableStore:
         ]
 
     def latest(self, name: str) -> tuple[str, dict] | None:
-        """Newest committed version and its manifest, or None."""
-        found = self.versions(name)
-        if not found:
-            return None
-        path = found[-1]
-        return path, json.loads(read_text(self.spark, f"{path}/{COMMIT_MARKER}"))
+        """Newest committed version and its manifest, or None.
+
+        Markers are checked from the newest version down, so the cost does
+        not grow with the number of versions kept.
+        """
+        base = self.table_dir(name)
+        for d in reversed(list_dirs(self.spark, base)):
+            if d.startswith("v") and path_exists(self.spark, f"{base}/{d}/{COMMIT_MARKER}"):
+                path = f"{base}/{d}"
+                return path, json.loads(read_text(self.spark, f"{path}/{COMMIT_MARKER}"))
+        return None
 
     def commit(self, path: str, manifest: dict) -> None:
         write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps(manifest, sort_keys=True, default=str))
