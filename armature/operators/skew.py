@@ -2,9 +2,9 @@
 
 A shared guest-checkout record can own a tenth (or a third) of all orders.
 A plain shuffle join on such a key sends all of its rows to one task.  The
-salted join below spreads the rows of hot keys over ``buckets`` salt values
-and replicates only the matching small-side rows once per salt, so a hot
-key's rows are joined by ``buckets`` tasks instead of one, in a single
+salted join below spreads the rows of each hot key over as many salt values
+as its estimated size needs (about ``rows_per_task`` rows each) and
+replicates only the matching small-side rows once per salt, in a single
 shuffle join that evaluates the big side once.
 
 Hot keys come from a sample of the key column (ideally of the raw input, a
@@ -12,9 +12,9 @@ one-column scan).  Which keys are flagged only changes the plan, never the
 result: every salt value of a hot key has its replica on the small side.
 
 Size bound of the broadcasts: a key is hot only if it holds at least
-``share`` of the sampled rows, so at most ``1 / share`` keys qualify; the
-replicated small-side rows number at most ``buckets / share`` per copy of a
-key (callers deduplicate the small side first).
+``share`` of the sampled rows, so at most ``1 / share`` keys qualify.  The
+small-side replicas number the hot keys' salt counts, about their rows over
+``rows_per_task``: no more than the tasks the hot rows need anyway.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ DEFAULT_SAMPLE_FRACTION = 0.01
 DEFAULT_HOT_SHARE = 0.01
 # ... and at least this many sampled rows, so tiny inputs flag nothing.
 DEFAULT_MIN_HITS = 5
-# Salt values a hot key's rows are spread over.
-DEFAULT_BUCKETS = 64
+# Rows of a hot key one join task should receive; sets each hot key's salt count.
+DEFAULT_ROWS_PER_TASK = 1_000_000
 
 
 def hot_keys(
@@ -38,16 +38,25 @@ def hot_keys(
     share: float = DEFAULT_HOT_SHARE,
     fraction: float = DEFAULT_SAMPLE_FRACTION,
     min_hits: int = DEFAULT_MIN_HITS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     seed: int = 17,
 ) -> DataFrame:
-    """Keys holding at least ``share`` of a sample of ``keys[key]``; at most ``1/share`` rows."""
+    """Keys holding at least ``share`` of a sample of ``keys[key]``, with their salt count.
+
+    At most ``1/share`` rows.  ``_buckets`` is the key's estimated row count
+    (sampled hits over the sample fraction) divided by ``rows_per_task``, so
+    a key holding a third of a huge table gets enough salt values to keep
+    every task near ``rows_per_task`` rows.
+    """
     if not 0.0 < share <= 1.0:
         raise ValueError("share must lie in (0, 1]")
     sample = keys.select(key).sample(withReplacement=False, fraction=fraction, seed=seed)
     total = sample.select(F.count(F.lit(1))).scalar()
     counts = sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_hits"))
     threshold = F.greatest(F.lit(float(min_hits)), total.cast("double") * F.lit(share))
-    return counts.where(F.col("_hits") >= threshold).select(key)
+    estimated_rows = F.col("_hits").cast("double") / F.lit(fraction)
+    buckets = F.greatest(F.lit(1), F.ceil(estimated_rows / F.lit(float(rows_per_task)))).cast("int")
+    return counts.where(F.col("_hits") >= threshold).select(key, buckets.alias("_buckets"))
 
 
 def salted_join(
@@ -57,28 +66,30 @@ def salted_join(
     how: str = "left",
     hot: DataFrame | None = None,
     spread: Column | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """``big.join(small, key, how)`` with the rows of hot keys spread over salt values.
 
     ``small`` must hold at most one row per key.  ``how`` is one of left,
     inner, left_semi or left_anti.  ``spread`` is a deterministic column that
     varies across a hot key's rows (a row id); by default a hash of all of
-    ``big``'s columns.  ``hot`` lists the hot keys (see ``hot_keys``); by
-    default they are sampled from ``big`` itself.
+    ``big``'s columns.  ``hot`` lists the hot keys with their ``_buckets``
+    (see ``hot_keys``); by default they are sampled from ``big`` itself.
+    ``buckets`` overrides the salt count of every hot key.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    hot = (hot_keys(big, key) if hot is None else hot).select(key).withColumn("_hot", F.lit(True))
-    hot = F.broadcast(hot)
+    hot = hot_keys(big, key) if hot is None else hot
+    n = F.lit(buckets) if buckets is not None else F.col("_buckets")
+    hot = F.broadcast(hot.select(key, n.cast("int").alias("_n")))
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]) if spread is None else spread
     big_salted = big.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(spread, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
-    ).drop("_hot")
+        "_salt", F.when(F.col("_n").isNotNull(), F.pmod(spread, F.col("_n"))).otherwise(F.lit(0)).cast("int")
+    ).drop("_n")
     small_salted = small.join(hot, key, "left").withColumn(
         "_salt",
         F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+            F.when(F.col("_n").isNotNull(), F.sequence(F.lit(0), F.col("_n") - 1)).otherwise(F.array(F.lit(0)))
         ),
-    ).drop("_hot")
+    ).drop("_n")
     return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")

@@ -83,3 +83,15 @@ def test_window_predicate_reaches_the_scan_for_window_queries(spark):
     plan = _plan(experiment.visitor_outcomes(spark, f"{data_root()}/sf0.001"))
     scans = [line for line in plan.splitlines() if "shop_orders.parquet" in line and "PushedFilters" in line]
     assert any("order_purchase_timestamp" in line.split("PushedFilters")[1] for line in scans)
+
+
+def test_hot_key_salt_count_follows_its_size(spark):
+    # Made-up key column where "guest" holds half of 40000 rows.
+    n = 40000
+    keys = spark.range(n).select(
+        F.when(F.col("id") % 2 == 0, F.lit("guest")).otherwise(F.format_string("c%06d", "id")).alias("k")
+    )
+    hot = hot_keys(keys, "k", fraction=0.2, rows_per_task=200).collect()
+    assert [r.k for r in hot] == ["guest"]
+    assert 70 <= hot[0]._buckets <= 130
+    assert hot_keys(keys, "k", fraction=0.2).first()._buckets == 1
