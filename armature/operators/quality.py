@@ -140,23 +140,32 @@ def duplicate_rows_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 def multi_state_visitors(enriched: DataFrame) -> DataFrame:
     """People whose orders show two or more distinct non-NULL states."""
-    known = enriched.where(F.col("customer_unique_id").isNotNull())
+    pairs = (
+        enriched.where(F.col("customer_unique_id").isNotNull() & F.col("customer_state").isNotNull())
+        .select(F.col("customer_unique_id").alias("visitor_id"), F.col("customer_state").alias("state"))
+        .distinct()
+    )
+    return _several(pairs, "state", "n_states", "states")
+
+
+def _several(pairs: DataFrame, value: str, count_name: str, list_name: str) -> DataFrame:
+    """Visitors with two or more distinct values among de-duplicated (visitor, value) pairs.
+
+    The pairs come from a hash aggregation (map-side combined), so the list
+    is collected only over distinct pairs, a handful per visitor.
+    """
     return (
-        known.groupBy(F.col("customer_unique_id").alias("visitor_id"))
-        .agg(F.array_sort(F.collect_set("customer_state")).alias("states"))
-        .where(F.size("states") >= 2)
-        .select("visitor_id", F.size("states").cast("int").alias("n_states"), "states")
+        pairs.groupBy("visitor_id")
+        .agg(F.count(F.lit(1)).cast("int").alias(count_name), F.array_sort(F.collect_list(value)).alias(list_name))
+        .where(F.col(count_name) >= 2)
     )
 
 
 def visitors_in_several_arms(assignments: DataFrame) -> DataFrame:
     """Visitors the assignment log places in two or more distinct arms."""
-    clean = assignments.select("visitor_id", normalised_label("group").alias("arm")).where(
-        F.col("arm").isNotNull() & F.col("visitor_id").isNotNull()
-    )
-    return (
-        clean.groupBy("visitor_id")
-        .agg(F.array_sort(F.collect_set("arm")).alias("arms"))
-        .where(F.size("arms") >= 2)
-        .select("visitor_id", F.size("arms").cast("int").alias("n_arms"), "arms")
+    pairs = (
+        assignments.select("visitor_id", normalised_label("group").alias("arm"))
+        .where(F.col("arm").isNotNull() & F.col("visitor_id").isNotNull())
+        .distinct()
     )
+    return _several(pairs, "arm", "n_arms", "arms")
