@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from armature.llm.decontamination import contained_items
 from armature.llm.jaccard_join import linked_documents
+from armature.llm.licenses import license_matches
 from armature.llm.packing import packed_sequences
 from armature.llm.quality import fit_quality, with_quality
+from armature.llm.sharding import balanced_shards
 from armature.llm.tables import read_table
 from armature.llm.token_counts import with_token_counts
 from armature.llm.toxicity import fit_toxicity, with_toxicity
@@ -66,3 +68,22 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold four fifths or more of a benchmark item's five-word shingles."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return contained_items(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 8 shards of near equal bytes, cut by length, lines and bytes per character."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    dimensions = {
+        "length": F.log1p(F.length(text)),
+        "lines": F.log1p(lines),
+        "bytes_per_character": F.octet_length(text) / F.greatest(F.length(text), F.lit(1)),
+    }
+    dealt = balanced_shards(docs, dimensions, shards=8)
+    return dealt.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a known license notice, with the license and where it stands."""
+    return license_matches(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
