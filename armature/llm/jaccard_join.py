@@ -2,7 +2,9 @@
 
 Any two linked documents share a shingle among the rarest of each: with a
 likeness of at least t, a document of n shingles needs only its first
-n - ceil(t * n) + 1 in one common order.  Shared ones tie documents into
+n - ceil(t * n) + 1 in one common order.  Few documents that share one are
+paired, and a pair whose sizes or parity bits show that it can't link is
+dropped; many that share one stay together.  What remains ties documents into
 regions; every link lies within a region.  Regions then join exactly: small
 ones in one piece, large ones cut by size and hash into cells that meet in
 pairs, so no task holds more than two cells' documents.
@@ -28,21 +30,31 @@ from armature.llm.words import mix, pieces, shingle_sets
 CELL = 1000
 #: Frequent shingles that the order knows; the others rank by their hash.
 KNOWN_FREQUENT = 1 << 19
+#: Documents that share a leading shingle are paired up to this many; more stay together.
+PAIRED = 32
 COUNTED_AT_ONCE = 1 << 22
 
 
+def parity_bits(s: np.ndarray) -> bytes:
+    """Parity of the number of shingles at each of about len(s) bits (a power of two)."""
+    bits = max(64, 1 << int(len(s) - 1).bit_length()) if len(s) else 64
+    return np.packbits(np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
 def set_rows(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """Key, number of distinct shingles, and a 128-bit fingerprint (two longs) of each document's set."""
+    """Key, number of distinct shingles, a 128-bit fingerprint (two longs) and the parity bits of each document's set."""
     schema = docs.select(F.col(key).alias("id")).schema
     for name in ("n_shingles", "print_a", "print_b"):
         schema = schema.add(name, "long")
+    schema = schema.add("parity", "binary")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), size))
             prints = [(len(s), mix(s).sum(dtype=np.uint64).view(np.int64), mix(~s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(c, pa.int64()) for c in zip(*prints))], [f.name for f in schema]
+                [batch.column("id"), *(pa.array(c, pa.int64()) for c in zip(*prints)), pa.array(map(parity_bits, sets), pa.binary())],
+                [f.name for f in schema],
             )
 
     return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(rows, schema)
@@ -101,6 +113,55 @@ def leading_shingles(docs: DataFrame, key: str, text: str, size: int, percent: i
     return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(rows, schema)
 
 
+def possible_pairs(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of which the parity bits allow a link.
+
+    Each shingle in only one of two sets flips one bit, so sets differ by at
+    least as many shingles as bits.  Longer parities fold to the length of shorter ones.
+    """
+    kind = pairs.schema["a"].dataType.simpleString()
+
+    def number(bits: bytes, length: int) -> int:
+        value = int.from_bytes(bits, "little")
+        n = 8 * len(bits)
+        while n > 8 * length:
+            n //= 2
+            value = (value >> n) ^ (value & ((1 << n) - 1))
+        return value
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, x, y in zip(batch["n"].to_pylist(), batch["parity_a"].to_pylist(), batch["parity_b"].to_pylist()):
+                if x is None or y is None:
+                    keep.append(True)
+                    continue
+                length = min(len(x), len(y))
+                keep.append((number(x, length) ^ number(y, length)).bit_count() * (100 + percent) <= n * (100 - percent))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.mapInArrow(possible, f"a {kind}, b {kind}")
+
+
+def region_links(leading: DataFrame, sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that tie together all documents that may be linked; of equal sets, only ``firsts`` count."""
+    counted = leading.groupBy("shingle").agg(F.min("id").alias("a"), F.count("*").alias("sharing")).where("sharing > 1")
+    shared = stored(leading.join(counted, "shingle").join(firsts, "id"), "shared-shingles")
+    many = shared.where(F.col("sharing") > PAIRED).select("a", F.col("id").alias("b"))
+    # A key whose rows differ has a range of sizes and no parity.
+    alike = F.min("print_a") == F.max("print_a")
+    sizes = sets.groupBy("id").agg(F.min("n_shingles").alias("n"), F.max("n_shingles").alias("most"), F.when(alike, F.max("parity")).alias("parity"))
+    few = shared.where(F.col("sharing") <= PAIRED).join(sizes.drop("parity"), "id")
+    group = few.groupBy("shingle").agg(F.sort_array(F.collect_list(F.struct("n", "most", "id"))).alias("docs"))
+    # Each document with those after it that are larger, but not too large.
+    near = F.transform("docs", lambda x, i: F.struct(x["id"].alias("a"), F.transform(
+        F.filter("docs", lambda y, j: (j > i) & (y["n"] * percent <= x["most"] * 100)), lambda y: y["id"]).alias("bs")))
+    pairs = group.select(F.inline(near)).select("a", F.explode("bs").alias("b")).distinct()
+    side = lambda name: sizes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("parity").alias(f"parity_{name}"))
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "parity_a", "parity_b", (F.col("n_a") + F.col("n_b")).alias("n"))
+    return possible_pairs(sized, percent).unionByName(many)
+
+
 def spanning_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
     """Links that connect all that is linked: within ``left``, or between ``left`` and ``right``.
 
@@ -231,11 +292,11 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     # A key whose rows differ stands for each of their sets.
     copies = stored(sets.join(same, ["n_shingles", "print_a", "print_b"]).select("id", "n_shingles", "first"), "copies")
 
+    firsts = copies.where("id = first").select("id").distinct()
     leading = stored(leading_shingles(docs, key, text, size, percent, frequent_shingles(docs, text, size)), "leading")
-    shared = leading.groupBy("shingle").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a <> z").select("shingle", "a")
-    regions = component_ids(leading.join(shared, "shingle").select("a", F.col("id").alias("b")))
+    regions = component_ids(region_links(leading, sets, firsts, percent))
     members = stored(
-        copies.groupBy("first").agg(F.max("n_shingles").alias("n_shingles")).withColumnRenamed("first", "id")
+        copies.select(F.col("first").alias("id"), "n_shingles").distinct()
         .join(regions.unionByName(regions.select(F.col("component_id").alias("node"), "component_id").distinct()).withColumnRenamed("node", "id"), "id")
         .select(F.col("component_id").alias("region"), "id", "n_shingles"),
         "regions",
