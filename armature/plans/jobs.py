@@ -107,7 +107,7 @@ def ingest_job(spark: SparkSession, inputs: InputPaths, st: TableStore) -> Stage
     fingerprint = _fingerprint(
         {
             "stage": "ingest",
-            "inputs": {k: store.list_files(spark, v) for k, v in vars(inputs).items()},
+            "inputs": {k: store.files_digest(spark, v) for k, v in vars(inputs).items()},
         }
     )
     reused = _reusable(st, ENRICHED, fingerprint)
@@ -131,7 +131,7 @@ def quarantine_job(spark: SparkSession, orders_path: str, st: TableStore) -> tup
     """
     orders = read_parquet_table(spark, orders_path, schemas.SHOP_ORDERS, "shop_orders")
     validated = quality.with_validation(orders)
-    fingerprint = _fingerprint({"stage": "quarantine", "inputs": store.list_files(spark, orders_path)})
+    fingerprint = _fingerprint({"stage": "quarantine", "inputs": store.files_digest(spark, orders_path)})
     valid = _reusable(st, VALID_ORDERS, fingerprint) or _write_observed(
         st, VALID_ORDERS, quality.valid_orders(validated), fingerprint, F.count(F.lit(1)).alias("valid_orders")
     )

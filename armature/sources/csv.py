@@ -46,8 +46,12 @@ _WRITE_OPTIONS = {
 }
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Every column as text, exactly as written (empty field -> NULL)."""
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Every column as text, exactly as written (empty field -> NULL).
+
+    Quoted text may hold line breaks; files known to have none can be split
+    among tasks with ``multiline=False``.
+    """
     return spark.read.options(**_READ_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
 
 
@@ -57,7 +61,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     Inference costs an extra pass over the files; prefer ``read_csv_typed``
     with a declared schema for anything large or recurring.
     """
-    return spark.read.options(**{**_READ_OPTIONS, "inferSchema": "true"}).csv(path)
+    return spark.read.options(**{**_READ_OPTIONS, "inferSchema": "true", "multiLine": "true"}).csv(path)
 
 
 def _parse(col: str, dtype: T.DataType):
@@ -72,7 +76,7 @@ def _parse(col: str, dtype: T.DataType):
 
 
 def read_csv_typed(
-    spark: SparkSession, path: str, schema: T.StructType, table: str = "csv", multiline: bool = False
+    spark: SparkSession, path: str, schema: T.StructType, table: str = "csv", multiline: bool = True
 ) -> DataFrame:
     """Read header CSV and bind the declared schema by column name.
 

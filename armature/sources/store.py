@@ -19,11 +19,11 @@ the root may be any path Spark can write (HDFS, object stores, local).
 from __future__ import annotations
 
 import json
-import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -92,6 +92,13 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
+def files_digest(spark: SparkSession, path: str) -> list[str]:
+    """Number and digest of all files under ``path`` (name, length, modification time), without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return [str(x) for x in files.agg(F.count(F.lit(1)), F.sum(each)).first()]
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(filesystem(spark, src).rename(hadoop_path(spark, src), hadoop_path(spark, dst)))
 
@@ -102,22 +109,12 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Shared scratch folder: the session's checkpoint directory.
+    """Shared scratch folder: the session's checkpoint directory, else one under its warehouse.
 
-    On a cluster this must be set (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``) to a folder every executor can reach.
-    A local-mode session without one gets a fresh temporary folder, which
-    is then also used as its checkpoint directory.
+    On a cluster, set ``spark.checkpoint.dir`` to a folder every executor can reach.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return str(current).rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stored jobs")
-    local = tempfile.mkdtemp(prefix="armature-scratch-")
-    sc.setCheckpointDir(local)
-    return (sc.getCheckpointDir() or local).rstrip("/")
+    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return str(current or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch").rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
@@ -181,85 +178,93 @@ class TableStore:
 
 
 class BatchLog:
-    """An append-only table kept as one committed folder per batch id.
+    """An append-only table kept as one committed folder per batch of a stream.
 
-    ``append(df, batch_id)`` writes a batch once: when a committed folder for
-    that id already exists (a replay after a restart), nothing is written.
-    Readers take every committed batch (the first committed folder of each
-    id) plus the newest compacted base, so appends cost only the batch while
-    ``compact`` folds the log into a base version now and then.  How rows of
-    different batches combine (latest snapshot wins, partial sums add up) is
-    up to the reader; see ``armature.streaming.live``.
+    ``append(df, batch_id, stream)`` writes a batch once: when that batch of
+    that stream is already committed (a replay after a restart), nothing is
+    written.  Batch numbers of different streams are independent, so a stream
+    that starts anew with its own checkpoint adds its data.  Readers take the
+    newest base and every committed batch that it doesn't contain; ``compact``
+    folds the log into a base now and then.  How rows of different batches
+    combine (latest snapshot wins, partial sums add up) is up to the reader;
+    see ``armature.streaming.live``.
 
     Layout::
 
-        <root>/<name>/b<batch_id>-<id>/   one batch, _COMMITTED last
-        <root>/<name>/base<through>-<id>/ folded batches up to ``through``
+        <root>/<name>/b<batch_id>.<stream>.<id>/  one batch, _COMMITTED last
+        <root>/<name>/base<nanos>.<id>/           folded batches; _COMMITTED holds the last of each stream
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.dir = f"{root.rstrip('/')}/{name}"
 
-    def _numbered(self, prefix: str) -> list[tuple[int, str]]:
-        """(number, folder name) of every folder named ``<prefix><number>-...``, one listing."""
-        out = []
-        for d in list_dirs(self.spark, self.dir):
-            if d.startswith(prefix) and d[len(prefix):len(prefix) + 1].isdigit():
-                out.append((int(d[len(prefix):].split("-", 1)[0]), d))
-        return sorted(out)
-
     def _is_committed(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.dir}/{name}/{COMMIT_MARKER}")
 
-    def batches(self, after: int = -1) -> dict[int, str]:
-        """Committed batch folders with id above ``after`` (the first committed one of each id).
-
-        Only folders of those ids are checked for their commit marker, so the
-        cost follows the batches read, not the age of the log.
-        """
-        found: dict[int, str] = {}
-        for number, name in self._numbered("b"):
-            if number > after and number not in found and self._is_committed(name):
-                found[number] = f"{self.dir}/{name}"
+    def base(self) -> tuple[str | None, dict[str, int]]:
+        """The newest committed base and the last batch of each stream that it contains."""
+        for name in reversed(list_dirs(self.spark, self.dir)):
+            if name.startswith("base") and self._is_committed(name):
+                path = f"{self.dir}/{name}"
+                return path, json.loads(read_text(self.spark, f"{path}/{COMMIT_MARKER}"))["through"]
+        return None, {}
+
+    def batches(self, through: dict[str, int] | None = None) -> dict[tuple[str, int], str]:
+        """Committed batches beyond ``through`` (by default all), by stream and number (the first folder of each)."""
+        through = through or {}
+        found: dict[tuple[str, int], str] = {}
+        for name in list_dirs(self.spark, self.dir):
+            if name.startswith("b") and name[1:2].isdigit():
+                number, stream, _ = name[1:].split(".")
+                key = (stream, int(number))
+                if key[1] > through.get(stream, -1) and key not in found and self._is_committed(name):
+                    found[key] = f"{self.dir}/{name}"
         return found
 
-    def base(self) -> tuple[int, str] | None:
-        """The newest committed base, checking markers from the newest down."""
-        for number, name in reversed(self._numbered("base")):
-            if self._is_committed(name):
-                return number, f"{self.dir}/{name}"
-        return None
-
-    def is_committed(self, batch_id: int) -> bool:
-        prefix = f"b{batch_id:015d}-"
-        return any(self._is_committed(d) for d in list_dirs(self.spark, self.dir) if d.startswith(prefix))
+    def append(self, df: DataFrame, batch_id: int, stream: str = "", check: bool = False) -> bool:
+        """Write a batch unless it is already committed; True when written.
 
-    def append(self, df: DataFrame, batch_id: int) -> bool:
-        """Write batch ``batch_id`` unless it is already committed; True when written."""
-        if self.is_committed(batch_id):
+        With ``check``, a batch that comes again with other rows is an error.
+        """
+        digest = None
+        if check:
+            each = F.xxhash64(*df.columns).cast("decimal(38,0)")
+            digest = [str(x) for x in df.agg(F.count(F.lit(1)), F.sum(each)).first()]
+        _, through = self.base()
+        before = self.batches(through).get((stream, batch_id))
+        if before:
+            stored = json.loads(read_text(self.spark, f"{before}/{COMMIT_MARKER}")).get("digest")
+            if check and stored not in (None, digest):
+                raise ValueError(f"batch {batch_id} was stored before with other rows")
+        if before or batch_id <= through.get(stream, -1):
             return False
-        path = f"{self.dir}/b{batch_id:015d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.dir}/b{batch_id:015d}.{stream}.{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
-        write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"batch_id": batch_id}))
+        write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"batch_id": batch_id, "stream": stream, "digest": digest}))
         return True
 
     def read(self, schema) -> DataFrame:
         """All rows of the newest base and of every committed batch after it."""
-        base = self.base()
-        through = base[0] if base else -1
-        paths = ([base[1]] if base else []) + [p for _, p in sorted(self.batches(after=through).items())]
+        base, through = self.base()
+        paths = ([base] if base else []) + [p for _, p in sorted(self.batches(through).items())]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def compact(self, folded: DataFrame) -> str | None:
         """Store ``folded`` (the reader's combined view of the log) as a new base."""
-        base = self.base()
-        ids = list(self.batches(after=base[0] if base else -1)) + ([base[0]] if base else [])
-        if not ids:
+        _, through = self.base()
+        for stream, number in self.batches(through):
+            through[stream] = max(number, through.get(stream, -1))
+        if not through:
             return None
-        path = f"{self.dir}/base{max(ids):015d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.dir}/base{time.time_ns():020d}.{uuid.uuid4().hex[:8]}"
         folded.write.parquet(path)
-        write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"through": max(ids)}))
+        write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"through": through}))
         return path
+
+
+def stream_name(spark: SparkSession) -> str:
+    """Id of the streaming query whose batch is being handled; it stays the same while its checkpoint does."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armature.sources import schemas, store
+from armature.sources import schemas
 from armature.sources.contract import conform
 
 
@@ -15,27 +14,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose files already matched a schema exactly: hash of (path, files, schema).
-_CHECKED: set[str] = set()
-
-
 def read_parquet_table(spark: SparkSession, path: str, schema=None, table: str | None = None) -> DataFrame:
-    """Read a Parquet table; with a schema, bind and check its columns by name.
-
-    The column check reads the file footers once per unchanged set of files
-    (path, size, modification time); when the files' types equal the declared
-    ones, later reads use the declared schema directly and skip inference.
-    """
-    if schema is None:
-        return spark.read.parquet(path)
-    key = hashlib.sha256(repr((path, store.list_files(spark, path), schema.json())).encode()).hexdigest()
-    if key in _CHECKED:
-        return spark.read.schema(schema).parquet(path)
+    """Read a Parquet table; with a schema, bind and check its columns by name."""
     found = spark.read.parquet(path)
-    checked = conform(found, schema, table or path)
-    if all(found.schema[f.name].dataType == f.dataType for f in schema.fields):
-        _CHECKED.add(key)
-    return checked
+    return found if schema is None else conform(found, schema, table or path)
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

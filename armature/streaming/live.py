@@ -5,7 +5,7 @@ an order may come long after its first one.  Each micro-batch is handled in
 ``foreachBatch``:
 
 1. snapshots within the batch are reduced to the newest per ``order_id``;
-2. the batch is appended to a ``BatchLog`` under its batch id, which makes a
+2. the batch is appended to a ``BatchLog`` under its stream and number, which makes a
    replayed batch (after a restart from the checkpoint) a no-op, so no order
    is lost or counted twice;
 3. optionally, derived tables (enriched orders, arm KPIs, daily KPIs,
@@ -18,9 +18,8 @@ the earlier one, and a snapshot that moves an order out of the test window
 removes it from every live KPI.  Appends cost only the batch; ``compact``
 folds the log into a base so reads stay short.
 
-Click-stream events are append-only facts: re-delivered events are dropped
-by ``event_id`` within a watermark, and micro-batches are stored as per-user
-partial aggregates that simply add up on read.
+Click-stream events are append-only facts: every row counts, and micro-batches
+are stored as per-user partial aggregates that simply add up on read.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ from armature.operators import metrics
 from armature.operators.ingest import enrich_orders, latest_per_key
 from armature.settings import DEFAULT_SETTINGS, ExperimentSettings
 from armature.sources import schemas
-from armature.sources.store import BatchLog, TableStore, is_file
+from armature.sources.store import BatchLog, TableStore, is_file, stream_name
 
 SNAPSHOTS = "order_snapshots"
 PUBLISHABLE = ("orders_enriched", "arm_kpis", "daily_kpis", "visitor_outcomes")
@@ -96,7 +95,9 @@ class LiveOrders:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: append the batch's newest snapshots, then publish."""
         newest = latest_per_key(batch.select(*schemas.SHOP_ORDERS.fieldNames()), "order_id", "extracted_at")
-        self.log.append(newest, batch_id)
+        stream = stream_name(self.spark)
+        # A caller's own batch numbers have no checkpoint behind them.
+        self.log.append(newest, batch_id, stream, check=not stream)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
         for name in self.publish:
@@ -154,20 +155,6 @@ USER_PARTIALS = schemas.schema_of(
 )
 
 
-def unique_events(events: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop re-delivered events (same ``event_id``) seen within ``delay`` of event time.
-
-    The watermark bounds the de-duplication state: ids older than the
-    watermark are forgotten.
-    """
-    return (
-        events.withColumn("_event_time", F.col("ts").cast("timestamp"))
-        .withWatermark("_event_time", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_event_time")
-    )
-
-
 def user_partials(events: DataFrame, conversion_event: str = "purchase") -> DataFrame:
     """Per-user event count, purchases, purchase value and first purchase time."""
     is_conv = F.col("event_type") == F.lit(conversion_event)
@@ -184,25 +171,25 @@ class LiveEvents:
 
     def __init__(self, spark: SparkSession, root: str, settings: ExperimentSettings = DEFAULT_SETTINGS,
                  conversion_event: str = "purchase"):
+        self.spark = spark
         self.log = BatchLog(spark, root, "user_partials")
         self.settings = settings
         self.conversion_event = conversion_event
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(user_partials(batch, self.conversion_event), batch_id)
+        self.log.append(user_partials(batch, self.conversion_event), batch_id, stream_name(self.spark))
 
-    def start(self, events: DataFrame, checkpoint: str, redelivery_delay: str = "1 day") -> StreamingQuery:
-        """Run the stream; an event delivered again within ``redelivery_delay`` counts once."""
+    def start(self, events: DataFrame, checkpoint: str) -> StreamingQuery:
+        """Run the stream over all available events; every row counts, however late it arrives."""
         return (
-            unique_events(events, redelivery_delay)
-            .writeStream.foreachBatch(self.process_batch)
+            events.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
         )
 
     def events_seen(self) -> DataFrame:
-        """One row: the number of distinct events folded into the live tables."""
+        """One row: the number of events folded into the live tables."""
         return self.log.read(USER_PARTIALS).agg(F.coalesce(F.sum("events"), F.lit(0)).alias("events"))
 
     def users(self) -> DataFrame:

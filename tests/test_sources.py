@@ -91,3 +91,9 @@ def test_inferred_scan_types_numbers(spark, scratch):
     types = dict((f.name, f.dataType.simpleString()) for f in back.schema)
     assert types == {"group": "string", "visitors": "int", "cr": "double"}
     assert sorted(tuple(r) for r in back.collect()) == [("A", 3, 1.5), ("B", 4, None)]
+
+
+def test_csv_text_may_hold_line_breaks(spark, scratch):
+    rows = [("a", "São\nPaulo"), ("b", 'x "y", z')]
+    write_csv_dir(spark.createDataFrame(rows, "id string, city string"), f"{scratch}/text")
+    assert sorted(map(tuple, read_csv_text(spark, f"{scratch}/text").collect())) == rows

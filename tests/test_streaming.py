@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from armature.plans import analysis, experiment, orders
 from armature.sources import schemas
 from armature.sources.tables import read_raw
+from armature.sources.store import BatchLog
 from armature.streaming.live import LiveEvents, LiveOrders, file_stream
 from helpers import assert_same_rows, spark_rows
 
@@ -47,7 +49,7 @@ def live_run(spark, tmp_path_factory):
 def test_resume_processes_each_file_once(live_run):
     _, live, after_first = live_run
     assert after_first == 2
-    assert sorted(live.log.batches()) == [0, 1, 2, 3]
+    assert [number for _, number in sorted(live.log.batches())] == [0, 1, 2, 3]
 
 
 def test_live_tables_equal_batch_tables(spark, live_run):
@@ -129,25 +131,42 @@ def test_periodic_compaction_keeps_results(spark, tmp_path):
     parts = snaps.withColumn("_p", F.ntile(5).over(Window.orderBy("extracted_at", "order_id")))
     for b in range(5):
         live.process_batch(parts.where(F.col("_p") == b + 1).drop("_p"), b)
-    assert live.log.base()[0] == 3
+    assert live.log.base()[1] == {"": 3}
     assert_same_rows(spark_rows(live.arm_kpis()), spark_rows(analysis.arm_kpis(spark, tables)))
 
 
-def test_events_stream_counts_redelivered_events_once(spark, tmp_path):
+def test_every_event_counts_however_late(spark, tmp_path):
     from conftest import data_root
 
-    tables = f"{data_root()}/odd"
-    live = LiveEvents(spark, f"{tmp_path}/store")
-    stream = file_stream(spark, f"{tables}/events.parquet", schemas.EVENTS)
-    live.start(stream, f"{tmp_path}/checkpoint").awaitTermination()
-    events = spark.read.parquet(f"{tables}/events.parquet")
-    per_id = events.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_if(F.col("user_id").isNull()).alias("no_user"),
-    )
-    always_user = per_id.where(F.col("no_user") == 0).count()
-    ever_user = per_id.where(F.col("no_user") < F.col("copies")).count()
-    rows_with_user = events.where(F.col("user_id").isNotNull()).count()
-    seen = live.events_seen().first().events
-    # Conflicting copies of one id may differ in user; whichever copy is kept, each id counts once.
-    assert always_user <= seen <= ever_user < rows_with_user
+    events = spark.read.parquet(f"{data_root()}/sf0.001/events.parquet")
+    # Newest first: each file holds events older than all before it.
+    files = events.withColumn("part", F.ntile(4).over(Window.orderBy(F.desc("ts"))))
+    for part in range(1, 5):
+        files.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{tmp_path}/in/{part}")
+        live = LiveEvents(spark, f"{tmp_path}/store")
+        stream = file_stream(spark, f"{tmp_path}/in/*", schemas.EVENTS)
+        live.start(stream, f"{tmp_path}/checkpoint").awaitTermination()
+    assert live.events_seen().first().events == events.where(F.col("user_id").isNotNull()).count()
+
+
+def test_a_second_stream_adds_its_orders(spark, tmp_path):
+    from conftest import data_root
+
+    tables = f"{data_root()}/sf0.001"
+    snaps = read_raw(spark, tables, "shop_orders")
+    half = F.pmod(F.xxhash64("order_id"), F.lit(2))
+    live = LiveOrders(spark, f"{tmp_path}/store", read_raw(spark, tables, "order_payments"), read_raw(spark, tables, "shop_customers"))
+    for part in (0, 1, 1):
+        if not (tmp_path / f"in{part}").exists():
+            snaps.where(half == part).write.parquet(f"{tmp_path}/in{part}")
+        stream = file_stream(spark, f"{tmp_path}/in{part}", schemas.SHOP_ORDERS)
+        live.start(stream, f"{tmp_path}/checkpoint{part}").awaitTermination()
+    assert live.current_orders().count() == snaps.select("order_id").distinct().count()
+
+
+def test_a_batch_number_reused_for_other_rows_is_an_error(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "log")
+    assert log.append(spark.range(3), 0, check=True)
+    assert not log.append(spark.range(3), 0, check=True)
+    with pytest.raises(ValueError, match="other rows"):
+        log.append(spark.range(4), 0, check=True)
