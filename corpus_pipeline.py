@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armature.llm.decontamination import contained_items
@@ -40,20 +40,27 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return _accepted(docs, lambda d, text: with_quality(d, model, text, keep_text=True), 1)
 
 
+def _row_key() -> Column:
+    """Tells rows apart by id and text, so that rows that share an id, or have none, are judged one by one."""
+    return F.struct("doc_id", F.xxhash64("text").alias("of_text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the least id, of each group linked by a Jaccard similarity of 0.8.
 
-    Of rows that repeat an id, one stays; rows without an id all stay.
+    Rows that share an id but not their text are documents of their own; of
+    rows equal in both, one stays.
     """
-    first = linked_documents(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    once = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(docs.where(F.col("doc_id").isNull()))
+    linked = linked_documents(docs.select(_row_key().alias("row"), "text"), key="row")
+    first = linked.where(F.col("row") == F.col("component_id")).select("row").distinct()
+    return docs.join(first, _row_key() == first["row"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = contained_items(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    found = contained_items(docs.select(_row_key().alias("row"), "text"), read_table(spark, tables_dir, "benchmark"), key="row")
+    leaks = found.select("row").distinct()
+    return docs.join(leaks, _row_key() == leaks["row"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

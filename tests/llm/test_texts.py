@@ -227,3 +227,20 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
         kept = stage(spark, kept, tables)
         assert kept.columns == columns
     assert kept.count() > 100
+
+
+def test_pipeline_judges_rows_that_share_an_id_one_by_one(spark, tmp_path):
+    import corpus_pipeline
+
+    r = random.Random(3)
+    one, two, three = (" ".join(f"k{r.randrange(9999)}" for _ in range(60)) for _ in range(3))
+    # Made-up rows: two texts under one id, a near copy under another, a repeated row, and two rows without an id.
+    rows = [(1, one), (1, two), (1, two), (2, one + " end"), (None, three), (None, two + " end"), (3, None)]
+    given = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("x"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, given, str(tmp_path)).collect()
+    groups = {one: "one", one + " end": "one", two: "two", two + " end": "two", three: "three", None: "none"}
+    assert sorted(groups[x.text] for x in kept) == ["none", "one", "three", "two"]
+    spark.createDataFrame([(7, three[:200])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_leaks(spark, given, str(tmp_path))
+    assert clean.columns == given.columns and clean.count() == len(rows) - 1
+    assert clean.where(F.col("text") == three).count() == 0
