@@ -25,9 +25,11 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="armature", description="A/B experiment analytics jobs on Spark.")
     sub = p.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="ingest, build and analyse; optionally the report tables")
-    run.add_argument("--orders", required=True, help="order snapshots (Parquet)")
-    run.add_argument("--payments", required=True, help="payments (Parquet)")
-    run.add_argument("--customers", required=True, help="customer records (Parquet)")
+    run.add_argument("--orders", required=True, help="order snapshots")
+    run.add_argument("--payments", required=True, help="payments")
+    run.add_argument("--customers", required=True, help="customer records")
+    run.add_argument("--assignments", default=None, help="log of recorded arms; without it, arms come from a hash")
+    run.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the raw tables")
     run.add_argument("--out", required=True, help="output folder for the stored tables and exports")
     run.add_argument("--start", default="2017-08-01 00:00:00", help="first instant of the test window")
     run.add_argument("--end", default="2017-08-31 00:00:00", help="last instant of the test window")
@@ -54,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
         treatment=arms[1] if len(arms) > 1 else arms[0],
     )
     spark = SparkSession.builder.appName("armature").getOrCreate()
-    inputs = jobs.InputPaths(args.orders, args.payments, args.customers)
+    inputs = jobs.InputPaths(args.orders, args.payments, args.customers, args.assignments, args.format)
     result = jobs.run_experiment(spark, inputs, args.out, settings, stop_after=args.stop_after)
     summary = {name: {"path": r.path, "skipped": r.skipped, **r.manifest} for name, r in result.stages.items()}
     if args.report and args.stop_after is None:

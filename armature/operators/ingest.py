@@ -81,7 +81,7 @@ def customer_lookup(customers: DataFrame) -> DataFrame:
 
 
 def hot_customer_ids(orders: DataFrame) -> DataFrame:
-    """Customer ids holding a large share of order rows, from a sample of the id column."""
+    """Customer ids with more order rows than one task should join, from a sample of the id column."""
     return hot_keys(orders.select("customer_id"), "customer_id")
 
 
@@ -120,21 +120,6 @@ def enrich_orders(
     return attach_customers(with_revenue, customers, hot=hot).select(*ENRICHED_COLUMNS)
 
 
-def orders_touching_window(orders: DataFrame, start, end) -> DataFrame:
-    """Every snapshot of the orders that have at least one snapshot purchased in ``[start, end]``.
-
-    An order whose current snapshot lies in the window has a snapshot in
-    the window, so current orders in the window can be computed from these
-    rows alone.  The window predicate reaches the Parquet scan (row groups
-    outside it are skipped), and the newest-snapshot shuffle then covers
-    only the candidate orders' snapshots instead of the whole history.
-    """
-    candidates = (
-        orders.where(F.col("order_purchase_timestamp").between(start, end)).select("order_id").distinct()
-    )
-    return orders.join(candidates, "order_id", "left_semi")
-
-
 def enrich_tpch_orders(orders: DataFrame, lineitem: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
     """Enriched orders from a TPC-H style star schema.
 
@@ -161,8 +146,6 @@ def enrich_tpch_orders(orders: DataFrame, lineitem: DataFrame, customer: DataFra
         F.col("o_orderstatus").alias("order_status"),
         F.col("o_orderdate").cast("timestamp_ntz").alias("order_purchase_timestamp"),
     )
-    return (
-        base.join(revenue, "_ok", "left")
-        .join(people, "_ck", "left")
-        .select(*ENRICHED_COLUMNS)
-    )
+    hot = hot_keys(orders.select(F.col("o_custkey").alias("_ck")), "_ck")
+    with_revenue = base.join(revenue, "_ok", "left")
+    return salted_join(with_revenue, people, "_ck", "left", hot=hot, spread=F.xxhash64("order_id")).select(*ENRICHED_COLUMNS)

@@ -11,10 +11,10 @@ Hot keys come from a sample of the key column (ideally of the raw input, a
 one-column scan).  Which keys are flagged only changes the plan, never the
 result: every salt value of a hot key has its replica on the small side.
 
-Size bound of the broadcasts: a key is hot only if it holds at least
-``share`` of the sampled rows, so at most ``1 / share`` keys qualify.  The
-small-side replicas number the hot keys' salt counts, about their rows over
-``rows_per_task``: no more than the tasks the hot rows need anyway.
+Size bound of the broadcast: a hot key holds more than ``rows_per_task`` rows,
+so there are fewer hot keys than rows over ``rows_per_task``: some 100,000 for
+100 billion rows.  The small-side replicas number the hot keys' salt counts,
+no more than the tasks that the hot rows need anyway.
 """
 
 from __future__ import annotations
@@ -24,39 +24,28 @@ from pyspark.sql import functions as F
 
 # Fraction of key values sampled to find hot keys.
 DEFAULT_SAMPLE_FRACTION = 0.01
-# A key is hot when it holds at least this share of the sampled rows ...
-DEFAULT_HOT_SHARE = 0.01
-# ... and at least this many sampled rows, so tiny inputs flag nothing.
-DEFAULT_MIN_HITS = 5
-# Rows of a hot key one join task should receive; sets each hot key's salt count.
+# Rows of one key that one join task should receive at most; a key with more is hot.
 DEFAULT_ROWS_PER_TASK = 1_000_000
+# Parts over which rows without a key are spread; they match nothing wherever they go.
+KEYLESS_PARTS = 1 << 20
 
 
 def hot_keys(
     keys: DataFrame,
     key: str,
-    share: float = DEFAULT_HOT_SHARE,
     fraction: float = DEFAULT_SAMPLE_FRACTION,
-    min_hits: int = DEFAULT_MIN_HITS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     seed: int = 17,
 ) -> DataFrame:
-    """Keys holding at least ``share`` of a sample of ``keys[key]``, with their salt count.
+    """Keys with more than ``rows_per_task`` rows, estimated from a sample of ``keys[key]``.
 
-    At most ``1/share`` rows.  ``_buckets`` is the key's estimated row count
-    (sampled hits over the sample fraction) divided by ``rows_per_task``, so
-    a key holding a third of a huge table gets enough salt values to keep
-    every task near ``rows_per_task`` rows.
+    ``_buckets`` is the key's salt count: its estimated rows (sampled hits
+    over the sample fraction) over ``rows_per_task``, rounded up.
     """
-    if not 0.0 < share <= 1.0:
-        raise ValueError("share must lie in (0, 1]")
     sample = keys.select(key).sample(withReplacement=False, fraction=fraction, seed=seed)
-    total = sample.select(F.count(F.lit(1))).scalar()
-    counts = sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_hits"))
-    threshold = F.greatest(F.lit(float(min_hits)), total.cast("double") * F.lit(share))
-    estimated_rows = F.col("_hits").cast("double") / F.lit(fraction)
-    buckets = F.greatest(F.lit(1), F.ceil(estimated_rows / F.lit(float(rows_per_task)))).cast("int")
-    return counts.where(F.col("_hits") >= threshold).select(key, buckets.alias("_buckets"))
+    tasks = F.count(F.lit(1)) / F.lit(fraction * rows_per_task)
+    counts = sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(tasks).cast("int").alias("_buckets"))
+    return counts.where(F.col("_buckets") > 1)
 
 
 def salted_join(
@@ -84,7 +73,10 @@ def salted_join(
     hot = F.broadcast(hot.select(key, n.cast("int").alias("_n")))
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]) if spread is None else spread
     big_salted = big.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_n").isNotNull(), F.pmod(spread, F.col("_n"))).otherwise(F.lit(0)).cast("int")
+        "_salt",
+        F.when(F.col("_n").isNotNull(), F.pmod(spread, F.col("_n")))
+        .when(F.col(key).isNull(), F.pmod(spread, F.lit(KEYLESS_PARTS)))
+        .otherwise(F.lit(0)).cast("int"),
     ).drop("_n")
     small_salted = small.join(hot, key, "left").withColumn(
         "_salt",

@@ -35,7 +35,7 @@ from armature.sources import schemas, store
 from armature.sources.contract import lowercase_columns, require_columns
 from armature.sources.csv import export_single_csv, read_csv_text, read_csv_typed
 from armature.sources.store import TableStore
-from armature.sources.tables import ShopTables, read_parquet_table, table_path
+from armature.sources.tables import ShopTables, read_extract, read_parquet_table, table_path
 from armature.streaming.live import LiveOrders
 
 ENRICHED = "orders_enriched"
@@ -48,11 +48,17 @@ EXPORT_FILES = ("groups.csv", "daily.csv", "segments.csv")
 
 @dataclass(frozen=True)
 class InputPaths:
-    """Locations of the three raw extracts."""
+    """Locations of the raw extracts, all Parquet or all header CSV.
+
+    ``assignments``, where given, is the log of the arms that visitors were
+    assigned to; without it, arms come from the seeded hash.
+    """
 
     orders: str
     payments: str
     customers: str
+    assignments: str | None = None
+    file_format: str = "parquet"
 
     @classmethod
     def from_folder(cls, tables_dir: str) -> "InputPaths":
@@ -107,13 +113,14 @@ def ingest_job(spark: SparkSession, inputs: InputPaths, st: TableStore) -> Stage
     fingerprint = _fingerprint(
         {
             "stage": "ingest",
-            "inputs": {k: store.files_digest(spark, v) for k, v in vars(inputs).items()},
+            "inputs": [store.files_digest(spark, p) for p in (inputs.orders, inputs.payments, inputs.customers)],
+            "format": inputs.file_format,
         }
     )
     reused = _reusable(st, ENRICHED, fingerprint)
     if reused is not None:
         return reused
-    t = ShopTables.from_paths(spark, inputs.orders, inputs.payments, inputs.customers)
+    t = ShopTables.from_paths(spark, inputs.orders, inputs.payments, inputs.customers, inputs.file_format)
     enriched = enrich_orders(t.orders, t.payments, t.customers)
     return _write_observed(st, ENRICHED, enriched, fingerprint, F.count(F.lit(1)).alias("rows"))
 
@@ -141,20 +148,32 @@ def quarantine_job(spark: SparkSession, orders_path: str, st: TableStore) -> tup
     return valid, held
 
 
-def build_job(spark: SparkSession, st: TableStore, settings: ExperimentSettings = DEFAULT_SETTINGS) -> StageResult:
+def build_job(
+    spark: SparkSession,
+    st: TableStore,
+    settings: ExperimentSettings = DEFAULT_SETTINGS,
+    assignments: str | None = None,
+    file_format: str = "parquet",
+) -> StageResult:
     """Stored enriched orders to the stored per-visitor experiment table.
 
+    With an assignment log, visitors have their latest recorded arm, and
+    those without one are left out; else arms come from the seeded hash.
     Reports rows, converters and their share over rows.
     """
     source = st.latest(ENRICHED)
     if source is None:
         raise FileNotFoundError(f"no committed {ENRICHED} under {st.root}")
-    fingerprint = _fingerprint({"stage": "build", "source": source[0], "settings": settings.as_dict()})
+    log = None if assignments is None else [file_format, *store.files_digest(spark, assignments)]
+    fingerprint = _fingerprint({"stage": "build", "source": source[0], "settings": settings.as_dict(), "assignments": log})
     reused = _reusable(st, EXPERIMENT, fingerprint)
     if reused is not None:
         return reused
     enriched = spark.read.schema(schemas.ORDERS_ENRICHED).parquet(source[0])
-    ab = xp.experiment_table(enriched, settings)
+    arms = None
+    if assignments is not None:
+        arms = xp.given_arms(read_extract(spark, assignments, "arm_assignments", file_format))
+    ab = xp.experiment_table(enriched, settings, arms=arms)
     return _write_observed(
         st,
         EXPERIMENT,
@@ -293,7 +312,7 @@ def run_experiment(
     result.stages["ingest"] = ingest_job(spark, inputs, st)
     if stop_after == "ingest":
         return result
-    result.stages["build"] = build_job(spark, st, settings)
+    result.stages["build"] = build_job(spark, st, settings, inputs.assignments, inputs.file_format)
     if stop_after == "build":
         return result
     result.stages["analyse"] = analyse_job(spark, st, settings)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armature.sources import schemas
 from armature.sources.contract import conform
+from armature.sources.csv import read_csv_typed
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,6 +21,19 @@ def read_parquet_table(spark: SparkSession, path: str, schema=None, table: str |
     return found if schema is None else conform(found, schema, table or path)
 
 
+def read_extract(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """The raw extract ``name`` stored at ``path`` as Parquet or header CSV, with its declared schema.
+
+    Customer records hold free text, which may have line breaks; the other
+    CSV extracts have none, so their files are split among tasks.
+    """
+    if file_format == "csv":
+        return read_csv_typed(spark, path, schemas.RAW_TABLES[name], name, multiline=name == "shop_customers")
+    if file_format != "parquet":
+        raise ValueError(f"unknown file format: {file_format}")
+    return read_parquet_table(spark, path, schemas.RAW_TABLES[name], name)
+
+
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One raw shop extract (``shop_orders``, ``order_payments``, ...) with its declared schema."""
     return read_parquet_table(spark, table_path(tables_dir, name), schemas.RAW_TABLES[name], name)
@@ -42,9 +56,11 @@ class ShopTables:
         )
 
     @classmethod
-    def from_paths(cls, spark: SparkSession, orders: str, payments: str, customers: str) -> "ShopTables":
+    def from_paths(
+        cls, spark: SparkSession, orders: str, payments: str, customers: str, file_format: str = "parquet"
+    ) -> "ShopTables":
         return cls(
-            orders=read_parquet_table(spark, orders, schemas.SHOP_ORDERS, "shop_orders"),
-            payments=read_parquet_table(spark, payments, schemas.ORDER_PAYMENTS, "order_payments"),
-            customers=read_parquet_table(spark, customers, schemas.SHOP_CUSTOMERS, "shop_customers"),
+            orders=read_extract(spark, orders, "shop_orders", file_format),
+            payments=read_extract(spark, payments, "order_payments", file_format),
+            customers=read_extract(spark, customers, "shop_customers", file_format),
         )

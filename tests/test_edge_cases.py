@@ -183,9 +183,7 @@ def test_fallback_headline_when_arms_missing(tables):
     assert inference.proportion_test(summary).first().lift_cr is None
 
 
-def test_window_restriction_respects_newest_snapshot(spark):
-    from armature.operators.ingest import orders_touching_window
-
+def test_window_orders_follow_the_newest_snapshot(spark):
     # Made-up snapshots: o1 leaves the window in its newer snapshot, o2 enters it, o3 never is in it.
     snaps = [
         ("o1", "c1", "delivered", TS(2017, 8, 5), TS(2017, 8, 6)),
@@ -199,9 +197,22 @@ def test_window_restriction_respects_newest_snapshot(spark):
     )
     payments = spark.createDataFrame([], schemas.ORDER_PAYMENTS)
     customers = spark.createDataFrame([("c1", "u1", "01000", "santos", "SP")], schemas.SHOP_CUSTOMERS)
-    touching = orders_touching_window(orders, SETTINGS.start_ts(), SETTINGS.end_ts())
-    assert sorted({r.order_id for r in touching.collect()}) == ["o1", "o2"]
-    restricted = xp.window_orders(enrich_orders(touching, payments, customers), SETTINGS)
-    full = xp.window_orders(enrich_orders(orders, payments, customers), SETTINGS)
-    assert sorted(map(tuple, restricted.collect())) == sorted(map(tuple, full.collect()))
-    assert [r.order_id for r in restricted.collect()] == ["o2"]
+    found = xp.window_orders(enrich_orders(orders, payments, customers), SETTINGS)
+    assert [r.order_id for r in found.collect()] == ["o2"]
+
+
+def test_orders_of_a_hot_customer_are_enriched_once_each(spark, monkeypatch):
+    from armature.operators import ingest
+
+    # Made-up orders: ten of a guest record whose rows are dealt to three salt values, one unknown, one without customer.
+    owners = ["guest"] * 10 + ["c1", "nobody", None]
+    orders = spark.createDataFrame(
+        [(f"o{i:02d}", c, "delivered", TS(2017, 8, 5), None, None, None, TS(2017, 9, 30), TS(2017, 8, 6)) for i, c in enumerate(owners)],
+        schemas.SHOP_ORDERS,
+    )
+    customers = spark.createDataFrame(
+        [("guest", "g", "01000", "santos", "SP"), ("c1", "u1", "02000", "niteroi", "RJ")], schemas.SHOP_CUSTOMERS)
+    monkeypatch.setattr(ingest, "hot_customer_ids", lambda _: spark.createDataFrame([("guest", 3)], "customer_id string, _buckets int"))
+    got = ingest.enrich_orders(orders, spark.createDataFrame([], schemas.ORDER_PAYMENTS), customers)
+    people = [(r.order_id, r.customer_unique_id, r.customer_state) for r in got.orderBy("order_id").collect()]
+    assert people == [(f"o{i:02d}", "g", "SP") for i in range(10)] + [("o10", "u1", "RJ"), ("o11", None, None), ("o12", None, None)]

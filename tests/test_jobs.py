@@ -149,3 +149,24 @@ def test_command_line_run(spark, sf0001, scratch):
                      spark_rows(analysis.arm_intervals(spark, sf0001)))
     assert st.latest(jobs.REPORT) is not None
     assert main(args) == 0
+
+
+def test_stored_run_takes_csv_and_recorded_arms(spark, sf0001, scratch):
+    from armature.sources.csv import write_csv_dir
+
+    paths = {}
+    for name in ("shop_orders", "order_payments", "shop_customers", "arm_assignments"):
+        paths[name] = f"{scratch}/{name}.csv"
+        table = read_raw(spark, sf0001, name)
+        if name == "shop_customers":  # a made-up line break inside every city
+            table = table.withColumn("customer_city", F.concat("customer_city", F.lit("\ncentro")))
+        write_csv_dir(table, paths[name])
+    inputs = jobs.InputPaths(*paths.values(), file_format="csv")
+    result = jobs.run_experiment(spark, inputs, f"{scratch}/csv")
+    assert_same_rows(spark_rows(result.intervals), spark_rows(analysis.given_arm_kpis(spark, sf0001)))
+    cities = TableStore(spark, f"{scratch}/csv").read(jobs.ENRICHED).where("customer_city IS NOT NULL")
+    assert cities.count() > 0 and cities.where(~F.col("customer_city").endswith("\ncentro")).count() == 0
+    # The same folder without the log is built anew, with hashed arms.
+    hashed = jobs.run_experiment(spark, jobs.InputPaths(*list(paths.values())[:3], file_format="csv"), f"{scratch}/csv")
+    assert hashed.stages["ingest"].skipped and not hashed.stages["build"].skipped
+    assert_same_rows(spark_rows(hashed.intervals), spark_rows(analysis.arm_intervals(spark, sf0001)))

@@ -55,7 +55,7 @@ def test_salted_join_spreads_a_hot_key_and_keeps_results(spark):
     small = spark.range(n).select(F.format_string("c%06d", "id").alias("customer_id"), F.col("id").alias("v")).union(
         spark.createDataFrame([("guest", -1)], "customer_id string, v long")
     )
-    hot = hot_keys(big, "customer_id", fraction=0.1)
+    hot = hot_keys(big, "customer_id", fraction=0.1, rows_per_task=1000)
     assert [r.customer_id for r in hot.collect()] == ["guest"]
     joined = salted_join(big, small, "customer_id", "left", hot=hot, spread=F.xxhash64("order_id"), buckets=16)
     plain = big.join(small, "customer_id", "left")
@@ -79,10 +79,10 @@ def test_salted_join_spreads_a_hot_key_and_keeps_results(spark):
     assert anti.count() == n // 2
 
 
-def test_window_predicate_reaches_the_scan_for_window_queries(spark):
+def test_window_queries_read_orders_once_besides_the_sample_of_customer_ids(spark):
     plan = _plan(experiment.visitor_outcomes(spark, f"{data_root()}/sf0.001"))
-    scans = [line for line in plan.splitlines() if "shop_orders.parquet" in line and "PushedFilters" in line]
-    assert any("order_purchase_timestamp" in line.split("PushedFilters")[1] for line in scans)
+    scans = {line[line.index("ReadSchema"):] for line in plan.splitlines() if "shop_orders.parquet" in line and "ReadSchema" in line}
+    assert len(scans) == 2 and any(scan.count(":") == 2 and "customer_id" in scan for scan in scans)
 
 
 def test_hot_key_salt_count_follows_its_size(spark):
@@ -94,4 +94,4 @@ def test_hot_key_salt_count_follows_its_size(spark):
     hot = hot_keys(keys, "k", fraction=0.2, rows_per_task=200).collect()
     assert [r.k for r in hot] == ["guest"]
     assert 70 <= hot[0]._buckets <= 130
-    assert hot_keys(keys, "k", fraction=0.2).first()._buckets == 1
+    assert hot_keys(keys, "k", fraction=0.2).count() == 0
