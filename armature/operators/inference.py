@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from armature.functions.assignment import hash_unit, hashed_arm
+from armature.functions.assignment import hashed_arm
 from armature.functions.stats import (
     chi_square_tail_1df,
     critical_value,
@@ -198,6 +198,16 @@ def cumulative_test(daily: DataFrame, summary: DataFrame, control: str = "A", tr
     )
 
 
+def _spread_visitors(outcomes: DataFrame) -> DataFrame:
+    """Visitors dealt evenly to all shuffle partitions.
+
+    A fan-out costs many hashes per visitor, which few bytes don't show;
+    an explicit number of partitions keeps Spark from merging them by size.
+    """
+    parts = int(outcomes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return outcomes.repartition(parts, "visitor_id")
+
+
 def seeded_aa_tests(
     outcomes: DataFrame,
     seeds: Sequence[int] = tuple(range(1, 101)),
@@ -212,7 +222,7 @@ def seeded_aa_tests(
     shuffled.
     """
     seeds = list(seeds)
-    rows = outcomes.select(
+    rows = _spread_visitors(outcomes).select(
         "visitor_id",
         F.col("n_rows").cast("long").alias("n_rows"),
         (F.col("conversions") > 0).cast("long").alias("converted"),
@@ -262,7 +272,7 @@ def poisson_bootstrap_rpv(
 
     Poisson bootstrap: in each replicate every visitor gets an independent
     Poisson(1) weight drawn from a hash of (seed, replicate, visitor), so the
-    resampling needs no shuffle of visitors and is reproducible.
+    resampling is reproducible and shuffles each visitor once at most.
     ``outcomes`` has one row per visitor with ``group``, ``revenue`` and
     ``n_rows``.  Rows: label (control, treatment, ``lift``), the point
     estimate, interval bounds and the number of replicates.
@@ -273,8 +283,8 @@ def poisson_bootstrap_rpv(
         (F.col("revenue").cast("double") * F.col("n_rows").cast("double")).alias("row_revenue"),
     )
     point = base.groupBy("group").agg((F.sum("row_revenue") / F.count(F.lit(1))).alias("rpv"))
-    fan = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("rep"))
-    u = hash_unit(F.col("visitor_id"), F.concat(F.lit(f"boot{seed}-"), F.col("rep").cast("string")))
+    fan = _spread_visitors(base).select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("rep"))
+    u = F.shiftrightunsigned(F.xxhash64("visitor_id", F.lit(seed), "rep"), 32) / F.lit(float(1 << 32))
     weighted = fan.withColumn("w", _poisson_one_weight(u))
     per_rep = weighted.groupBy("rep", "group").agg(
         (F.sum(F.col("w") * F.col("row_revenue")) / F.sum("w").cast("double")).alias("rpv")
