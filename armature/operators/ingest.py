@@ -5,6 +5,8 @@
 * ``customer_lookup`` one row per customer record.
 * ``enrich_orders``   current orders with revenue and the customer's person,
   city and state; no order is dropped for status, date or missing payment.
+* ``enrich_snapshots`` the same for one batch of snapshots, which reads only
+  that batch's payments and customers into its joins.
 
 Shuffle plan: current orders and revenue both come out hash-partitioned on
 ``order_id`` with the session's partition count, so the revenue join reuses
@@ -120,6 +122,21 @@ def enrich_orders(
     return attach_customers(with_revenue, customers, hot=hot).select(*ENRICHED_COLUMNS)
 
 
+def enrich_snapshots(snapshots: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """The newest of these snapshots per order, enriched like ``enrich_orders``, and its ``extracted_at``.
+
+    For a batch that is small beside the tables.  Payments and customers of
+    other orders leave by semi joins; Spark moves these below the
+    aggregations, to the scans, where the batch's ids are few enough to broadcast.
+    """
+    newest = current_orders(snapshots).select(*ORDER_COLUMNS, "extracted_at")
+    paid = order_revenue(payments).join(newest.select("order_id"), "order_id", "left_semi")
+    known = customer_lookup(customers).join(newest.select("customer_id").distinct(), "customer_id", "left_semi")
+    with_revenue = newest.join(paid, "order_id", "left")
+    joined = salted_join(with_revenue, known, "customer_id", hot=hot_customer_ids(snapshots), spread=F.xxhash64("order_id"))
+    return joined.select(*ENRICHED_COLUMNS, "extracted_at")
+
+
 def enrich_tpch_orders(orders: DataFrame, lineitem: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
     """Enriched orders from a TPC-H style star schema.
 

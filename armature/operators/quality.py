@@ -39,14 +39,6 @@ def valid_orders(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNull()).drop("reason")
 
 
-def validation_counts(validated: DataFrame) -> DataFrame:
-    """One row: valid and quarantined order counts."""
-    return validated.agg(
-        F.count_if(F.col("reason").isNull()).alias("valid_orders"),
-        F.count_if(F.col("reason").isNotNull()).alias("quarantined_orders"),
-    )
-
-
 def payment_order_ids(payments: DataFrame) -> DataFrame:
     return payments.select("order_id").where(F.col("order_id").isNotNull()).distinct()
 
@@ -83,39 +75,29 @@ def unknown_customer_orders(orders: DataFrame, customers: DataFrame) -> DataFram
 def ingest_summary(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """One row of ingest health counts.
 
-    The order-side counts come from one aggregation over current orders
-    joined to payment ids and to the same customer lookup the enrichment
-    uses, so ``count(*)`` there is the enriched row count (it would exceed
-    the distinct orders if a customer id had conflicting records) without
-    running the enrichment again.  Raw row counts and orphan payments are
-    scalar subqueries.
+    Orders and payments are each reduced to one row per order id, with
+    map-side partial steps, and meet in one full join; customers follow with
+    the number of distinct records per id.  So each table is read once, and
+    the enriched row count (which exceeds the orders where a customer id has
+    conflicting records) needs no enrichment.
     """
-    cur = current_orders(orders).select("order_id", "customer_id", "order_purchase_timestamp")
-    paid = payment_order_ids(payments).withColumn("_paid", F.lit(True))
-    known = customer_lookup(customers).select("customer_id").withColumn("_known", F.lit(True))
-    flagged = salted_join(
-        cur.join(paid, "order_id", "left"), known, "customer_id", "left",
-        hot=hot_customer_ids(orders), spread=F.xxhash64("order_id"),
-    )
-    order_side = flagged.agg(
-        F.count_distinct("order_id").alias("current_orders"),
-        F.count_if(F.col("_paid").isNull()).alias("unpaid_orders"),
-        F.count_if(F.col("_known").isNull()).alias("unknown_customer_orders"),
-        F.count_if(F.col("order_purchase_timestamp").isNull()).alias("missing_purchase_time"),
-        F.count(F.lit(1)).alias("enriched_rows"),
-    )
-    order_rows = orders.select(F.count(F.lit(1))).scalar()
-    payment_rows = payments.select(F.count(F.lit(1))).scalar()
-    orphans = orphan_payments(orders, payments).select(F.countDistinct("order_id")).scalar()
-    return order_side.select(
-        order_rows.alias("order_rows"),
-        "current_orders",
-        "unpaid_orders",
-        "unknown_customer_orders",
-        "missing_purchase_time",
-        payment_rows.alias("payment_rows"),
-        orphans.alias("orphan_payment_orders"),
-        "enriched_rows",
+    newest = F.max(F.struct("extracted_at", "customer_id", "order_purchase_timestamp"))
+    per_order = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_snapshots"), newest.alias("_newest"))
+    per_payment = payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("_payments"))
+    records = customer_lookup(customers).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_records"))
+    both = per_order.join(per_payment, "order_id", "full").select("*", F.col("_newest.customer_id").alias("customer_id"))
+    rows = salted_join(both, records, "customer_id", "left", hot=hot_customer_ids(orders), spread=F.xxhash64("order_id"))
+    ordered = F.col("_snapshots").isNotNull()
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    return rows.agg(
+        total("_snapshots").alias("order_rows"),
+        F.count_if(ordered & F.col("order_id").isNotNull()).alias("current_orders"),
+        F.count_if(ordered & F.col("_payments").isNull()).alias("unpaid_orders"),
+        F.count_if(ordered & F.col("_records").isNull()).alias("unknown_customer_orders"),
+        F.count_if(ordered & F.col("_newest.order_purchase_timestamp").isNull()).alias("missing_purchase_time"),
+        total("_payments").alias("payment_rows"),
+        F.count_if(~ordered & F.col("order_id").isNotNull()).alias("orphan_payment_orders"),
+        total(F.when(ordered, F.coalesce("_records", F.lit(1)))).alias("enriched_rows"),
     )
 
 

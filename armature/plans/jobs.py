@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from armature.operators import experiment as xp
@@ -94,11 +95,13 @@ def _reusable(st: TableStore, name: str, fingerprint: str) -> StageResult | None
     return None
 
 
-def _write_observed(st: TableStore, name: str, df: DataFrame, fingerprint: str, *metrics_cols) -> StageResult:
+def _write_observed(
+    st: TableStore, name: str, df: DataFrame, fingerprint: str, *metrics_cols: Column, partition_by: Sequence[str] = ()
+) -> StageResult:
     obs = Observation(name)
     observed = df.observe(obs, *metrics_cols)
     path = st.new_version_path(name)
-    observed.write.parquet(path)
+    observed.write.parquet(path, partitionBy=list(partition_by) or None)
     manifest = {"fingerprint": fingerprint, **{k: v for k, v in obs.get.items()}}
     st.commit(path, manifest)
     return StageResult(name, path, manifest, skipped=False)
@@ -125,27 +128,38 @@ def ingest_job(spark: SparkSession, inputs: InputPaths, st: TableStore) -> Stage
     return _write_observed(st, ENRICHED, enriched, fingerprint, F.count(F.lit(1)).alias("rows"))
 
 
-VALID_ORDERS = "valid_orders"
-QUARANTINE = "quarantined_orders"
+VALIDATED = "validated_orders"
 
 
-def quarantine_job(spark: SparkSession, orders_path: str, st: TableStore) -> tuple[StageResult, StageResult]:
-    """Validate current orders: store valid ones onward and invalid ones with their reason.
+def quarantine_job(spark: SparkSession, orders_path: str, st: TableStore) -> StageResult:
+    """Validate current orders and store them in one pass, valid ones apart from invalid ones.
 
     An order is invalid without a purchase time or with a status outside the
-    known ones.  Reports the counts of valid and quarantined orders, gathered
-    while writing.
+    known ones.  The table is partitioned by ``valid``, so that
+    ``stored_valid_orders`` and ``stored_quarantine`` each read only their
+    part.  Reports the counts of valid and quarantined orders, gathered while
+    writing.
     """
-    orders = read_parquet_table(spark, orders_path, schemas.SHOP_ORDERS, "shop_orders")
-    validated = quality.with_validation(orders)
     fingerprint = _fingerprint({"stage": "quarantine", "inputs": store.files_digest(spark, orders_path)})
-    valid = _reusable(st, VALID_ORDERS, fingerprint) or _write_observed(
-        st, VALID_ORDERS, quality.valid_orders(validated), fingerprint, F.count(F.lit(1)).alias("valid_orders")
-    )
-    held = _reusable(st, QUARANTINE, fingerprint) or _write_observed(
-        st, QUARANTINE, quality.quarantined(validated), fingerprint, F.count(F.lit(1)).alias("quarantined_orders")
+    reused = _reusable(st, VALIDATED, fingerprint)
+    if reused is not None:
+        return reused
+    orders = read_parquet_table(spark, orders_path, schemas.SHOP_ORDERS, "shop_orders")
+    valid = F.col("reason").isNull()
+    return _write_observed(
+        st, VALIDATED, quality.with_validation(orders).withColumn("valid", valid), fingerprint,
+        F.count_if(valid).alias("valid_orders"), F.count_if(~valid).alias("quarantined_orders"), partition_by=["valid"],
     )
-    return valid, held
+
+
+def stored_valid_orders(st: TableStore) -> DataFrame:
+    """Valid current orders, all snapshot columns."""
+    return quality.valid_orders(st.read(VALIDATED, schema=schemas.VALIDATED_ORDERS).where("valid").drop("valid"))
+
+
+def stored_quarantine(st: TableStore) -> DataFrame:
+    """Invalid current orders with their status as written and the reason."""
+    return quality.quarantined(st.read(VALIDATED, schema=schemas.VALIDATED_ORDERS).where("NOT valid"))
 
 
 def build_job(
@@ -330,7 +344,7 @@ def quarantine_invalid_orders(spark: SparkSession, tables_dir: str) -> DataFrame
     """Quarantine job over the folder's orders; returns the stored quarantine table."""
     st = TableStore(spark, store.new_run_folder(spark, "quarantine"))
     quarantine_job(spark, table_path(tables_dir, "shop_orders"), st)
-    return st.read(QUARANTINE)
+    return stored_quarantine(st)
 
 
 def ingest_enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,25 +408,19 @@ def upsert_orders(
     payments: DataFrame,
     customers: DataFrame,
     batch_id: int,
-) -> StageResult:
-    """Merge a batch of order snapshots into the stored enriched-orders table.
-
-    The batch is appended to the snapshot log under ``batch_id`` (a batch id
-    already committed is not written again), then the enriched table is
-    stored as a new version: per ``order_id`` the snapshot with the latest
-    ``extracted_at`` over every batch so far, with revenue and customer
-    fields.  Merging the same snapshots again changes nothing, and no
-    ``order_id`` appears twice.
+) -> DataFrame:
+    """Merge a batch of order snapshots into the stored enriched-orders table; returns that table.
+
+    Only the batch's own orders are joined with payments and customers.  They
+    are stored under ``batch_id`` (a batch id already committed is not written
+    again, and one that comes with other rows is an error) and folded into the
+    table: per ``order_id`` the row of the latest ``extracted_at``.  Merging the
+    same snapshots again changes nothing, and no ``order_id`` appears twice.
     """
     live = LiveOrders(spark, root, payments, customers)
     live.process_batch(snapshots, batch_id)
-    st = TableStore(spark, root)
-    path = st.write(live.enriched(), ENRICHED, {"batch_id": batch_id})
-    return StageResult(ENRICHED, path, {"batch_id": batch_id}, skipped=False)
-
-
-def read_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return TableStore(spark, root).read(ENRICHED, schema=schemas.ORDERS_ENRICHED)
+    live.compact()
+    return live.stored_orders()
 
 
 # What the job queries return, stated in DuckDB SQL over the raw tables.

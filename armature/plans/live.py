@@ -31,8 +31,10 @@ def run_live_orders(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 
 
 def streaming_enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched orders maintained by upserting each arriving snapshot (newest wins)."""
-    return run_live_orders(spark, tables_dir).enriched()
+    """The stored table of enriched orders, into which each arriving snapshot is merged (newest wins)."""
+    live = run_live_orders(spark, tables_dir)
+    live.compact()
+    return live.stored_orders()
 
 
 def live_arm_kpis_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

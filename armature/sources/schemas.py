@@ -63,6 +63,13 @@ ORDERS_ENRICHED = schema_of(
     ("customer_state", T.StringType()),
 )
 
+# Current orders with the reason why one is invalid, stored apart by ``valid``.
+VALIDATED_ORDERS = T.StructType(
+    [*SHOP_ORDERS, T.StructField("reason", T.StringType()), T.StructField("valid", T.BooleanType())])
+
+# Enriched orders as live tables keep them, with the time that decides which snapshot of an order is newer.
+ENRICHED_SNAPSHOTS = T.StructType([*ORDERS_ENRICHED, T.StructField("extracted_at", TS)])
+
 EXPERIMENT_TABLE = schema_of(
     ("visitor_id", T.StringType()),
     ("group", T.StringType()),

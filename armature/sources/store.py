@@ -222,20 +222,21 @@ class BatchLog:
                     found[key] = f"{self.dir}/{name}"
         return found
 
-    def append(self, df: DataFrame, batch_id: int, stream: str = "", check: bool = False) -> bool:
+    def append(self, df: DataFrame, batch_id: int, stream: str = "", source: DataFrame | None = None) -> bool:
         """Write a batch unless it is already committed; True when written.
 
-        With ``check``, a batch that comes again with other rows is an error.
+        With ``source``, the rows that ``df`` was made from, a batch that comes
+        again with other source rows is an error.
         """
         digest = None
-        if check:
-            each = F.xxhash64(*df.columns).cast("decimal(38,0)")
-            digest = [str(x) for x in df.agg(F.count(F.lit(1)), F.sum(each)).first()]
+        if source is not None:
+            each = F.xxhash64(*source.columns).cast("decimal(38,0)")
+            digest = [str(x) for x in source.agg(F.count(F.lit(1)), F.sum(each)).first()]
         _, through = self.base()
         before = self.batches(through).get((stream, batch_id))
         if before:
             stored = json.loads(read_text(self.spark, f"{before}/{COMMIT_MARKER}")).get("digest")
-            if check and stored not in (None, digest):
+            if digest and stored not in (None, digest):
                 raise ValueError(f"batch {batch_id} was stored before with other rows")
         if before or batch_id <= through.get(stream, -1):
             return False

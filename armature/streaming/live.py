@@ -4,9 +4,10 @@ Order snapshots arrive as a file stream in arrival order; late snapshots of
 an order may come long after its first one.  Each micro-batch is handled in
 ``foreachBatch``:
 
-1. snapshots within the batch are reduced to the newest per ``order_id``;
-2. the batch is appended to a ``BatchLog`` under its stream and number, which makes a
-   replayed batch (after a restart from the checkpoint) a no-op, so no order
+1. snapshots within the batch are reduced to the newest per ``order_id`` and
+   joined with the payments and customers of just these orders;
+2. the enriched rows are appended to a ``BatchLog`` under the batch's stream and number, which
+   makes a replayed batch (after a restart from the checkpoint) a no-op, so no order
    is lost or counted twice;
 3. optionally, derived tables (enriched orders, arm KPIs, daily KPIs,
    visitor outcomes) are recomputed from the log and published as new
@@ -16,7 +17,9 @@ The current state of an order is its newest snapshot across the whole log
 (``latest_per_key`` over the batches), so a late snapshot still replaces
 the earlier one, and a snapshot that moves an order out of the test window
 removes it from every live KPI.  Appends cost only the batch; ``compact``
-folds the log into a base so reads stay short.
+folds the log into a base with one row per order, so reads stay short and
+join nothing.  An order keeps the payments and the customer that were known when
+its newest snapshot arrived.
 
 Click-stream events are append-only facts: every row counts, and micro-batches
 are stored as per-user partial aggregates that simply add up on read.
@@ -35,12 +38,12 @@ from armature.functions.assignment import hashed_arm
 from armature.functions.stats import ratio
 from armature.operators import experiment as xp
 from armature.operators import metrics
-from armature.operators.ingest import enrich_orders, latest_per_key
+from armature.operators.ingest import ENRICHED_COLUMNS, enrich_snapshots, latest_per_key
 from armature.settings import DEFAULT_SETTINGS, ExperimentSettings
 from armature.sources import schemas
 from armature.sources.store import BatchLog, TableStore, is_file, stream_name
 
-SNAPSHOTS = "order_snapshots"
+SNAPSHOTS = "enriched_snapshots"
 PUBLISHABLE = ("orders_enriched", "arm_kpis", "daily_kpis", "visitor_outcomes")
 
 
@@ -62,7 +65,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
 
 
 class LiveOrders:
-    """Stored, continuously merged order snapshots and the live tables derived from them.
+    """Stored, continuously merged enriched orders and the live tables derived from them.
 
     ``publish`` names derived tables to store as a new committed version after
     every micro-batch; ``compact_every`` folds the log into a base every that
@@ -93,11 +96,12 @@ class LiveOrders:
 
     # -- merge ---------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler: append the batch's newest snapshots, then publish."""
-        newest = latest_per_key(batch.select(*schemas.SHOP_ORDERS.fieldNames()), "order_id", "extracted_at")
+        """``foreachBatch`` handler: append the batch's newest snapshots, enriched, then publish."""
+        snapshots = batch.select(*schemas.SHOP_ORDERS.fieldNames())
         stream = stream_name(self.spark)
         # A caller's own batch numbers have no checkpoint behind them.
-        self.log.append(newest, batch_id, stream, check=not stream)
+        source = None if stream else snapshots
+        self.log.append(enrich_snapshots(snapshots, self.payments, self.customers), batch_id, stream, source)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
         for name in self.publish:
@@ -110,15 +114,22 @@ class LiveOrders:
         return writer.start()
 
     def compact(self) -> str | None:
-        """Fold the log into a base holding one (newest) snapshot per order."""
-        return self.log.compact(self.current_orders())
+        """Store one row per order, that of its newest snapshot, as the log's new base; returns its path."""
+        return self.log.compact(self._newest())
 
     # -- derived tables --------------------------------------------------------
-    def current_orders(self) -> DataFrame:
-        return latest_per_key(self.log.read(schemas.SHOP_ORDERS), "order_id", "extracted_at")
+    def _newest(self) -> DataFrame:
+        return latest_per_key(self.log.read(schemas.ENRICHED_SNAPSHOTS), "order_id", "extracted_at")
 
     def enriched(self) -> DataFrame:
-        return enrich_orders(self.log.read(schemas.SHOP_ORDERS), self.payments, self.customers)
+        return self._newest().select(*ENRICHED_COLUMNS)
+
+    def stored_orders(self) -> DataFrame:
+        """The stored table of enriched orders, one row each, as of the last ``compact``."""
+        base, _ = self.log.base()
+        if base is None:
+            return self.spark.createDataFrame([], schemas.ORDERS_ENRICHED)
+        return self.spark.read.schema(schemas.ORDERS_ENRICHED).parquet(base)
 
     def experiment(self) -> DataFrame:
         return xp.experiment_table(self.enriched(), self.settings)

@@ -100,11 +100,9 @@ def test_upsert_is_idempotent_and_newest_wins(spark, sf0001, scratch):
     root = f"{scratch}/upsert"
     jobs.upsert_orders(spark, root, orders.where(F.col("extracted_at") < cutoff), payments, customers, 0)
     increment = orders.where(F.col("extracted_at") >= cutoff)
+    once = spark_rows(jobs.upsert_orders(spark, root, increment, payments, customers, 1))
     jobs.upsert_orders(spark, root, increment, payments, customers, 1)
-    once = spark_rows(jobs.read_enriched(spark, root))
-    jobs.upsert_orders(spark, root, increment, payments, customers, 1)
-    jobs.upsert_orders(spark, root, increment, payments, customers, 2)
-    twice = jobs.read_enriched(spark, root)
+    twice = jobs.upsert_orders(spark, root, increment, payments, customers, 2)
     assert spark_rows(twice) == once
     assert twice.count() == twice.select("order_id").distinct().count()
     from armature.plans import orders as order_queries
@@ -124,15 +122,15 @@ def test_quarantine_job_splits_and_counts(spark, scratch):
 
     tables = f"{data_root()}/odd"
     st = TableStore(spark, f"{scratch}/q")
-    valid, held = jobs.quarantine_job(spark, f"{tables}/shop_orders.parquet", st)
+    stored = jobs.quarantine_job(spark, f"{tables}/shop_orders.parquet", st)
     current = read_raw(spark, tables, "shop_orders").select("order_id").distinct().count()
-    assert valid.manifest["valid_orders"] + held.manifest["quarantined_orders"] == current
-    kept = st.read(jobs.VALID_ORDERS)
+    kept, held = jobs.stored_valid_orders(st), jobs.stored_quarantine(st)
+    assert (stored.manifest["valid_orders"], stored.manifest["quarantined_orders"]) == (kept.count(), held.count())
+    assert kept.count() + held.count() == current
+    assert kept.columns == read_raw(spark, tables, "shop_orders").columns
     assert kept.where(F.col("order_purchase_timestamp").isNull()).count() == 0
-    reasons = {r.reason for r in st.read(jobs.QUARANTINE).collect()}
-    assert reasons <= {"missing_purchase_time", "unknown_status"}
-    again_valid, again_held = jobs.quarantine_job(spark, f"{tables}/shop_orders.parquet", st)
-    assert again_valid.skipped and again_held.skipped
+    assert {r.reason for r in held.collect()} <= {"missing_purchase_time", "unknown_status"}
+    assert jobs.quarantine_job(spark, f"{tables}/shop_orders.parquet", st).skipped
 
 
 def test_command_line_run(spark, sf0001, scratch):

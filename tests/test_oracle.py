@@ -14,8 +14,6 @@ from helpers import assert_same_rows, duck, duck_rows, spark_rows
 from conftest import data_root
 
 MODULES = (orders, experiment, analysis, report, jobs)
-SLOW = {"ingest_enriched_orders", "build_experiment_table", "analyse_experiment", "run_experiment_end_to_end",
-        "resume_experiment_run", "bi_export_roundtrip"}
 
 
 def _pairs():
@@ -40,8 +38,6 @@ def test_every_sql_has_a_query():
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_query_matches_sql(spark, folder, name, fn, sql):
-    if folder == "odd" and name in SLOW:
-        pytest.skip("stored jobs are covered on sf0.01")
     tables = f"{data_root()}/{folder}"
     df = fn(spark, tables)
     con = duck(tables)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Window
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from armature.plans import analysis, experiment, orders
@@ -72,6 +71,20 @@ def test_compaction_keeps_the_view(spark, live_run):
     before = spark_rows(live.arm_kpis())
     assert live.compact() is not None
     assert spark_rows(live.arm_kpis()) == before
+    assert_same_rows(spark_rows(live.stored_orders()), spark_rows(orders.orders_enriched(spark, tables)))
+
+
+def test_an_older_snapshot_that_comes_late_changes_nothing(spark, live_run):
+    tables, live, _ = live_run
+    live.compact()
+    before = spark_rows(live.stored_orders())
+    snaps = read_raw(spark, tables, "shop_orders")
+    newest = F.max("extracted_at").over(Window.partitionBy("order_id"))
+    older = snaps.withColumn("_newest", newest).where(F.col("extracted_at") < F.col("_newest")).drop("_newest")
+    assert older.count() > 0
+    live.process_batch(older, 77)
+    live.compact()
+    assert spark_rows(live.stored_orders()) == before
 
 
 def test_late_snapshot_moving_order_out_of_window_removes_it(spark, tmp_path):
@@ -161,12 +174,12 @@ def test_a_second_stream_adds_its_orders(spark, tmp_path):
             snaps.where(half == part).write.parquet(f"{tmp_path}/in{part}")
         stream = file_stream(spark, f"{tmp_path}/in{part}", schemas.SHOP_ORDERS)
         live.start(stream, f"{tmp_path}/checkpoint{part}").awaitTermination()
-    assert live.current_orders().count() == snaps.select("order_id").distinct().count()
+    assert live.enriched().count() == snaps.select("order_id").distinct().count()
 
 
 def test_a_batch_number_reused_for_other_rows_is_an_error(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "log")
-    assert log.append(spark.range(3), 0, check=True)
-    assert not log.append(spark.range(3), 0, check=True)
+    assert log.append(spark.range(3), 0, source=spark.range(3))
+    assert not log.append(spark.range(3), 0, source=spark.range(3))
     with pytest.raises(ValueError, match="other rows"):
-        log.append(spark.range(4), 0, check=True)
+        log.append(spark.range(4), 0, source=spark.range(4))
