@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from armature.operators import experiment as xp
-from armature.operators import inference, quality, report
+from armature.operators import inference, metrics, quality, report
 from armature.operators.ingest import current_orders
 from armature.sources import schemas
 
@@ -89,3 +89,52 @@ def test_holm_adjustment_with_equal_p_values(spark):
     found = {r.segment: r.p_holm for r in inference.holm_adjust(tests).collect()}
     assert found.pop("e") is None
     assert found == pytest.approx({"b": 0.04, "a": 0.09, "d": 0.09, "c": 0.09})
+
+
+def test_people_seen_in_several_states(spark):
+    seen = [("u1", "SP"), ("u1", "RJ"), ("u1", None), ("u2", "SP"), ("u2", "SP"), (None, "SP"), (None, "RJ")]
+    found = quality.multi_state_visitors(spark.createDataFrame(seen, "customer_unique_id string, customer_state string")).collect()
+    assert [(r.visitor_id, r.n_states, list(r.states)) for r in found] == [("u1", 2, ["RJ", "SP"])]
+
+
+def arms(spark, *rows):
+    """An arm summary of (group, visitors, conversions)."""
+    made = [(g, n, k, k / n, 0.0) for g, n, k in rows]
+    return spark.createDataFrame(made, "group string, visitors long, conversions long, cr double, rpv double")
+
+
+def test_uneven_arm_sizes(spark):
+    # 40 and 60 visitors are 10 off an even split: (100 + 100) / 50.
+    found = inference.sample_ratio(arms(spark, ("A", 40, 1), ("B", 60, 1))).first()
+    assert tuple(found) == pytest.approx((40, 60, 4.0, 0.0455003), abs=1e-6)
+
+
+def test_a_third_arm_voids_the_two_arm_test(spark):
+    two = (("A", 10, 3), ("B", 4, 1))
+    assert tuple(inference.proportion_test(arms(spark, *two)).first()) == pytest.approx((0.187083, 0.851596, -0.05), abs=1e-5)
+    assert tuple(inference.proportion_test(arms(spark, *two, ("C", 5, 1))).first()) == (None, None, None)
+
+
+def test_revenue_test_counts_each_visitor_once(spark):
+    # Means 1 and 5, variances 2 and 4; visitor a2 has rows of two segments.
+    rows = [("a1", "A", 0), ("a2", "A", 2), ("a2", "A", 2), ("b1", "B", 3), ("b2", "B", 5), ("b3", "B", 7), ("c1", "C", 99)]
+    ab = spark.createDataFrame([(v, g, int(x > 0), x) for v, g, x in rows], "visitor_id string, group string, converted int, revenue long")
+    found = inference.welch_rpv_test(ab).first()
+    assert tuple(found) == pytest.approx((1.0, 5.0, 4.0, 2.618615, 0.008829), abs=1e-5)
+
+
+def test_running_results_by_date(spark):
+    days = [(date(2017, 8, 3), "A", 2, 3, 10), (date(2017, 8, 1), "A", 1, 2, 10), (date(2017, 8, 2), "B", 1, 5, 4)]
+    daily = spark.createDataFrame(days, "date date, group string, conversions long, revenue long, visitors long")
+    running = metrics.cumulative_daily(daily).orderBy("date").collect()
+    assert [(r.date.day, r.group, r.cum_conversions, int(r.cum_revenue), r.cum_cr) for r in running] == [
+        (1, "A", 1, 2, 0.1), (2, "B", 1, 5, 0.25), (3, "A", 3, 5, 0.3)]
+    tests = inference.cumulative_test(daily, arms(spark, ("A", 10, 3), ("B", 4, 1))).orderBy("date").collect()
+    assert [x for r in tests for x in (r.z, r.lift_cr)] == pytest.approx([0.656330, -0.1, -0.724569, 0.15, 0.187083, -0.05], abs=1e-5)
+
+
+def test_interval_series_is_ordered_by_arm(spark):
+    found = report.interval_series(inference.with_wilson(arms(spark, ("B", 10, 0), ("A", 10, 1)))).collect()
+    assert [r.group for r in found] == ["A", "B"]
+    assert tuple(found[0])[1:] == pytest.approx((0.1, 0.017876, 0.404150), abs=1e-5)
+    assert tuple(found[1])[1:] == pytest.approx((0.0, 0.0, 0.277533), abs=1e-5)
