@@ -111,7 +111,7 @@ def shingle_hashes(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.nda
     n = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     factors = [np.uint64(pow(_BASE, 2 * k + 3, 1 << 64)) for k in range(size)]
     runs = np.zeros(len(words), np.uint64)
-    for k, factor in enumerate(factors):
+    for k, factor in enumerate(factors[: len(words)]):
         runs[: len(words) - k] += words[k:] * factor
     keep = np.zeros(len(words) + 1, np.int32)
     filled = n > 0

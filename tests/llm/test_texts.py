@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -22,6 +23,7 @@ from armature.llm.queries import tokenizer_file
 from armature.llm.sharding import balanced_shards
 from armature.llm.token_counts import with_token_counts
 from armature.llm.toxicity import fit_toxicity, maximal_segments, with_toxicity
+from armature.llm.words import pieces, shingle_sets
 from pyspark.sql import functions as F
 
 # Made-up texts: odd ones first, then a group of edited copies and unrelated ones.
@@ -244,3 +246,13 @@ def test_pipeline_judges_rows_that_share_an_id_one_by_one(spark, tmp_path):
     clean = corpus_pipeline.drop_leaks(spark, given, str(tmp_path))
     assert clean.columns == given.columns and clean.count() == len(rows) - 1
     assert clean.where(F.col("text") == three).count() == 0
+
+
+@pytest.mark.parametrize("size", [2, 4, 5])
+def test_shingles_of_batches_with_fewer_words_than_a_shingle(size):
+    # Made-up texts; the last table cuts into pieces around its short text.
+    long = "x" * (5 << 20)
+    for rows in (["one"], ["one two"], ["one two three"], [None], [long, "one two", long]):
+        batch = pa.RecordBatch.from_pydict({"text": pa.array(rows, pa.string())})
+        got = [len(s) for piece in pieces([batch], "text") for s in shingle_sets(piece["text"], size)]
+        assert got == [len(shingles(t, size)) for t in rows]
