@@ -25,8 +25,10 @@ FILTER_BITS = 25
 
 
 def item_shingles(items: DataFrame, key: str, text: str, size: int, least: float) -> DataFrame:
-    """(item, n, shingle, sketched) of every item's distinct shingles."""
-    schema = items.select(F.col(key).alias("item")).schema.add("n", "long").add("shingle", "long").add("sketched", "boolean")
+    """(item, n, shingle, sketched) of every item's distinct shingles; ``item`` holds the key and a hash of the text."""
+    # Benchmarks put together often number their items alike, or not at all.
+    items = items.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("of_text")).alias("item"), F.col(text).alias("text"))
+    schema = items.select("item").schema.add("n", "long").add("shingle", "long").add("sketched", "boolean")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -42,7 +44,7 @@ def item_shingles(items: DataFrame, key: str, text: str, size: int, least: float
                 pa.array(np.concatenate(ordered).view(np.int64)), pa.array(sketched),
             ], [f.name for f in schema])
 
-    return items.select(F.col(key).alias("item"), F.col(text).alias("text")).mapInArrow(rows, schema).distinct()
+    return items.mapInArrow(rows, schema).distinct()
 
 
 def hash_filter(shingles: DataFrame) -> np.ndarray:
@@ -69,10 +71,11 @@ def contained_items(
     Shingles are runs of ``size`` words (separated by white space, A-Z
     lower-cased).  An item with fewer words is found in documents of just
     these words.  Returns the document's key, the item's key, n_shingles (of
-    the item) and containment.  Rows that repeat a key count as one document
-    or item; null keys, empty texts and empty tables find nothing.
+    the item) and containment.  Rows that repeat a key count as one document;
+    items that share a key, or have none, but differ in text are items of their
+    own.  Null document keys, empty texts and empty tables find nothing.
     """
-    known = stored(item_shingles(items.where(F.col(item_key).isNotNull()), item_key, item_text, size, least), "item-shingles")
+    known = stored(item_shingles(items, item_key, item_text, size, least), "item-shingles")
     sent = docs.sparkSession.sparkContext.broadcast((hash_filter(known.where("sketched")), hash_filter(known)))
     schema = docs.select(F.col(key).alias("id")).schema.add("shingle", "long")
 
@@ -93,4 +96,4 @@ def contained_items(
     shared = given.mapInArrow(hits, schema).distinct().join(known, "shingle")
     held = shared.groupBy("id", "item").agg(F.max("n").alias("n_shingles"), F.count("*").alias("held"), F.max("sketched").alias("retrieved"))
     share = F.col("held") / F.col("n_shingles")
-    return held.where("retrieved").where(share >= least).select(F.col("id").alias(key), F.col("item").alias(item_key), "n_shingles", share.alias("containment"))
+    return held.where("retrieved").where(share >= least).select(F.col("id").alias(key), F.col("item.key").alias(item_key), "n_shingles", share.alias("containment"))

@@ -256,3 +256,12 @@ def test_shingles_of_batches_with_fewer_words_than_a_shingle(size):
         batch = pa.RecordBatch.from_pydict({"text": pa.array(rows, pa.string())})
         got = [len(s) for piece in pieces([batch], "text") for s in shingle_sets(piece["text"], size)]
         assert got == [len(shingles(t, size)) for t in rows]
+
+
+def test_items_that_share_a_key_or_have_none_are_searched_apart(spark):
+    # Made-up items: a short and a long one under key 0, two that share 13 shingles under key 1, one without a key.
+    run = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    items = [(0, run("a", 19)), (0, run("b", 59)), (1, run("c", 17) + " " + run("d", 17)), (1, run("c", 17) + " " + run("e", 18)), (None, run("f", 12))]
+    given = docs(spark, [run("a", 19), run("c", 17), run("f", 12)])
+    got = contained_items(given, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.n_shingles, r.containment) for r in got} == {(0, 0, 15, 1.0), (2, None, 8, 1.0)}
