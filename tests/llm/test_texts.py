@@ -265,3 +265,19 @@ def test_items_that_share_a_key_or_have_none_are_searched_apart(spark):
     given = docs(spark, [run("a", 19), run("c", 17), run("f", 12)])
     got = contained_items(given, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id, r.n_shingles, r.containment) for r in got} == {(0, 0, 15, 1.0), (2, None, 8, 1.0)}
+
+
+def test_licenses_are_told_apart_whatever_their_punctuation(spark):
+    gnu = {name: notice for name, notice in NOTICES if name.endswith("-or-later")}
+    whole = dict(NOTICES)
+    expected = [
+        ("(Released under the MIT License)", {"MIT"}), ("see: licensed under CC BY-NC 4.0", {"CC-BY-NC-4.0"}),
+        ("Licensed under the Apache License, Version 2.0", {"Apache-2.0"}),
+        *((notice, {name}) for name, notice in gnu.items()),
+        ("# " + gnu["AGPL-3.0-or-later"].replace(" the ", "\n# the "), {"AGPL-3.0-or-later"}),
+        (gnu["LGPL-3.0-or-later"] + " " + gnu["GPL-3.0-or-later"], {"LGPL-3.0-or-later", "GPL-3.0-or-later"}),
+        (whole["BSD-2-Clause"], {"BSD-2-Clause"}), (whole["BSD-3-Clause"], {"BSD-3-Clause"}),
+        *((notice, {name}) for name, notice in NOTICES if name.startswith(("CC", "GPL", "LGPL", "AGPL"))),
+    ]
+    got = license_matches(docs(spark, [text for text, _ in expected])).collect()
+    assert [{r.license for r in got if r.doc_id == i} for i in range(len(expected))] == [names for _, names in expected]
