@@ -97,8 +97,12 @@ def passages(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple[float, lis
         yield evidence, found
 
 
-def _token_counts(sample: DataFrame) -> pd.DataFrame:
-    """Toxic and clean documents that hold each token, in all and in the part that calibrates."""
+def _token_counts(sample: DataFrame, toxic_n: int, clean_n: int) -> pd.DataFrame:
+    """Toxic and clean documents that hold each token, in all and in the part that calibrates.
+
+    Only tokens that a greater share of the toxic than of the clean documents
+    holds; the others' log-odds can't be positive.
+    """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -113,7 +117,7 @@ def _token_counts(sample: DataFrame) -> pd.DataFrame:
 
     summed = sample.mapInArrow(counts, "token long, " + ", ".join(f"{c} long" for c in COUNTS)).groupBy("token").agg(
         *(F.sum(c).alias(c) for c in COUNTS))
-    return summed.where("toxic > 1 and toxic > clean").toPandas()
+    return summed.where((F.col("toxic") > 1) & (F.col("toxic") * clean_n > F.col("clean") * toxic_n)).toPandas()
 
 
 def _known_tokens(token: pd.Series, toxic: pd.Series, clean: pd.Series, toxic_n: int, clean_n: int, prior_share: float, errors: float) -> ToxicityModel:
@@ -149,7 +153,7 @@ def fit_toxicity(
     if not sum(n[1]):
         sample.unpersist()
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
-    seen = _token_counts(sample)
+    seen = _token_counts(sample, sum(n[1]), sum(n[0]))
     part = _known_tokens(seen["token"], seen["toxic"] - seen["toxic_apart"], seen["clean"] - seen["clean_apart"], n[1][0], n[0][0], prior_share, errors)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

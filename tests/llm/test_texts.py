@@ -281,3 +281,12 @@ def test_licenses_are_told_apart_whatever_their_punctuation(spark):
     ]
     got = license_matches(docs(spark, [text for text, _ in expected])).collect()
     assert [{r.license for r in got if r.doc_id == i} for i in range(len(expected))] == [names for _, names in expected]
+
+
+def test_toxic_words_are_learnt_where_toxic_labels_are_rare(spark):
+    # Made-up documents: an invented slur stands in 40 of 100 toxic and in 60 of 3,900 clean ones.
+    rows = [f"plain{i} text{i % 50} " + "zorgle" * (i < 40 or 100 <= i < 160) for i in range(4000)]
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in range(4000)], "doc_id long, toxic int")
+    model = fit_toxicity(docs(spark, rows), labels)
+    found = with_toxicity(docs(spark, ["some zorgle here", "some text here"]), model).orderBy("doc_id").collect()
+    assert [[(p.first_word, p.end_word) for p in r.toxic_passages] for r in found] == [[(1, 2)], []]
