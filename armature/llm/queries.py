@@ -12,10 +12,12 @@ from armature.llm.jaccard_join import linked_documents
 from armature.llm.licenses import license_matches
 from armature.llm.packing import packed_sequences
 from armature.llm.quality import fit_quality, with_quality
+from armature.llm.secret_scan import KINDS, with_secrets
 from armature.llm.sharding import balanced_shards
 from armature.llm.tables import read_table
 from armature.llm.token_counts import with_token_counts
 from armature.llm.toxicity import fit_toxicity, with_toxicity
+from armature.llm.whitening import fit_whitening, grid_vectors, with_whitened
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -87,3 +89,23 @@ def sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a known license notice, with the license and where it stands."""
     return license_matches(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on the eight leading directions of all, one row per direction."""
+    grid = grid_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    model = fit_whitening(grid, components=8)
+    explained = F.array(*(F.lit(x).cast("double") for x in model.explained()))
+    rows = with_whitened(grid, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).cast("double").alias("identity_error"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, and where all of them stand."""
+    found = with_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda s: s["kind"] != KINDS[-1])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("secrets", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:-1]]
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
