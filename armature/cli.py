@@ -29,7 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--payments", required=True, help="payments")
     run.add_argument("--customers", required=True, help="customer records")
     run.add_argument("--assignments", default=None, help="log of recorded arms; without it, arms come from a hash")
-    run.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the raw tables")
+    run.add_argument("--format", choices=["parquet", "csv", "csv_lines"], default="parquet", help="format of the raw tables")
     run.add_argument("--out", required=True, help="output folder for the stored tables and exports")
     run.add_argument("--start", default="2017-08-01 00:00:00", help="first instant of the test window")
     run.add_argument("--end", default="2017-08-31 00:00:00", help="last instant of the test window")

@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armature.functions.assignment import hashed_arm
+from armature.functions.stats import ratio
 from armature.functions.text import normalised_label, normalised_status
 from armature.operators.ingest import latest_per_key
+from armature.operators.skew import salted_join
 from armature.settings import ExperimentSettings
 from armature.sources.contract import require_columns
 from armature.sources.schemas import MONEY_SUM
@@ -141,6 +143,15 @@ def visitor_outcomes(enriched: DataFrame, settings: ExperimentSettings, one_segm
     )
 
 
+def spending_before(enriched: DataFrame, settings: ExperimentSettings) -> DataFrame:
+    """Per person: arm, revenue in the window (``revenue``) and from orders before it (``before``)."""
+    spent = lambda when: F.coalesce(F.sum(F.when(when, F.col("order_revenue"))), F.lit(0)).cast(MONEY_SUM)
+    before = F.col("order_purchase_timestamp") < settings.start_ts()
+    people = known_orders(enriched).groupBy(F.col("customer_unique_id").alias("visitor_id")).agg(
+        spent(window_condition(settings)).alias("revenue"), spent(before).alias("before"))
+    return assign_hashed(people, settings)
+
+
 def converter_outcomes(enriched: DataFrame, settings: ExperimentSettings) -> DataFrame:
     """Visitors with at least one window order: conversions, first_conv_at, revenue."""
     return (
@@ -207,6 +218,28 @@ def experiment_table(
     )
 
 
+def exposure_curve(orders: DataFrame, arms: DataFrame, days: int = 30) -> DataFrame:
+    """Share of each arm's visitors who ordered within so many days of their own exposure.
+
+    ``orders`` has visitor_id, order_id and order_purchase_timestamp; ``arms``
+    has one row per visitor with group and assigned_at.  Only the first order
+    at or after the exposure counts; a day is a full 24 hours.  Every arm has a
+    row for each day from 0 to ``days``.
+    """
+    purchases = orders.where(F.col("order_purchase_timestamp").isNotNull())
+    exposed = salted_join(purchases, arms.select("visitor_id", "group", "assigned_at"), "visitor_id", "inner", spread=F.xxhash64("order_id"))
+    since = F.col("order_purchase_timestamp") - F.col("assigned_at")
+    first = exposed.where(F.col("order_purchase_timestamp") >= F.col("assigned_at")).groupBy("visitor_id", "group").agg(
+        F.date_part(F.lit("DAY"), F.min(since)).alias("day"))
+    ordered = first.where(F.col("day") <= days).groupBy("group", "day").agg(F.count(F.lit(1)).alias("n"))
+    sizes = arms.groupBy("group").agg(F.count(F.lit(1)).alias("visitors"))
+    grid = sizes.select("group", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("day"), "visitors")
+    so_far = Window.partitionBy("group").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return grid.join(ordered, ["group", "day"], "left").select(
+        "group", "day", "visitors", F.coalesce(F.sum("n").over(so_far), F.lit(0)).cast("long").alias("conversions"),
+    ).withColumn("cr", ratio("conversions", "visitors"))
+
+
 def monthly_window_kpis(
     enriched: DataFrame,
     settings: ExperimentSettings,
@@ -217,43 +250,41 @@ def monthly_window_kpis(
 
     The window of month M runs from its first day at 00:00:00 to its last day
     at 00:00:00, both inclusive, so the windows never overlap and each order
-    falls in at most one.  The population and arms do not depend on the
-    window, so they are computed once per visitor; window outcomes are one
-    aggregation keyed by (visitor, month).  A visitor with several segment
-    rows counts once in ``visitors`` and once per row in the sums.
+    falls in at most one.  A visitor with several segment rows counts once in
+    ``visitors`` and once per row in the sums.
+
+    Orders are summed once per visitor, state and month; what follows sorts
+    these few rows per visitor, with no join and no second reading of orders.
     """
-    known = known_orders(enriched)
-    per_visitor = assign_hashed(visitor_outcomes(enriched, settings).select("visitor_id", "n_rows"), settings)
     ts = F.col("order_purchase_timestamp")
     month = F.trunc(ts, "month")
-    in_month = ts <= F.last_day(ts).cast("timestamp_ntz")
     first, last = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
-    by_month = (
-        known.where(in_month & month.between(first, last))
-        .groupBy(F.col("customer_unique_id").alias("visitor_id"), month.alias("month"))
+    inside = (ts <= F.last_day(ts).cast("timestamp_ntz")) & month.between(first, last)
+    cells = (
+        known_orders(enriched)
+        .groupBy(F.col("customer_unique_id").alias("visitor_id"), F.col("customer_state").alias("segment"), F.when(inside, month).alias("month"))
         .agg(F.sum(F.coalesce(F.col("order_revenue"), F.lit(0))).alias("revenue"))
     )
-    sums = (
-        by_month.join(per_visitor, "visitor_id")
-        .groupBy("month", "group")
-        .agg(
-            F.sum("n_rows").cast("bigint").alias("conversions"),
-            F.sum(F.col("revenue") * F.col("n_rows")).cast(MONEY_SUM).alias("revenue"),
-        )
-    )
-    sizes = per_visitor.groupBy("group").agg(F.count(F.lit(1)).alias("visitors"))
-    months = sizes.select(
-        "group", "visitors", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    return (
-        months.join(sums, ["month", "group"], "left")
-        .select(
-            "month",
-            "group",
-            F.col("visitors").cast("bigint").alias("visitors"),
-            F.coalesce(F.col("conversions"), F.lit(0)).cast("bigint").alias("conversions"),
-            F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
-        )
-        .withColumn("cr", F.try_divide(F.col("conversions").cast("double"), F.col("visitors").cast("double")))
-        .withColumn("rpv", F.try_divide(F.col("revenue").cast("double"), F.col("visitors").cast("double")))
+    by_segment = Window.partitionBy("visitor_id").orderBy("segment")
+    by_month = Window.partitionBy("visitor_id").orderBy("month")
+    rank = F.dense_rank().over(by_segment)
+    ranked = cells.withColumn("n_rows", rank).withColumn("n_rows", F.max("n_rows").over(Window.partitionBy("visitor_id")))
+    # The first row of each visitor's month, and of each visitor, stands for it in the counts.
+    new_visitor = F.row_number().over(by_month) == 1
+    new_month = new_visitor | ~F.lag("month").over(by_month).eqNullSafe(F.col("month"))
+    rows = ranked.withColumns({"_new_month": new_month, "_new_visitor": new_visitor})
+    sums = assign_hashed(rows, settings).groupBy("month", "group").agg(
+        F.count_if("_new_visitor").alias("visitors"),
+        F.sum(F.when(F.col("_new_month"), F.col("n_rows")).otherwise(0)).cast("bigint").alias("conversions"),
+        F.sum(F.col("revenue") * F.col("n_rows")).cast(MONEY_SUM).alias("revenue"),
     )
+    # A visitor was counted in one month only, or in none, so these counts add up to the arm.
+    sizes = sums.groupBy("group").agg(
+        F.sum("visitors").cast("bigint").alias("visitors"), F.collect_list(F.struct("month", "conversions", "revenue")).alias("_found"))
+    months = sizes.select("group", "visitors", "_found", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    found = F.get(F.filter("_found", lambda m: m["month"] == F.col("month")), F.lit(0))
+    return months.withColumn("_found", found).select(
+        "month", "group", "visitors",
+        F.coalesce("_found.conversions", F.lit(0)).cast("bigint").alias("conversions"),
+        F.coalesce("_found.revenue", F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+    ).withColumns({"cr": ratio("conversions", "visitors"), "rpv": ratio("revenue", "visitors")})

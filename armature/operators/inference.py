@@ -156,6 +156,32 @@ def welch_rpv_test(ab: DataFrame, control: str = "A", treatment: str = "B") -> D
     ).withColumn("p_value", two_sided_p("t"))
 
 
+def adjusted_rpv_test(visitors: DataFrame, control: str = "A", treatment: str = "B") -> DataFrame:
+    """Test of the RPV difference, adjusted for what each visitor spent before (CUPED; Deng et al., 2013).
+
+    ``visitors`` has one row per visitor with group, revenue and ``before``.
+    Earlier spending explains part of the revenue and can't depend on the arm,
+    so taking that part off narrows the error and leaves the lift.  All comes
+    from the moments of both columns per arm, in one pass.
+    """
+    y, x = F.col("revenue").cast("double"), F.col("before").cast("double")
+    arms = {"a": control, "b": treatment}
+    in_arm = lambda s, c: F.when(F.col("group") == arms[s], c)
+    moments = visitors.where(F.col("group").isin(control, treatment)).agg(
+        F.covar_pop(x, y).alias("xy"), F.var_pop(x).alias("xx"), F.avg(x).alias("x"),
+        *(m.alias(f"{name}_{s}") for s in arms for name, m in {
+            "n": F.count(in_arm(s, y)), "y": F.avg(in_arm(s, y)), "x": F.avg(in_arm(s, x)), "yy": F.var_samp(in_arm(s, y)),
+            "xx": F.var_samp(in_arm(s, x)), "xy": F.covar_samp(in_arm(s, x), in_arm(s, y))}.items()))
+    theta = F.when((F.col("n_a") > 0) & (F.col("n_b") > 0), F.when(F.col("xx") > 0, F.col("xy") / F.col("xx")).otherwise(0.0))
+    mean = lambda s: F.col(f"y_{s}") - F.col("theta") * (F.col(f"x_{s}") - F.col("x"))
+    var = lambda s: F.col(f"yy_{s}") - 2 * F.col("theta") * F.col(f"xy_{s}") + F.col("theta") * F.col("theta") * F.col(f"xx_{s}")
+    adjusted = moments.withColumn("theta", theta).withColumns({f"{k}_{s}": f(s) for s in arms for k, f in (("mean", mean), ("var", var))})
+    t = welch_t(F.col("mean_a"), F.col("var_a"), F.col("n_a"), F.col("mean_b"), F.col("var_b"), F.col("n_b"))
+    return adjusted.select(
+        "theta", "mean_a", "mean_b", (F.col("mean_b") - F.col("mean_a")).alias("lift_rpv"), t.alias("t")
+    ).withColumn("p_value", two_sided_p("t"))
+
+
 def sample_ratio(summary: DataFrame, control: str = "A", treatment: str = "B") -> DataFrame:
     """Chi-square test of the two arms' sizes against an even split."""
     p = arm_pivot(summary, control, treatment)

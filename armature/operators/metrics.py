@@ -42,28 +42,22 @@ def _all_present(cols: Sequence[str]):
     return cond
 
 
-def arm_sizes(summary: DataFrame) -> DataFrame:
-    """(group, visitors) of an arm summary; one row per arm."""
-    return summary.select("group", "visitors")
-
-
-def daily_kpis(ab: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+def daily_kpis(ab: DataFrame) -> DataFrame:
     """Conversions and revenue by first-conversion date and arm.
 
     All of a visitor's window revenue lands on the first-conversion day.  The
-    denominator of ``cr_day`` is the arm's whole population, joined from the
-    arm summary, which has one row per arm (broadcast, bounded by the arms).
+    denominator of ``cr_day`` is the arm's whole population.  A visitor has one
+    conversion date or none, so the visitors of all dates, and of none, add up
+    to it, in the same pass over the experiment rows.
     """
-    summary = kpis(ab) if summary is None else summary
-    daily = (
-        ab.where(F.col("converted_at").isNotNull() & F.col("group").isNotNull())
-        .groupBy(F.to_date("converted_at").alias("date"), "group")
-        .agg(
-            F.sum("converted").cast("bigint").alias("conversions"),
-            F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
-        )
+    require_columns(ab, _AB_NEEDED + ["converted_at"], "experiment rows")
+    dated = ab.where(F.col("group").isNotNull()).groupBy(F.to_date("converted_at").alias("date"), "group").agg(
+        F.countDistinct("visitor_id").alias("visitors"),
+        F.sum("converted").cast("bigint").alias("conversions"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
     )
-    return daily.join(F.broadcast(arm_sizes(summary)), "group", "left").select(
+    population = F.sum("visitors").over(Window.partitionBy("group"))
+    return dated.withColumn("visitors", population).where(F.col("date").isNotNull()).select(
         "date", "group", "conversions", "revenue", "visitors", ratio("conversions", "visitors").alias("cr_day")
     )
 
@@ -92,15 +86,16 @@ def cumulative_daily(daily: DataFrame) -> DataFrame:
     ).withColumn("cum_cr", ratio("cum_conversions", "visitors"))
 
 
-def approx_visitors(ab: DataFrame, by: Sequence[str] = ("group",), rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors per cell, with exact conversions.
+def approx_visitors(ab: DataFrame, by: Sequence[str] = ("group",), registers_log2: int = 14) -> DataFrame:
+    """Estimate of distinct visitors per cell by a HyperLogLog sketch, with exact conversions.
 
-    With a relative standard deviation of 1%, a 5% error is a five-sigma event.
+    A sketch keeps its first values as they are, so small cells are all but
+    exact; with 2**14 registers a 5% error of a large one is a six-sigma event.
     """
     by = list(by)
     rows = ab.where(_all_present(by)) if by else ab
     return rows.groupBy(*by).agg(
-        F.approx_count_distinct("visitor_id", rsd).cast("double").alias("visitors_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", registers_log2)).cast("double").alias("visitors_est"),
         F.sum("converted").cast("bigint").alias("conversions"),
     )
 

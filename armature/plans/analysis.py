@@ -119,7 +119,7 @@ ARM_PIVOT_SQL = (
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversions and revenue per first-conversion date and arm, over the arm's population."""
     ab = experiment_rows(spark, tables_dir)
-    return metrics.daily_kpis(ab, metrics.kpis(ab))
+    return metrics.daily_kpis(ab)
 
 
 DAILY_KPIS_CTES = (
@@ -328,7 +328,7 @@ def cumulative_daily_ztest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The A versus B conversion z-test as of each conversion date."""
     ab = experiment_rows(spark, tables_dir)
     summary = metrics.kpis(ab)
-    return inference.cumulative_test(metrics.daily_kpis(ab, summary), summary)
+    return inference.cumulative_test(metrics.daily_kpis(ab), summary)
 
 
 CUMULATIVE_DAILY_ZTEST_SQL = (
@@ -592,7 +592,7 @@ def daily_lift_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The CR lift of B over A as of each conversion date with its 95% Newcombe interval."""
     ab = experiment_rows(spark, tables_dir)
     summary = metrics.kpis(ab)
-    return inference.cumulative_lift_intervals(metrics.daily_kpis(ab, summary), summary)
+    return inference.cumulative_lift_intervals(metrics.daily_kpis(ab), summary)
 
 
 _CLA, _CUA = wilson_sql("ka", "na")

@@ -18,16 +18,18 @@ import hashlib
 import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from armature.operators import clicks as click_ops
 from armature.operators import experiment as xp
 from armature.operators import inference, metrics, quality, report
 from armature.operators.ingest import enrich_orders
-from armature.plans.analysis import ARM_INTERVALS_SQL
-from armature.plans.common import arm_summary
+from armature.plans.analysis import ARM_INTERVALS_SQL, GIVEN_ARM_KPIS_SQL
+from armature.plans.clicks import CLICKS_CTE
+from armature.plans.common import ENRICHED_CTES, WINDOW_ORDERS_CTE, arm_summary, hashed_ab_sql
 from armature.plans.experiment import EXPERIMENT_TABLE_SQL
 from armature.plans.orders import ORDERS_ENRICHED_SQL
 from armature.plans.orders import QUARANTINE_INVALID_ORDERS_SQL as ORDERS_QUARANTINE_SQL
@@ -49,7 +51,7 @@ EXPORT_FILES = ("groups.csv", "daily.csv", "segments.csv")
 
 @dataclass(frozen=True)
 class InputPaths:
-    """Locations of the raw extracts, all Parquet or all header CSV.
+    """Locations of the raw extracts, all of one ``file_format``: parquet, csv or csv_lines (see ``read_extract``).
 
     ``assignments``, where given, is the log of the arms that visitors were
     assigned to; without it, arms come from the seeded hash.
@@ -224,7 +226,7 @@ def analyse_job(spark: SparkSession, st: TableStore, settings: ExperimentSetting
     ab = spark.read.schema(schemas.EXPERIMENT_TABLE).parquet(source[0])
     summary = metrics.kpis(ab)
     intervals = inference.with_wilson(summary, settings.alpha)
-    daily = metrics.daily_kpis(ab, summary)
+    daily = metrics.daily_kpis(ab)
     segments = metrics.kpis(ab, ("segment", "group"))
     folder = st.new_version_path(EXPORTS)
     # The three exports and the test are independent small jobs: submit them together.
@@ -401,6 +403,46 @@ def bi_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv_typed(spark, path, schemas.ARM_INTERVALS, "groups.csv")
 
 
+def run_recorded_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole stored run with the arms recorded in the assignment log; returns the arm intervals."""
+    inputs = replace(InputPaths.from_folder(tables_dir), assignments=table_path(tables_dir, "arm_assignments"))
+    return run_experiment(spark, inputs, store.new_run_folder(spark, "recorded")).intervals
+
+
+CHECKED_SALES = "checked_sales"
+UNKNOWN_PURCHASES = "unknown_purchases"
+
+
+def reconcile_job(
+    spark: SparkSession, inputs: InputPaths, clicks_path: str, st: TableStore, settings: ExperimentSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Compare the window's orders with the click stream's purchases; returns the counts per date and arm.
+
+    Stores every order of the window apart by whether the click stream tracked
+    it (``stored_untracked`` reads those that it missed), and the purchases
+    that the shop doesn't know, one row each.
+    """
+    clicks = read_extract(spark, clicks_path, "shop_clicks", inputs.file_format)
+    t = ShopTables.from_paths(spark, inputs.orders, inputs.payments, inputs.customers, inputs.file_format)
+    sales = xp.window_orders(enrich_orders(t.orders, t.payments, t.customers), settings)
+    path = st.new_version_path(CHECKED_SALES)
+    click_ops.checked_against_clicks(sales, clicks).write.parquet(path, partitionBy="tracked")
+    st.commit(path, {})
+    st.write(click_ops.unknown_purchases(clicks, t.orders, settings), UNKNOWN_PURCHASES)
+    return click_ops.reconciliation(st.read(CHECKED_SALES, schema=schemas.CHECKED_SALES), st.read(UNKNOWN_PURCHASES), settings)
+
+
+def stored_untracked(st: TableStore) -> DataFrame:
+    """Orders of the window that no purchase event names."""
+    return st.read(CHECKED_SALES, schema=schemas.CHECKED_SALES).where("NOT tracked").drop("tracked")
+
+
+def reconcile_clicks_with_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and arm: orders that the click stream missed, and purchases that the shop doesn't know."""
+    st = TableStore(spark, store.new_run_folder(spark, "reconcile"))
+    return reconcile_job(spark, InputPaths.from_folder(tables_dir), table_path(tables_dir, "shop_clicks"), st)
+
+
 def upsert_orders(
     spark: SparkSession,
     root: str,
@@ -431,4 +473,17 @@ BUILD_EXPERIMENT_TABLE_SQL = EXPERIMENT_TABLE_SQL
 ANALYSE_EXPERIMENT_SQL = ARM_INTERVALS_SQL
 RUN_EXPERIMENT_END_TO_END_SQL = ARM_INTERVALS_SQL
 RESUME_EXPERIMENT_RUN_SQL = ARM_INTERVALS_SQL
+RUN_RECORDED_EXPERIMENT_SQL = GIVEN_ARM_KPIS_SQL
+RECONCILE_CLICKS_WITH_ORDERS_SQL = ENRICHED_CTES + "," + WINDOW_ORDERS_CTE + "," + CLICKS_CTE + f""",
+named AS (SELECT DISTINCT order_id FROM clicks WHERE event_type = 'purchase'),
+both_sides AS (
+    SELECT converted_at::DATE AS date, {hashed_ab_sql('visitor_id')} AS "group", revenue, order_id IN (SELECT order_id FROM named WHERE order_id IS NOT NULL) AS tracked
+    FROM window_orders
+    UNION ALL
+    SELECT clicked_at::DATE, "group", NULL, NULL FROM window_clicks
+    WHERE event_type = 'purchase' AND (order_id IS NULL OR order_id NOT IN (SELECT order_id FROM shop_orders))
+)
+SELECT date, "group", count(tracked) AS orders, coalesce(sum(revenue), 0) AS revenue, count_if(NOT tracked) AS untracked_orders,
+       coalesce(sum(revenue) FILTER (NOT tracked), 0) AS untracked_revenue, count_if(tracked IS NULL) AS unknown_purchases
+FROM both_sides GROUP BY date, "group\""""
 BI_EXPORT_ROUNDTRIP_SQL = ARM_INTERVALS_SQL

@@ -11,7 +11,7 @@ from armature.plans.common import ARM_KPIS_CTES, EXPERIMENT_CTES, arm_summary, e
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     ab = experiment_rows(spark, tables_dir)
-    return metrics.daily_kpis(ab, metrics.kpis(ab))
+    return metrics.daily_kpis(ab)
 
 
 def _segments(spark: SparkSession, tables_dir: str) -> DataFrame:

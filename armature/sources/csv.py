@@ -3,8 +3,9 @@
 Columns bind by header name, never by position: every field is read as text
 and then cast by name to its declared type, so column order in the file does
 not matter and a missing declared column is an error.  Quotes inside text
-are doubled (``escape='"'``); an empty field is NULL (so an empty string
-reads back as NULL); surrounding spaces are kept on both read and write.
+are doubled (``escape='"'``); an empty field is NULL and two quotes are an
+empty text; surrounding spaces, line breaks inside quotes and fractions of a
+second are kept on both read and write.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from pyspark.sql import types as T
 from armature.sources import store
 from armature.sources.contract import require_columns
 
-# Text form of timestamps and dates in CSV files.
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Text form of timestamps (a fraction of a second may follow) and dates in CSV files.
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 DATE_FORMAT = "yyyy-MM-dd"
+# What an empty field stands for while it is read: a code point that no text can hold,
+# so that two quotes can mean an empty text.
+NO_VALUE = "\uffff"
 
 _READ_OPTIONS = {
     "header": "true",
@@ -30,6 +34,10 @@ _READ_OPTIONS = {
     "inferSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": NO_VALUE,
+    "emptyValue": "",
+    # Files whose header differs from the first one's are an error, never bound by position.
+    "enforceSchema": "false",
     "mode": "FAILFAST",
 }
 
@@ -40,8 +48,8 @@ _WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": TIMESTAMP_FORMAT,
-    "timestampFormat": TIMESTAMP_FORMAT,
+    "nullValue": "",
+    "emptyValue": '""',
     "dateFormat": DATE_FORMAT,
 }
 
@@ -49,8 +57,10 @@ _WRITE_OPTIONS = {
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Every column as text, exactly as written (empty field -> NULL).
 
-    Quoted text may hold line breaks; files known to have none can be split
-    among tasks with ``multiline=False``.
+    Quoted text may hold line breaks, so each file is read by one task; many
+    files are read side by side.  Large files known to have no line breaks
+    inside quotes can be split among tasks with ``multiline=False``.  Where a
+    file's lines end in CR LF, one inside a text reads as LF.
     """
     return spark.read.options(**_READ_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
 
@@ -89,8 +99,10 @@ def read_csv_typed(
 
 
 def write_csv_dir(df: DataFrame, path: str) -> None:
-    """Write header CSV part files into a new folder."""
-    df.write.options(**_WRITE_OPTIONS).csv(path)
+    """Write header CSV part files into a new folder; times have as many digits as they need."""
+    times = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))}
+    text = df.select([F.col(f"`{c}`").cast("string").alias(c) if c in times else F.col(f"`{c}`") for c in df.columns])
+    text.write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def export_single_csv(df: DataFrame, folder: str, file_name: str, sort_keys: Sequence[str]) -> str:

@@ -52,6 +52,15 @@ ARM_ASSIGNMENTS = schema_of(
     ("assigned_at", TS),
 )
 
+SHOP_CLICKS = schema_of(
+    ("visitor_id", T.StringType()),
+    ("clicked_at", TS),
+    ("event_type", T.StringType()),
+    ("order_id", T.StringType()),
+    ("campaign", T.StringType()),
+    ("click_cost", MONEY),
+)
+
 ORDERS_ENRICHED = schema_of(
     ("order_id", T.StringType()),
     ("customer_id", T.StringType()),
@@ -67,6 +76,15 @@ ORDERS_ENRICHED = schema_of(
 VALIDATED_ORDERS = T.StructType(
     [*SHOP_ORDERS, T.StructField("reason", T.StringType()), T.StructField("valid", T.BooleanType())])
 
+# Orders of a test window, stored apart by whether the click stream has their purchase.
+CHECKED_SALES = schema_of(
+    ("order_id", T.StringType()),
+    ("visitor_id", T.StringType()),
+    ("converted_at", TS),
+    ("revenue", MONEY_SUM),
+    ("tracked", T.BooleanType()),
+)
+
 # Enriched orders as live tables keep them, with the time that decides which snapshot of an order is newer.
 ENRICHED_SNAPSHOTS = T.StructType([*ORDERS_ENRICHED, T.StructField("extracted_at", TS)])
 
@@ -125,4 +143,5 @@ RAW_TABLES = {
     "order_payments": ORDER_PAYMENTS,
     "shop_customers": SHOP_CUSTOMERS,
     "arm_assignments": ARM_ASSIGNMENTS,
+    "shop_clicks": SHOP_CLICKS,
 }

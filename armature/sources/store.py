@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -245,23 +246,32 @@ class BatchLog:
         write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"batch_id": batch_id, "stream": stream, "digest": digest}))
         return True
 
+    def _contents(self) -> tuple[list[str], dict[str, int]]:
+        """Folders of the newest base and of every committed batch after it, and the last batch of each stream in them."""
+        base, through = self.base()
+        found = sorted(self.batches(through).items())
+        for (stream, number), _ in found:
+            through[stream] = max(number, through.get(stream, -1))
+        return ([base] if base else []) + [path for _, path in found], through
+
+    def _rows(self, paths: list[str], schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def read(self, schema) -> DataFrame:
         """All rows of the newest base and of every committed batch after it."""
-        base, through = self.base()
-        paths = ([base] if base else []) + [p for _, p in sorted(self.batches(through).items())]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._rows(self._contents()[0], schema)
 
-    def compact(self, folded: DataFrame) -> str | None:
-        """Store ``folded`` (the reader's combined view of the log) as a new base."""
-        _, through = self.base()
-        for stream, number in self.batches(through):
-            through[stream] = max(number, through.get(stream, -1))
-        if not through:
+    def compact(self, schema, fold: Callable[[DataFrame], DataFrame]) -> str | None:
+        """Store what ``fold`` makes of all rows as a new base.
+
+        Rows and the record of what the base contains come from one listing, so
+        a batch that is committed meanwhile stays a batch of its own.
+        """
+        paths, through = self._contents()
+        if not paths:
             return None
         path = f"{self.dir}/base{time.time_ns():020d}.{uuid.uuid4().hex[:8]}"
-        folded.write.parquet(path)
+        fold(self._rows(paths, schema)).write.parquet(path)
         write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"through": through}))
         return path
 

@@ -24,11 +24,12 @@ def read_parquet_table(spark: SparkSession, path: str, schema=None, table: str |
 def read_extract(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
     """The raw extract ``name`` stored at ``path`` as Parquet or header CSV, with its declared schema.
 
-    Customer records hold free text, which may have line breaks; the other
-    CSV extracts have none, so their files are split among tasks.
+    Any text of a CSV file may hold line breaks, so each file is one task's
+    work.  The format ``csv_lines`` is for CSV whose rows are one line each:
+    its files are split among tasks.
     """
-    if file_format == "csv":
-        return read_csv_typed(spark, path, schemas.RAW_TABLES[name], name, multiline=name == "shop_customers")
+    if file_format in ("csv", "csv_lines"):
+        return read_csv_typed(spark, path, schemas.RAW_TABLES[name], name, multiline=file_format == "csv")
     if file_format != "parquet":
         raise ValueError(f"unknown file format: {file_format}")
     return read_parquet_table(spark, path, schemas.RAW_TABLES[name], name)

@@ -64,6 +64,10 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(path)
 
 
+def newest_snapshots(snapshots: DataFrame) -> DataFrame:
+    return latest_per_key(snapshots, "order_id", "extracted_at")
+
+
 class LiveOrders:
     """Stored, continuously merged enriched orders and the live tables derived from them.
 
@@ -115,14 +119,11 @@ class LiveOrders:
 
     def compact(self) -> str | None:
         """Store one row per order, that of its newest snapshot, as the log's new base; returns its path."""
-        return self.log.compact(self._newest())
+        return self.log.compact(schemas.ENRICHED_SNAPSHOTS, newest_snapshots)
 
     # -- derived tables --------------------------------------------------------
-    def _newest(self) -> DataFrame:
-        return latest_per_key(self.log.read(schemas.ENRICHED_SNAPSHOTS), "order_id", "extracted_at")
-
     def enriched(self) -> DataFrame:
-        return self._newest().select(*ENRICHED_COLUMNS)
+        return newest_snapshots(self.log.read(schemas.ENRICHED_SNAPSHOTS)).select(*ENRICHED_COLUMNS)
 
     def stored_orders(self) -> DataFrame:
         """The stored table of enriched orders, one row each, as of the last ``compact``."""
@@ -139,7 +140,7 @@ class LiveOrders:
 
     def daily_kpis(self) -> DataFrame:
         ab = self.experiment()
-        return metrics.daily_kpis(ab, metrics.kpis(ab))
+        return metrics.daily_kpis(ab)
 
     def visitor_outcomes(self) -> DataFrame:
         return xp.converter_outcomes(self.enriched(), self.settings)
@@ -177,6 +178,15 @@ def user_partials(events: DataFrame, conversion_event: str = "purchase") -> Data
     )
 
 
+def summed_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("user_id").agg(
+        F.sum("events").alias("events"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("revenue").alias("revenue"),
+        F.min("first_purchase_at").alias("first_purchase_at"),
+    )
+
+
 class LiveEvents:
     """Live arm results from a click stream: visitors are users, a purchase is a conversion."""
 
@@ -205,14 +215,8 @@ class LiveEvents:
 
     def users(self) -> DataFrame:
         """Partials summed per user, with the user's hashed arm."""
-        folded = self.log.read(USER_PARTIALS).groupBy("user_id").agg(
-            F.sum("events").alias("events"),
-            F.sum("purchases").alias("purchases"),
-            F.sum("revenue").alias("revenue"),
-            F.min("first_purchase_at").alias("first_purchase_at"),
-        )
         arm = hashed_arm(F.col("user_id").cast("string"), self.settings.seed, self.settings.arms, self.settings.weights)
-        return folded.withColumn("group", arm)
+        return summed_partials(self.log.read(USER_PARTIALS)).withColumn("group", arm)
 
     def arm_kpis(self) -> DataFrame:
         """Per arm: users seen, converted users, purchase revenue, cr and rpv."""
@@ -229,6 +233,4 @@ class LiveEvents:
         )
 
     def compact(self) -> str | None:
-        return self.log.compact(
-            self.users().drop("group").select(*USER_PARTIALS.fieldNames())
-        )
+        return self.log.compact(USER_PARTIALS, summed_partials)

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 SHARED_TABLES = (
-    "shop_orders", "order_payments", "shop_customers", "arm_assignments",
+    "shop_orders", "order_payments", "shop_customers", "arm_assignments", "shop_clicks",
     "orders", "lineitem", "customer", "nation", "events",
 )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from armature.plans import analysis, jobs
 from armature.sources.contract import MissingColumnsError
+from armature.sources.csv import write_csv_dir
 from armature.sources.store import COMMIT_MARKER, TableStore
 from armature.sources.tables import read_raw
 from helpers import assert_same_rows, spark_rows
@@ -168,3 +169,26 @@ def test_stored_run_takes_csv_and_recorded_arms(spark, sf0001, scratch):
     hashed = jobs.run_experiment(spark, jobs.InputPaths(*list(paths.values())[:3], file_format="csv"), f"{scratch}/csv")
     assert hashed.stages["ingest"].skipped and not hashed.stages["build"].skipped
     assert_same_rows(spark_rows(hashed.intervals), spark_rows(analysis.arm_intervals(spark, sf0001)))
+
+
+def test_a_run_from_csv_equals_one_from_the_tables(spark, sf0001, scratch):
+    """Cities get made-up line breaks, quotes and empty texts, and purchases fractions of a second."""
+    awkward = F.when(F.crc32("customer_id") % 3 == 0, F.concat("customer_city", F.lit('\n"x", \r\n'))).when(F.crc32("customer_id") % 3 == 1, "").otherwise(F.col("customer_city"))
+    changed = {
+        "shop_orders": read_raw(spark, sf0001, "shop_orders").withColumn("order_purchase_timestamp", F.col("order_purchase_timestamp") + F.expr("INTERVAL 0.000125 SECOND")),
+        "order_payments": read_raw(spark, sf0001, "order_payments"),
+        "shop_customers": read_raw(spark, sf0001, "shop_customers").withColumn("customer_city", awkward),
+    }
+    results = {}
+    for file_format in ("parquet", "csv"):
+        paths = [f"{scratch}/{file_format}/{name}" for name in changed]
+        for path, table in zip(paths, changed.values()):
+            table.write.parquet(path) if file_format == "parquet" else write_csv_dir(table, path)
+        out = f"{scratch}/{file_format}-run"
+        run = jobs.run_experiment(spark, jobs.InputPaths(*paths, file_format=file_format), out)
+        st = TableStore(spark, out)
+        results[file_format] = [spark_rows(x) for x in (run.intervals, st.read(jobs.ENRICHED), st.read(jobs.EXPERIMENT))]
+    assert results["csv"] == results["parquet"]
+    assert any("\r\n" in str(row[6]) for row in results["csv"][1]) and any(row[6] == "" for row in results["csv"][1])
+    with pytest.raises(Exception, match="no-such-file.csv"):
+        jobs.run_experiment(spark, jobs.InputPaths(f"{scratch}/no-such-file.csv", *paths[1:], file_format="csv"), f"{scratch}/none")

@@ -33,23 +33,19 @@ def test_monthly_windows_equal_single_window_runs(spark, ab_rows):
             assert m.cr == pytest.approx(r.cr) and m.rpv == pytest.approx(r.rpv)
 
 
-def test_approximate_visitors_within_five_percent(spark, ab_rows):
-    tables, rows = ab_rows
-    exact = {}
-    for r in rows:
-        exact.setdefault(r.group, set()).add(r.visitor_id)
-    for r in analysis.approx_arm_visitors(spark, tables).collect():
-        assert abs(r.visitors_est - len(exact[r.group])) <= 0.05 * len(exact[r.group])
-        assert r.conversions == sum(x.converted for x in rows if x.group == r.group)
-    cells = {}
-    for r in rows:
-        if r.segment is not None:
-            cells.setdefault((r.segment, r.group), set()).add(r.visitor_id)
-    got = analysis.approx_segment_visitors(spark, tables).collect()
-    assert len(got) == len(cells)
-    for r in got:
-        n = len(cells[(r.segment, r.group)])
-        assert abs(r.visitors_est - n) <= 0.05 * n
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_approximate_visitors_within_five_percent(spark, folder):
+    from conftest import data_root
+
+    tables = f"{data_root()}/{folder}"
+    rows = common.experiment_rows(spark, tables)
+    for query, by in ((analysis.approx_arm_visitors, ["group"]), (analysis.approx_segment_visitors, ["segment", "group"])):
+        exact = {tuple(r[c] for c in by): r for r in metrics.kpis(rows, by).collect()}
+        got = query(spark, tables).collect()
+        assert {tuple(r[c] for c in by) for r in got} == set(exact)
+        for r in got:
+            cell = exact[tuple(r[c] for c in by)]
+            assert abs(r.visitors_est - cell.visitors) <= 0.05 * cell.visitors and r.conversions == cell.conversions
 
 
 def test_revenue_quantiles_rank_within_one_percent(spark, ab_rows):

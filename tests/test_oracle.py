@@ -9,11 +9,11 @@ import inspect
 
 import pytest
 
-from armature.plans import analysis, experiment, jobs, orders, report
+from armature.plans import analysis, clicks, experiment, jobs, orders, report
 from helpers import assert_same_rows, duck, duck_rows, spark_rows
 from conftest import data_root
 
-MODULES = (orders, experiment, analysis, report, jobs)
+MODULES = (orders, experiment, analysis, clicks, report, jobs)
 
 
 def _pairs():

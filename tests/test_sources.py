@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,8 @@ CUSTOMERS = [
     ("c4", "u4", "12345", None, "MG"),
     ("c4", "u4", "12345", None, "MG"),
     ("c5", "u5", "54321", "", "SP"),
+    ("c6", "u6", "00000", "São\nPaulo\r\n\r", " "),
+    ("c7", "u7", '"', ',"\n",', '""'),
 ]
 
 
@@ -26,13 +29,29 @@ def test_text_survives_a_csv_round_trip(spark, scratch):
     df = spark.createDataFrame(CUSTOMERS, schemas.SHOP_CUSTOMERS)
     write_csv_dir(df, f"{scratch}/customers")
     back = read_csv_typed(spark, f"{scratch}/customers", schemas.SHOP_CUSTOMERS)
-    # An empty field means NULL, so an empty string comes back as NULL.
-    want = [tuple(None if v == "" else v for v in row) for row in CUSTOMERS]
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(want, key=str)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(CUSTOMERS, key=str)
+
+
+def test_files_from_other_writers(spark, scratch):
+    """Times have up to six more digits; two quotes are an empty text and an empty field is NULL."""
+    header = "order_id,n,at,day\r\n"
+    with open(f"{scratch}/other.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(header + 'a,1,2017-08-01 10:00:00.123,2017-08-01\r\n"",,2017-08-01 10:00:00.100000,\r\n"b\nc",-2,2017-08-01 10:00:00,\r\n,,,\r\n')
+    schema = schemas.schema_of(("at", schemas.TS), ("order_id", schemas.T.StringType()), ("n", schemas.T.LongType()))
+    at = lambda micro: dt.datetime(2017, 8, 1, 10, 0, 0, micro)
+    got = [tuple(r) for r in read_csv_typed(spark, f"{scratch}/other.csv", schema).collect()]
+    assert got == [(at(123_000), "a", 1), (at(100_000), "", None), (at(0), "b\nc", -2), (None, None, None)]
+
+
+def test_files_with_columns_in_another_order_are_an_error(spark, scratch):
+    for name, text in (("a", "x,y\n1,2\n"), ("b", "y,x\n2,1\n")):
+        (Path(scratch) / f"{name}.csv").write_text(text)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_text(spark, scratch).collect()
 
 
 def test_columns_bind_by_name_and_timestamps_parse(spark, scratch):
-    rows = [("o1", "c1", "Delivered ", dt.datetime(2017, 8, 1, 10, 0, 0), None, None, None,
+    rows = [("o1", "c1", "Delivered ", dt.datetime(2017, 8, 1, 10, 0, 0, 250), None, None, None,
              dt.datetime(2017, 8, 20), dt.datetime(2017, 9, 1, 12, 30, 5))]
     df = spark.createDataFrame(rows, schemas.SHOP_ORDERS)
     write_csv_dir(df.select(*reversed(df.columns)), f"{scratch}/orders")
@@ -77,7 +96,7 @@ def test_batch_log_appends_each_batch_once(spark, scratch):
     assert not log.append(spark.range(7), 0)
     assert log.append(spark.range(3), 1)
     assert log.read(spark.range(1).schema).count() == 5
-    log.compact(spark.range(4))
+    log.compact(spark.range(1).schema, lambda rows: spark.range(4))
     assert log.append(spark.range(1), 2)
     assert log.read(spark.range(1).schema).count() == 5
 
@@ -92,8 +111,3 @@ def test_inferred_scan_types_numbers(spark, scratch):
     assert types == {"group": "string", "visitors": "int", "cr": "double"}
     assert sorted(tuple(r) for r in back.collect()) == [("A", 3, 1.5), ("B", 4, None)]
 
-
-def test_csv_text_may_hold_line_breaks(spark, scratch):
-    rows = [("a", "São\nPaulo"), ("b", 'x "y", z')]
-    write_csv_dir(spark.createDataFrame(rows, "id string, city string"), f"{scratch}/text")
-    assert sorted(map(tuple, read_csv_text(spark, f"{scratch}/text").collect())) == rows

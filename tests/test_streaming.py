@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from armature.plans import analysis, experiment, orders
+from armature.plans import analysis, experiment, live as live_plans, orders
 from armature.sources import schemas
 from armature.sources.tables import read_raw
 from armature.sources.store import BatchLog
+from armature.streaming.clicks import LiveClickResults
 from armature.streaming.live import LiveEvents, LiveOrders, file_stream
-from helpers import assert_same_rows, spark_rows
+from helpers import assert_same_rows, duck, duck_rows, spark_rows
 
 
 def _arrival_files(spark, tables, folder, parts, first=None):
@@ -183,3 +184,50 @@ def test_a_batch_number_reused_for_other_rows_is_an_error(spark, tmp_path):
     assert not log.append(spark.range(3), 0, source=spark.range(3))
     with pytest.raises(ValueError, match="other rows"):
         log.append(spark.range(4), 0, source=spark.range(4))
+
+
+def test_a_batch_committed_during_compaction_is_kept(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "log")
+    log.append(spark.range(3), 0)
+
+    def fold(rows):
+        log.append(spark.range(3, 6), 1)
+        return rows
+
+    log.compact(spark.range(1).schema, fold)
+    assert sorted(r.id for r in log.read(spark.range(1).schema).collect()) == list(range(6))
+
+
+@pytest.mark.parametrize("first", ["shop_clicks", "shop_orders"])
+def test_clicks_and_orders_match_whichever_comes_first(spark, tmp_path, first):
+    from conftest import data_root
+
+    tables = f"{data_root()}/sf0.001"
+    second = {"shop_clicks": "shop_orders", "shop_orders": "shop_clicks"}[first]
+    halves = {name: read_raw(spark, tables, name).randomSplit([0.5, 0.5], seed=3) for name in (first, second)}
+    for name in halves:
+        (tmp_path / name).mkdir()
+
+    def arrive(name, half):
+        halves[name][half].coalesce(1).write.parquet(f"{tmp_path}/{name}/part{half}")
+
+    def catch_up():
+        live = LiveClickResults(spark, f"{tmp_path}/store", read_raw(spark, tables, "order_payments"))
+        streams = [file_stream(spark, f"{tmp_path}/{name}/*", schemas.RAW_TABLES[name]) for name in ("shop_clicks", "shop_orders")]
+        for query in live.start(*streams):
+            query.awaitTermination()
+        return live
+
+    arrive(first, 1)
+    arrive(first, 0)
+    arrive(second, 1)
+    catch_up()
+    arrive(second, 0)
+    live = catch_up()
+    want = duck_rows(duck(tables), live_plans.LIVE_CLICK_RESULTS_STREAM_SQL)
+    assert_same_rows(spark_rows(live.arm_kpis()), want)
+    # Every row arrives again.
+    halves[first][0].write.parquet(f"{tmp_path}/{first}/again")
+    live = catch_up()
+    live.compact()
+    assert_same_rows(spark_rows(live.arm_kpis()), want)
