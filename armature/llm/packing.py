@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -55,17 +56,43 @@ class Example:
         return min(len(self.ids) - self.done, tokens, free + loss_tokens)
 
 
+#: The encoder's split pattern looks back over white space, which fails on runs of about a million characters.
+LONG_SPACE = regex.compile(r"\s{1000,}")
+
+
+class Encoder:
+    """Fast encoder with the ids of a ``tokenizers`` byte-level BPE file, whose ids follow its merges."""
+
+    def __init__(self, tokenizer_json: str):
+        spec = json.loads(tokenizer_json)
+        letters = byte_letters()
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        merged = [ranks[bytes(letters[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))] for m in spec["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary's ids don't follow its merges")
+        self.texts = tiktoken.Encoding("file", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+        self.piece = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        names = sorted(special, key=len, reverse=True)
+        self.special = regex.compile("|".join(map(regex.escape, names))) if names else None
+
+    def ids(self, text: str) -> np.ndarray:
+        """Token ids; a special string inside the text is one token."""
+        parts, done = [], 0
+        for space in LONG_SPACE.finditer(text):
+            # The last space belongs to what follows, unless the text or a special string ends the run.
+            end = space.end()
+            if end < len(text) and not (self.special and self.special.match(text, end)):
+                end -= 1
+            parts += [self.texts.encode_to_numpy(text[done: space.start()], allowed_special="all"), self.piece.encode_ordinary(text[space.start(): end])]
+            done = end
+        parts.append(self.texts.encode_to_numpy(text[done:], allowed_special="all"))
+        return np.concatenate(parts).astype("<u4")
+
+
 @lru_cache(maxsize=2)
-def encoding(tokenizer_json: str) -> tiktoken.Encoding:
-    """The fast encoder with the ids of a ``tokenizers`` byte-level BPE file, whose ids follow its merges."""
-    spec = json.loads(tokenizer_json)
-    letters = byte_letters()
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    merged = [ranks[bytes(letters[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))] for m in spec["model"]["merges"]]
-    if merged != sorted(merged):
-        raise ValueError("the vocabulary's ids don't follow its merges")
-    return tiktoken.Encoding("file", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+def encoder(tokenizer_json: str) -> Encoder:
+    return Encoder(tokenizer_json)
 
 
 class Packer:
@@ -164,14 +191,11 @@ def packed_sequences(
         schema = schema.add(name, "long")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(spec)
+        ids_of = encoder(spec).ids
         packer = Packer(limits)
         sequence_id = TaskContext.get().partitionId() << 40
         key_type, rows = None, []
 
-        def ids_of(value: str) -> np.ndarray:
-            return encode.encode_to_numpy(value, allowed_special="all").astype("<u4")
-
         def place(sequence: list) -> None:
             nonlocal sequence_id
             offset = 0
