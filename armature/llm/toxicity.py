@@ -2,9 +2,11 @@
 
 Every token of a text gets the log-odds of toxic against clean documents,
 smoothed by an informative Dirichlet prior; tokens without evidence cost a
-little.  One linear scan then finds all maximal segments.  How unlikely a
-segment of such a score is in clean text of that length follows from extreme
-value statistics; the least likely segment decides how toxic a document is.
+little.  One linear scan then finds all maximal segments.  How often clean text
+of that length holds a segment of such a score follows from extreme value
+statistics, fitted to clean documents that didn't teach the tokens.  A segment
+that is rare there is a toxic passage, and the rarest one decides how toxic a
+document is.
 
 Tokens are words and the first letters of longer words, so that other
 endings of a known toxic stem count too.
@@ -27,22 +29,43 @@ from armature.llm.words import LETTER_WORD, hash_spans, mix, pieces, text_bytes,
 STEM_BYTES = 4
 #: Tokens with less evidence than this, after allowing for chance, count as any other.
 LEAST_ODDS = 1.8
+#: Evidence from which a passage is significant: clean texts of its length hold such a one less than once in 20.
+SIGNIFICANT = 3.0
+#: Log-odds of 0.2: the most that a document without any evidence can get, however few labels there are.
+WITHOUT_EVIDENCE = -1.4
 COUNTS = ("toxic", "clean", "toxic_apart", "clean_apart")
 PASSAGE = "array<struct<first_word: long, end_word: long, score: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Known toxic tokens with their log-odds, and what calibrates segment scores."""
+    """Known toxic tokens with their log-odds, and what calibrates segment scores.
+
+    Clean text of n words has about rate * n * exp(-decay * s) segments that
+    score s or more.
+    """
 
     tokens: np.ndarray
     log_odds: np.ndarray
     gap: float = 0.2
     decay: float = 1.0
     rate: float = 1e-6
-    slope: float = 1.0
+    slopes: tuple[float, float] = (1.0, 0.0)
     intercept: float = -np.inf
 
+    def evidence(self, score: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Minus the log of the number of such segments expected in clean text; 0 where there is no segment."""
+        return np.where(score > 0, np.maximum(self.decay * score - np.log(self.rate * np.maximum(words, 1)), 0.0), 0.0)
+
+    def probability(self, score: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How likely documents are toxic, given their best segments' scores (0: none) and their words."""
+        return 1 / (1 + np.exp(-(self.intercept + _grades(self, score, words) @ self.slopes)))
+
+
+def _grades(model: ToxicityModel, score: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What a document's probability follows: how rare its best segment is in clean text, and how toxic in itself."""
+    return np.column_stack([np.log1p(model.evidence(score, words)), np.log1p(score)])
+
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the words and of their stems, and the offsets of each text's words."""
@@ -75,8 +98,8 @@ def maximal_segments(at: np.ndarray, scores: np.ndarray, gap: float) -> list[tup
     return [(first, end, high - low) for low, high, first, end, _ in found]
 
 
-def passages(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple[float, list[dict]]]:
-    """Evidence and significant toxic passages of each text."""
+def segments(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
+    """Number of words and maximal segments of each text."""
     words, stems, words_at = text_tokens(texts)
     score = np.zeros(len(words))
     if len(model.tokens):
@@ -85,16 +108,20 @@ def passages(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple[float, lis
             score = np.maximum(score, np.where(model.tokens[at] == tokens, model.log_odds[at], 0.0))
     positive = np.flatnonzero(score)
     for a, b, low, high in zip(words_at, words_at[1:], np.searchsorted(positive, words_at), np.searchsorted(positive, words_at[1:])):
-        evidence, found = 0.0, []
-        if low < high:
-            at = positive[low:high]
-            for first, end, s in maximal_segments(at - a, score[at], model.gap):
-                # The expected number of such segments in clean text of this length is exp(-x).
-                x = model.decay * s - np.log(max(1.0, model.rate * (b - a)))
-                if x > 0:
-                    evidence = max(evidence, x)
-                    found.append({"first_word": first, "end_word": end, "score": x})
-        yield evidence, found
+        at = positive[low:high]
+        yield b - a, maximal_segments(at - a, score[at], model.gap) if low < high else []
+
+
+def passages(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
+    """Probability that each text is toxic, and its significant toxic passages."""
+    best, words, listed = [], [], []
+    for n, found in segments(model, texts):
+        scores = np.array([s for *_, s in found])
+        evidence = model.evidence(scores, np.array(n))
+        listed.append([{"first_word": first, "end_word": end, "score": float(x)} for (first, end, _), x in zip(found, evidence) if x > SIGNIFICANT])
+        best.append(scores.max(initial=0.0))
+        words.append(n)
+    return model.probability(np.array(best), np.array(words)), listed
 
 
 def _token_counts(sample: DataFrame, toxic_n: int, clean_n: int) -> pd.DataFrame:
@@ -130,8 +157,24 @@ def _known_tokens(token: pd.Series, toxic: pd.Series, clean: pd.Series, toxic_n:
     keep = ((toxic > 1) & (odds > LEAST_ODDS)).to_numpy()
     hashes = token.to_numpy().view(np.uint64)[keep]
     order = np.argsort(hashes)
-    rate = float((clean[keep].sum() + 1) / (clean_n + 1) / 1000)
-    return ToxicityModel(hashes[order], odds.to_numpy()[keep][order], rate=rate)
+    return ToxicityModel(hashes[order], odds.to_numpy()[keep][order])
+
+
+def _segment_law(score: np.ndarray, words: np.ndarray) -> tuple[float, float]:
+    """Most likely decay and rate, given the best segment's score (0: none) and the words of clean documents.
+
+    Two made-up documents of 1,000 words, one with a segment of score 1, keep
+    both finite where clean documents are few or have no segments.
+    """
+    score, words = np.append(score, [0.0, 1.0]), np.append(np.maximum(words, 1), [1000.0, 1000.0])
+    n, total = np.count_nonzero(score), score.sum()
+    low, high = 1e-3, 1e3
+    for _ in range(60):
+        decay = np.sqrt(low * high)
+        weight = words * np.exp(-decay * score)
+        rising = n / decay - total + n * (weight @ score) / weight.sum() > 0
+        low, high = (decay, high) if rising else (low, decay)
+    return float(decay), float(n / weight.sum())
 
 
 def fit_toxicity(
@@ -144,7 +187,8 @@ def fit_toxicity(
     ``prior_share`` of the sample's weight.  Log-odds are taken ``errors``
     standard errors low, so rare tokens count little.  A quarter of the sample
     calibrates tokens learnt from the rest; then all of it gives the tokens.
-    Without toxic labels every document scores 0.
+    Without toxic labels every document scores 0; with few labels, or none of
+    one kind in that quarter, a document without toxic words still scores low.
     """
     sample = labelled_sample(docs, labels, label, key, text, sample_rows)
     sample = sample.withColumn("apart", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).cast("int")).persist()
@@ -156,29 +200,37 @@ def fit_toxicity(
     seen = _token_counts(sample, sum(n[1]), sum(n[0]))
     part = _known_tokens(seen["token"], seen["toxic"] - seen["toxic_apart"], seen["clean"] - seen["clean_apart"], n[1][0], n[0][0], prior_share, errors)
 
-    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            values = pa.array([x for x, _ in passages(part, batch.column("text"))], pa.float64())
-            yield pa.RecordBatch.from_arrays([values, batch.column("label")], ["x", "label"])
+            words, found = zip(*segments(part, batch.column("text")))
+            scores = [max((s for *_, s in f), default=0.0) for f in found]
+            yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64()), pa.array(words, pa.int64()), batch.column("label")], ["score", "words", "label"])
 
-    rows = sample.where("apart = 1").mapInArrow(evidence, "x double, label int").toPandas()
+    rows = sample.where("apart = 1").mapInArrow(best, "score double, words long, label int").toPandas()
     sample.unpersist()
-    slope, intercept = _logistic(np.log1p(rows["x"].to_numpy()), rows["label"].to_numpy())
+    score, words, toxic = (rows[c].to_numpy() for c in ("score", "words", "label"))
+    decay, rate = _segment_law(score[toxic == 0], words[toxic == 0])
     model = _known_tokens(seen["token"], seen["toxic"], seen["clean"], sum(n[1]), sum(n[0]), prior_share, errors)
-    return replace(model, slope=slope, intercept=intercept)
+    model = replace(model, decay=decay, rate=rate)
+    # A made-up clean document without evidence and a toxic one with much of it keep the fit sound where labels are few.
+    grades = np.vstack([_grades(model, score, words), [[0.0, 0.0], np.log1p([4 * SIGNIFICANT, 4 * SIGNIFICANT])]])
+    slopes, intercept = _logistic(grades, np.append(toxic, [0, 1]))
+    return replace(model, slopes=slopes, intercept=min(intercept, WITHOUT_EVIDENCE))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[float, float]:
-    """Slope (not negative) and intercept of a logistic regression by Newton's method."""
-    X, w = np.column_stack([x, np.ones_like(x)]), np.zeros(2)
+def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[tuple[float, ...], float]:
+    """Slopes, none of them negative, and intercept of a logistic regression by Newton's method."""
+    X, w = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(X @ w, -30, 30)))
-        gradient = X.T @ (y - p) - ridge * w * (1, 0)
-        step = np.linalg.solve((X * (p * (1 - p))[:, None]).T @ X + np.diag([ridge, 1e-6]), gradient)
+        step = np.linalg.solve((X * (p * (1 - p))[:, None]).T @ X + ridge * np.eye(len(w)), X.T @ (y - p) - ridge * w)
         w = w + np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-8:
             break
-    return max(0.0, float(w[0])), float(w[1])
+    if (w[:-1] < 0).any():
+        # A column that would count against toxicity is left out.
+        return _logistic(x * (w[:-1] > 0), y, ridge) if (w[:-1] > 0).any() else ((0.0,) * x.shape[1], float(w[-1]))
+    return tuple(map(float, w[:-1])), float(w[-1])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.3, keep_text: bool = False) -> DataFrame:
@@ -196,8 +248,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", thr
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):
-            evidence, found = zip(*passages(model, batch.column(text)))
-            score = 1 / (1 + np.exp(-(model.slope * np.log1p(np.array(evidence)) + model.intercept)))
+            score, found = passages(model, batch.column(text))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(score), pa.array(found, kind)], [*kept, "score", "toxic_passages"]
             )
