@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str, most: int) -> DataFrame:
-    """Texts (``text``) with their 0/1 ``label``: at most ``most`` labelled keys, chosen by hash.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str, most: int, extra: Sequence[str] = ()) -> DataFrame:
+    """Texts (``text``) with their 0/1 ``label`` and ``extra`` columns (extra_0, ...): at most ``most`` labelled keys, chosen by hash.
 
     Null labels and keys are left out, a key with several labels takes the
     greatest, and equal texts count once, so that copies don't weigh more.
@@ -16,9 +18,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, te
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
         F.max(F.col(label).cast("int")).alias("label"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("_key"), "_key").limit(most))
-    texts = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    others = {f"extra_{i}": F.col(c).cast("string") for i, c in enumerate(extra)}
+    texts = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("text"), *(c.alias(n) for n, c in others.items()))
     found = texts.join(chosen, "_key")
-    return found.groupBy(F.xxhash64("text").alias("_same")).agg(F.max_by("text", "_key").alias("text"), F.max("label").alias("label")).drop("_same")
+    kept = (F.max_by(c, "_key").alias(c) for c in ("text", *others))
+    return found.groupBy(F.xxhash64("text", *others).alias("_same")).agg(*kept, F.max("label").alias("label")).drop("_same")
 
 
 def scored_columns(docs: DataFrame, text: str, results: list[str], keep_text: bool) -> tuple[DataFrame, list[str]]:

@@ -9,8 +9,9 @@ the summed squares.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armature.llm.labelled import labelled_sample, scored_columns
+from armature.llm.tables import stored
 from armature.llm.words import SPACED_WORD, hash_spans, mix, pieces, text_bytes, word_spans
 
 WORD_SLOTS = 1 << 16
@@ -73,7 +75,7 @@ def features(texts: pa.Array, metadata: Sequence[pa.Array] = ()) -> tuple[np.nda
         slots.append(WORD_SLOTS + k * STEPS + np.minimum((np.sqrt(share) * STEPS).astype(np.int64), STEPS - 1))
         values.append(np.full(n, 0.5))
     for k, column in enumerate(metadata):
-        hashes = [int.from_bytes(f"{k}={x}".encode()[-8:], "little") % (META_SLOTS - 1) for x in column.to_pylist()]
+        hashes = [zlib.crc32(f"{k}={x}".encode()) % META_SLOTS for x in column.to_pylist()]
         rows.append(np.arange(n))
         slots.append(WORD_SLOTS + STATISTICS * STEPS + np.array(hashes, np.int64))
         values.append(np.full(n, 0.5))
@@ -84,11 +86,12 @@ def features(texts: pa.Array, metadata: Sequence[pa.Array] = ()) -> tuple[np.nda
 
 @dataclass
 class FactorisationMachine:
-    """Bias, a weight and a vector per feature slot."""
+    """Bias, a weight and a vector per feature slot, and the metadata columns among the features."""
 
     bias: float
     weights: np.ndarray
     vectors: np.ndarray
+    metadata: tuple[str, ...] = ()
 
     def margins(self, slots: np.ndarray, values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log-odds of each text, its summed vectors, and each feature's scaled vector."""
@@ -131,26 +134,33 @@ def fit_machine(slots: np.ndarray, values: np.ndarray, at: np.ndarray, labels: n
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text", sample_rows: int = 12_000,
+    docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text", metadata: Sequence[str] = (),
+    sample_rows: int = 12_000, sample_features: int = 20_000_000,
 ) -> FactorisationMachine | None:
-    """Fit on at most ``sample_rows`` labelled documents; their features, not texts, come to the driver.
+    """Fit on labelled documents: at most ``sample_rows`` of them, and so many that they have ``sample_features`` at most.
 
+    Their features, eight bytes each, come to the driver, not their texts.
+    ``metadata`` names columns whose values count as categories; a null is one.
     Without labelled documents there is no model (None).
     """
+    extra = [f"extra_{i}" for i in range(len(metadata))]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            slots, values, at = features(batch.column("text"))
+            slots, values, at = features(batch.column("text"), [batch.column(c) for c in extra])
             offsets = pa.array(at, pa.int32())
             yield pa.RecordBatch.from_arrays([
-                batch.column("label"), pa.ListArray.from_arrays(offsets, pa.array(slots, pa.int32())),
+                batch.column("order"), batch.column("label"), pa.ListArray.from_arrays(offsets, pa.array(slots, pa.int32())),
                 pa.ListArray.from_arrays(offsets, pa.array(values, pa.float32())),
-            ], ["label", "slots", "values"])
+            ], ["order", "label", "slots", "values"])
 
-    sample = labelled_sample(docs, labels, label, key, text, sample_rows)
-    found = sample.mapInArrow(rows, "label int, slots array<int>, values array<float>").toArrow().combine_chunks()
-    if not found.num_rows:
+    sample = labelled_sample(docs, labels, label, key, text, sample_rows, metadata).withColumn("order", F.xxhash64("text"))
+    stored_features = stored(sample.mapInArrow(rows, "order long, label int, slots array<int>, values array<float>"), "quality")
+    sizes = stored_features.select("order", F.size("slots").alias("n")).orderBy("order").toPandas()  # sample_rows rows at most
+    fitting = sizes["order"][sizes["n"].cumsum() <= sample_features]
+    if fitting.empty:
         return None
+    found = stored_features.where(F.col("order") <= int(fitting.iloc[-1])).toArrow().combine_chunks()
     lists = found["slots"].combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
     values = found["values"].combine_chunks()
@@ -161,17 +171,20 @@ def fit_quality(
     count = np.diff(at)[order]
     own = np.concatenate([[0], np.cumsum(count)])
     i = np.repeat(at[:-1][order] - own[:-1], count) + np.arange(own[-1])
-    return fit_machine(lists.flatten().to_numpy()[i], values.flatten().to_numpy()[i], own, found["label"].to_numpy()[order])
+    machine = fit_machine(lists.flatten().to_numpy()[i], values.flatten().to_numpy()[i], own, found["label"].to_numpy()[order])
+    return replace(machine, metadata=tuple(metadata))
 
 
 def with_quality(docs: DataFrame, model: FactorisationMachine | None, text: str = "text", threshold: float = 0.3, keep_text: bool = False) -> DataFrame:
     """Add score (0 to 1, higher for better texts) and predicted (1 from ``threshold`` on) to every document.
 
-    The text column is left out unless ``keep_text``.
-    Only the text decides.  Null and empty texts score as an empty text does;
+    The text column is left out unless ``keep_text``.  Only the text and the
+    model's metadata columns decide.  Null and empty texts score as an empty text does;
     without a model every document scores 1.  Columns named like a result are replaced.
     """
-    given, kept = scored_columns(docs, text, ["score", "predicted"], keep_text)
+    extra = {f"_extra_{i}": F.col(c).cast("string") for i, c in enumerate(model.metadata if model else ())}
+    given, kept = scored_columns(docs.withColumns(extra), text, ["score", "predicted"], keep_text)
+    names, kept = list(extra), [c for c in kept if c not in extra]
     schema = given.select(*kept).schema.add("score", "double")
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -179,7 +192,7 @@ def with_quality(docs: DataFrame, model: FactorisationMachine | None, text: str
         for batch in pieces(batches, text, 2 << 20):
             score = np.ones(batch.num_rows)
             if sent.value is not None:
-                score = 1 / (1 + np.exp(-np.clip(sent.value.margins(*features(batch.column(text)))[0], -30, 30).astype(float)))
+                score = 1 / (1 + np.exp(-np.clip(sent.value.margins(*features(batch.column(text), [batch.column(c) for c in names]))[0], -30, 30).astype(float)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(score)], [*kept, "score"])
 
     return given.mapInArrow(scored, schema).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

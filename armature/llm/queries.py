@@ -54,9 +54,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; labels of a fifth of the ids are held out from learning."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    length = F.floor(F.log2(F.col("n_chars") + 1)).alias("length_class")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", length)
     held_out = F.coalesce(_id_remainder(5) == 0, F.lit(False))
-    model = fit_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    model = fit_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out), metadata=["length_class"])
     return with_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
