@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from armature.llm.shingles_sql import let, shingle_column
 
 BANDS = 32
+#: Shingles of a text that are looked through at once.
+PART = 2048
 
 _GNU = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
         "Free Software Foundation, either version {} of the License, or (at your option) any later version.")
@@ -112,14 +114,21 @@ def license_matches(
     least_shingles = known.groupBy("shingle").agg(F.max("n").alias("n")).collect()
     wanted, most = [r.shingle for r in least_shingles], max((r.n for r in least_shingles), default=0)
 
-    def places(s):
-        found = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: F.get(s, i).isin(wanted))
-        around = lambda i: F.greatest(F.lit(0), i - 3 * most)
-        return F.when(F.size(s) > 0, F.transform(found, lambda i: F.struct(
-            i.alias("at"), F.get(s, i).alias("shingle"), around(i).alias("start"), F.slice(s, around(i) + 1, F.lit(6 * most)).alias("near"))))
-
-    hits = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).select(
-        "id", F.explode(let(_shingles(F.col("text"), size), places)).alias("hit")).select("id", "hit.*")
+    def parts(s):
+        """The text's shingles in parts, each with those around it, so that memory doesn't grow with a text's hits."""
+        start = lambda p: F.greatest(F.lit(0), p * PART - 3 * most)
+        each = F.transform(F.sequence(F.lit(0), F.floor((F.size(s) - 1) / PART).cast("int")), lambda p: F.struct(
+            (p * PART).alias("first_at"), start(p).alias("low"), F.slice(s, start(p) + 1, PART + 6 * most).alias("part")))
+        return F.when(F.size(s) > 0, each)
+
+    own = F.sequence(F.col("first_at"), F.least(F.col("first_at") + PART, F.col("low") + F.size("part")) - 1)
+    found = F.filter(own, lambda i: F.get("part", i - F.col("low")).isin(wanted))
+    around = lambda i: F.greatest(F.lit(0), i - 3 * most)
+    places = F.transform(found, lambda i: F.struct(
+        i.alias("at"), F.get("part", i - F.col("low")).alias("shingle"), around(i).alias("start"),
+        F.slice("part", around(i) - F.col("low") + 1, F.lit(6 * most)).alias("near")))
+    texts = docs.select(F.col(key).alias("id"), F.inline(let(_shingles(F.col(text), size), parts)))
+    hits = texts.select("id", F.inline(places))
     back = F.explode(F.sequence(F.lit(0), F.lit(2))).alias("back")
     first = (F.floor(F.col("at") / F.col("n")) - F.col("back")) * F.col("n")
     windows = hits.join(known, "shingle").select("*", back).withColumn("first", first.cast("int")).where("first >= 0 or back = 0")
