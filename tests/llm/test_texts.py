@@ -18,11 +18,11 @@ from armature.llm.decontamination import contained_items
 from armature.llm.fingerprints import fingerprint, likeness
 from armature.llm.licenses import NOTICES, license_matches
 from armature.llm.packing import Limits, packed_sequences
-from armature.llm.quality import fit_quality, with_quality
+from armature.llm.quality import FactorisationMachine, fit_quality, with_quality
 from armature.llm.queries import tokenizer_file
 from armature.llm.sharding import balanced_shards
 from armature.llm.token_counts import with_token_counts
-from armature.llm.toxicity import fit_toxicity, maximal_segments, with_toxicity
+from armature.llm.toxicity import _segment_law, fit_toxicity, maximal_segments, with_toxicity
 from armature.llm.words import pieces, shingle_sets
 from pyspark.sql import functions as F
 
@@ -88,6 +88,16 @@ def test_prompts_bear_no_loss(spark):
     assert {r.doc_id: r.n for r in got} == {1: count("a cat"), 2: count("b")}
 
 
+def test_very_long_pieces_are_packed_with_the_tokenizers_ids(spark):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    rows = [" " * 1_000_000, "\n" * 1_000_000 + "end", "a" * 1_000_000, " " * 1_500 + "<|endoftext|>" + "\t" * 1_200 + "é x"]
+    got = packed_sequences(docs(spark, rows), tokenizer_file()).toPandas().sort_values(["doc_id", "start"])
+    for i, text in enumerate(rows):
+        own, mine = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4"), got[got.doc_id == i]
+        assert list(mine.start) == [0, *mine.length.cumsum()[:-1]] and mine.length.sum() == len(own)
+        assert [zlib.crc32(own[a: a + n].tobytes()) for a, n in zip(mine.start, mine.length)] == list(mine.ids_crc32)
+
+
 @pytest.mark.parametrize(("cell", "paired"), [(1000, 32), (7, 2)])
 def test_linked_documents_equal_brute_force(spark, monkeypatch, cell, paired):
     monkeypatch.setattr(jaccard_join, "CELL", cell)
@@ -153,7 +163,7 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
 def test_maximal_segments_equal_their_definition():
     r = random.Random(4)
     for _ in range(60):
-        scores = [r.choice([-1.0, -1.0, 1.5, 0.5, 2.5]) for _ in range(r.randrange(1, 14))]
+        scores = [x + (x > 0) * r.random() / 100 for x in r.choices([-1.0, -1.0, 1.5, 0.5, 2.5], k=r.randrange(1, 14))]
 
         def best(low: int, high: int) -> list:
             spans = [(sum(scores[a:b]), a - b, a, b) for a in range(low, high) for b in range(a + 1, high + 1)]
@@ -162,7 +172,8 @@ def test_maximal_segments_equal_their_definition():
 
         at = np.array([i for i, s in enumerate(scores) if s > 0], int)
         got = maximal_segments(at, np.array([scores[i] for i in at]), 1.0)
-        assert sum(s for *_, s in got) == pytest.approx(sum(s for *_, s in best(0, len(scores))))
+        wanted = best(0, len(scores))
+        assert [x[:2] for x in sorted(got)] == [x[:2] for x in wanted] and [x[2] for x in sorted(got)] == pytest.approx([x[2] for x in wanted])
 
 
 def test_classifiers_learn_and_score_held_out_texts(spark):
@@ -283,6 +294,54 @@ def test_licenses_are_told_apart_whatever_their_punctuation(spark):
     assert [{r.license for r in got if r.doc_id == i} for i in range(len(expected))] == [names for _, names in expected]
 
 
+def test_one_license_repeated_many_times_in_one_text(spark):
+    rows = ["Released under the MIT License.\n" * 20_000, "x " * 5_000 + NOTICES[1][1]]
+    got = {(r.doc_id, r.license): r.first_word for r in license_matches(docs(spark, rows)).collect()}
+    assert set(got) == {(0, "MIT"), (1, "MIT")} and got[0, "MIT"] == 0 and 4_000 < got[1, "MIT"] <= 5_000
+
+
+def test_plain_documents_stay_clean_with_few_labels(spark):
+    # Made-up documents: every fourth holds an invented slur.
+    rows = [f"plain{i} text{i % 7} with words" + " zorgle zorgle" * (i % 4 == 0) for i in range(40)]
+    given = docs(spark, rows)
+    chosen = [[], [0], [1], [0, 1], [0, 4], [1, 2], [0, 1, 2, 3], [0, 4, 8, 1], list(range(0, 32, 4)), list(range(8)), [0, 4, 8, 12, 1, 2, 3, 5]]
+    for few in chosen:
+        labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in few], "doc_id long, toxic int")
+        toxic = [r.doc_id for r in with_toxicity(given, fit_toxicity(given, labels)).where("predicted = 1").collect()]
+        assert all(i % 4 == 0 for i in toxic), few
+
+
+def test_segment_law_is_recovered_from_clean_documents():
+    r = np.random.default_rng(2)
+    words = r.integers(20, 2_000, 20_000)
+    # Best of a number of segments with exponential scores of mean 2.5, one in 500 words.
+    n = r.poisson(words / 500)
+    score = np.array([r.exponential(2.5, k).max(initial=0.0) for k in n])
+    decay, rate = _segment_law(score, words)
+    assert decay == pytest.approx(0.4, rel=0.05) and rate == pytest.approx(1 / 500, rel=0.05)
+
+
+def test_metadata_informs_the_quality_score(spark):
+    # Made-up documents of random words; only where they come from tells good ones.
+    r = random.Random(8)
+    rows = [(i, " ".join(f"n{r.randrange(400)}" for _ in range(30)), "a long source name " + "xy"[i % 2] + " end of it") for i in range(600)]
+    given = spark.createDataFrame(rows + [(600, None, None)], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    got = {x.doc_id: x.predicted for x in with_quality(given, fit_quality(given, labels, metadata=["score"])).collect()}
+    assert np.mean([got[i] == i % 2 for i in range(400, 600)]) > 0.95 and len(got) == 601
+    assert fit_quality(given, labels, sample_features=10) is None
+
+
+def test_pair_sums_equal_explicit_pairs():
+    r = np.random.default_rng(3)
+    machine = FactorisationMachine(0.3, r.normal(size=50), r.normal(size=(50, 4)))
+    slots, values, at = r.integers(0, 50, 24), r.normal(size=24), np.array([0, 9, 10, 24])
+    for k, margin in enumerate(machine.margins(slots, values, at)[0]):
+        own = range(at[k], at[k + 1])
+        pairs = sum(machine.vectors[slots[i]] @ machine.vectors[slots[j]] * values[i] * values[j] for i in own for j in own if i < j)
+        assert margin == pytest.approx(0.3 + sum(machine.weights[slots[i]] * values[i] for i in own) + pairs)
+
+
 def test_toxic_words_are_learnt_where_toxic_labels_are_rare(spark):
     # Made-up documents: an invented slur stands in 40 of 100 toxic and in 60 of 3,900 clean ones.
     rows = [f"plain{i} text{i % 50} " + "zorgle" * (i < 40 or 100 <= i < 160) for i in range(4000)]
