@@ -3,8 +3,8 @@
 Large-star links every greater neighbour of a node to the least node around
 it; small-star links every smaller neighbour and the node itself to the least
 one.  Rounds grow with the logarithm of the number of nodes, and each is a
-grouped minimum and a join, so a node with very many links is pre-aggregated
-in its tasks and never gathered in one.
+grouped minimum and a join.  The few nodes with a large share of all links are
+joined where their links are, so these are never gathered in one task.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armature.llm.tables import stored
+from armature.llm.tables import joined_to_groups, stored
 
 
-def _star(links: DataFrame, keep_greater: bool) -> DataFrame:
-    """``links`` (a, b) seen from a: the least of a and its b's becomes the centre of the star."""
-    least = links.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("c"), F.least("a", "m").alias("m"))
-    joined = links.join(least, links.a == least.c)
+def _star(links: DataFrame, keep_greater: bool, total: int) -> DataFrame:
+    """``links`` (a, b), at most ``total``, seen from a: the least of a and its b's becomes the centre of the star."""
+    least = links.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
+    joined = joined_to_groups(links, least, ["a"], "n", total)
     if keep_greater:
         out = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
@@ -34,12 +34,13 @@ def component_ids(links: DataFrame) -> DataFrame:
     """
     a, b = F.greatest("a", "b"), F.least("a", "b")
     links = stored(links.where("a <> b").select(a.alias("a"), b.alias("b")).distinct(), "links")
-    summary = None
+    summary, n = None, links.count()
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _star(both, keep_greater=True)
-        links = stored(_star(large, keep_greater=False), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        large = _star(both, keep_greater=True, total=2 * n)
+        links = stored(_star(large, keep_greater=False, total=2 * n), "links")
+        now = links.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        n = now.n
         if now == summary:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
         summary = now

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armature.llm.components import component_ids
-from armature.llm.tables import stored
+from armature.llm.tables import joined_to_groups, stored
 from armature.llm.words import mix, pieces, shingle_sets
 
 #: Documents of a cell, on average; a task compares two cells.
@@ -288,9 +288,11 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     """
     whole = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sets = stored(set_rows(docs, key, text, size), "shingle-sets")
-    same = sets.where("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b").agg(F.min("id").alias("first"))
+    alike = ["n_shingles", "print_a", "print_b"]
+    filled = sets.where("n_shingles > 0").select("id", *alike)
+    same = filled.groupBy(*alike).agg(F.min("id").alias("first"), F.count("*").alias("n"))
     # A key whose rows differ stands for each of their sets.
-    copies = stored(sets.join(same, ["n_shingles", "print_a", "print_b"]).select("id", "n_shingles", "first"), "copies")
+    copies = stored(joined_to_groups(filled, same, alike, "n", filled.count()).select("id", "n_shingles", "first"), "copies")
 
     firsts = copies.where("id = first").select("id").distinct()
     leading = stored(leading_shingles(docs, key, text, size, percent, frequent_shingles(docs, text, size)), "leading")

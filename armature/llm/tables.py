@@ -5,6 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Groups of rows that may be sent to every task.
+MOST_LARGE = 200
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,11 +21,25 @@ def shared_folder(spark: SparkSession) -> str:
     return str(folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_stored").rstrip("/")
 
 
+def joined_to_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, total: int) -> DataFrame:
+    """``rows`` joined to the one row of ``groups`` that has their ``keys``; ``size`` is the number of rows of a group.
+
+    No task gets a large group whole: groups that hold more than one in
+    MOST_LARGE of the ``total`` rows are sent to every task, and there are fewer
+    than MOST_LARGE of them whatever the table.  The others meet by a shuffle.
+    """
+    large = F.broadcast(groups.where(F.col(size) * MOST_LARGE > total))
+    by_shuffle = rows.join(large.select(*keys), keys, "left_anti").join(groups, keys)
+    return rows.join(large, keys).unionByName(by_shuffle).drop(size)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
     Later steps then start from files that every executor sees, so a lost
     executor costs a reread and never a recomputation of what came before.
+    The files stay, as results are read from them lazily; whoever runs the job
+    empties the folder once the results are stored elsewhere.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
