@@ -257,6 +257,10 @@ class BatchLog:
     def _rows(self, paths: list[str], schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def rows_after(self, through: dict[str, int], schema) -> DataFrame:
+        """Rows of the committed batches beyond ``through``."""
+        return self._rows(list(self.batches(through).values()), schema)
+
     def read(self, schema) -> DataFrame:
         """All rows of the newest base and of every committed batch after it."""
         return self._rows(self._contents()[0], schema)

@@ -38,7 +38,7 @@ from armature.functions.assignment import hashed_arm
 from armature.functions.stats import ratio
 from armature.operators import experiment as xp
 from armature.operators import metrics
-from armature.operators.ingest import ENRICHED_COLUMNS, enrich_snapshots, latest_per_key
+from armature.operators.ingest import ENRICHED_COLUMNS, enrich_snapshots, later_snapshots, latest_per_key
 from armature.settings import DEFAULT_SETTINGS, ExperimentSettings
 from armature.sources import schemas
 from armature.sources.store import BatchLog, TableStore, is_file, stream_name
@@ -99,6 +99,22 @@ class LiveOrders:
         self.compact_every = compact_every
 
     # -- merge ---------------------------------------------------------------
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold into the stored table those snapshots of a batch that are later than its rows.
+
+        A batch without such snapshots is recorded, but joins and rewrites nothing.
+        """
+        snapshots = batch.select(*schemas.SHOP_ORDERS.fieldNames())
+        base, through = self.log.base()
+        known = self.spark.read.schema(schemas.ENRICHED_SNAPSHOTS).parquet(base) if base else None
+        if base and later_snapshots(snapshots, known).isEmpty():
+            later = self.spark.createDataFrame([], schemas.ENRICHED_SNAPSHOTS)
+        else:
+            later = enrich_snapshots(snapshots, self.payments, self.customers, known)
+        self.log.append(later, batch_id, source=snapshots)
+        if base is None or not self.log.rows_after(through, schemas.ENRICHED_SNAPSHOTS).isEmpty():
+            self.compact()
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: append the batch's newest snapshots, enriched, then publish."""
         snapshots = batch.select(*schemas.SHOP_ORDERS.fieldNames())

@@ -17,7 +17,7 @@ from armature.llm.jaccard_join import linked_documents
 from armature.llm.packing import packed_sequences
 from armature.llm.quality import fit_quality, with_quality
 from armature.llm.queries import tokenizer_file
-from armature.llm.tables import read_table, stored
+from armature.llm.tables import marked, read_table, stored
 from armature.llm.toxicity import fit_toxicity, with_toxicity
 
 
@@ -51,9 +51,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Rows that share an id but not their text are documents of their own; of
     rows equal in both, one stays.
     """
-    linked = linked_documents(docs.select(_row_key().alias("row"), "text"), key="row")
+    linked = stored(linked_documents(docs.select(_row_key().alias("row"), "text"), key="row"), "linked-rows")
     first = linked.where(F.col("row") == F.col("component_id")).select("row").distinct()
-    return docs.join(first, _row_key() == first["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    # Most rows are alone in their group: only the others are moved to find out which stay.
+    others = linked.groupBy("row").agg(F.count("*").alias("n"), F.min(F.col("component_id")).alias("group")).where("n > 1 OR row <> group")
+    told = marked(docs, _row_key(), others.select("row"), "_in_question")
+    asked = told.where("_in_question").drop("_in_question")
+    kept = asked.join(first, _row_key() == first["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return told.where("NOT _in_question").drop("_in_question").unionByName(kept)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
