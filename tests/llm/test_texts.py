@@ -21,6 +21,7 @@ from armature.llm.packing import Limits, packed_sequences
 from armature.llm.quality import FactorisationMachine, fit_quality, with_quality
 from armature.llm.queries import tokenizer_file
 from armature.llm.sharding import balanced_shards
+from armature.llm.tables import stored
 from armature.llm.token_counts import with_token_counts
 from armature.llm.toxicity import _segment_law, fit_toxicity, maximal_segments, with_toxicity
 from armature.llm.words import pieces, shingle_sets
@@ -113,6 +114,22 @@ def test_linked_documents_equal_brute_force(spark, monkeypatch, cell, paired):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_copies_of_a_text_add_no_candidates(spark, monkeypatch):
+    """Unlike texts share no shingle, however often each is repeated, so nothing is stored to compare."""
+    rows = {}
+
+    def counted(df, purpose):
+        out = stored(df, purpose)
+        rows[purpose] = out.count()
+        return out
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    unlike = [" ".join(f"t{i}w{k}" for k in range(40)) for i in range(6)]
+    got = jaccard_join.linked_documents(docs(spark, unlike * 5)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 6 for i in range(30)}
+    assert rows["shared-shingles"] == 0
+
+
 def test_contained_items_equal_brute_force(spark):
     r = random.Random(2)
     rows = texts()
