@@ -454,9 +454,9 @@ def upsert_orders(
     """Merge a batch of order snapshots into the stored enriched-orders table; returns that table.
 
     Only orders that the batch adds or changes are joined with payments and
-    customers.  They are stored under ``batch_id`` (a batch id already committed is not written
-    again, and one that comes with other rows is an error) and folded into the
-    table: per ``order_id`` the row of the latest ``extracted_at``.  Merging the
+    customers.  The first batch becomes the table; later ones are stored under
+    ``batch_id`` (a batch id already committed is not written again, and one
+    that comes with other rows is an error) and folded into the table: per ``order_id`` the row of the latest ``extracted_at``.  Merging the
     same snapshots again changes nothing, and no ``order_id`` appears twice.
     """
     live = LiveOrders(spark, root, payments, customers)

@@ -242,7 +242,7 @@ class BatchLog:
         if before or batch_id <= through.get(stream, -1):
             return False
         path = f"{self.dir}/b{batch_id:015d}.{stream}.{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
         write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"batch_id": batch_id, "stream": stream, "digest": digest}))
         return True
 
@@ -272,10 +272,12 @@ class BatchLog:
         a batch that is committed meanwhile stays a batch of its own.
         """
         paths, through = self._contents()
-        if not paths:
-            return None
+        return self.store_base(fold(self._rows(paths, schema)), through) if paths else None
+
+    def store_base(self, rows: DataFrame, through: dict[str, int]) -> str:
+        """Store ``rows`` as the new base, which contains each stream's batches up to the one in ``through``."""
         path = f"{self.dir}/base{time.time_ns():020d}.{uuid.uuid4().hex[:8]}"
-        fold(self._rows(paths, schema)).write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
         write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps({"through": through}))
         return path
 

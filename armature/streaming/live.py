@@ -38,7 +38,8 @@ from armature.functions.assignment import hashed_arm
 from armature.functions.stats import ratio
 from armature.operators import experiment as xp
 from armature.operators import metrics
-from armature.operators.ingest import ENRICHED_COLUMNS, enrich_snapshots, later_snapshots, latest_per_key
+from armature.operators.ingest import (
+    ENRICHED_COLUMNS, enrich_snapshots, extracted_after, later_snapshots, latest_per_key, replace_orders)
 from armature.settings import DEFAULT_SETTINGS, ExperimentSettings
 from armature.sources import schemas
 from armature.sources.store import BatchLog, TableStore, is_file, stream_name
@@ -102,17 +103,28 @@ class LiveOrders:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Fold into the stored table those snapshots of a batch that are later than its rows.
 
-        A batch without such snapshots is recorded, but joins and rewrites nothing.
+        The first batch becomes the table as it is.  A batch without such
+        snapshots is recorded, but joins and rewrites nothing.
         """
         snapshots = batch.select(*schemas.SHOP_ORDERS.fieldNames())
         base, through = self.log.base()
-        known = self.spark.read.schema(schemas.ENRICHED_SNAPSHOTS).parquet(base) if base else None
-        if base and later_snapshots(snapshots, known).isEmpty():
+        if base is None and not self.log.batches():
+            self.log.store_base(enrich_snapshots(snapshots, self.payments, self.customers), {"": batch_id})
+            return
+        stored = self.spark.read.schema(schemas.ENRICHED_SNAPSHOTS).parquet(base) if base else None
+        # Snapshots that are all later than the table need no comparison order by order.
+        known = None if base is None or extracted_after(snapshots, stored) else stored
+        if known is not None and later_snapshots(snapshots, known).isEmpty():
             later = self.spark.createDataFrame([], schemas.ENRICHED_SNAPSHOTS)
         else:
             later = enrich_snapshots(snapshots, self.payments, self.customers, known)
-        self.log.append(later, batch_id, source=snapshots)
-        if base is None or not self.log.rows_after(through, schemas.ENRICHED_SNAPSHOTS).isEmpty():
+        written = self.log.append(later, batch_id, source=snapshots)
+        changed = self.log.rows_after(through, schemas.ENRICHED_SNAPSHOTS)
+        if base and changed.isEmpty():
+            return
+        if base and written and list(self.log.batches(through)) == [("", batch_id)]:
+            self.log.store_base(replace_orders(stored, changed), through | {"": batch_id})
+        else:
             self.compact()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:

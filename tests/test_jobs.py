@@ -111,6 +111,24 @@ def test_upsert_is_idempotent_and_newest_wins(spark, sf0001, scratch):
     assert_same_rows(once, spark_rows(order_queries.orders_enriched(spark, sf0001)))
 
 
+def test_the_first_load_is_stored_once(spark, sf0001, scratch):
+    raw = [read_raw(spark, sf0001, name) for name in ("shop_orders", "order_payments", "shop_customers")]
+    stored = jobs.upsert_orders(spark, scratch, *raw, 0)
+    folders = [p for p in os.listdir(f"{scratch}/enriched_snapshots") if not p.startswith(".")]
+    assert len(folders) == 1 and folders[0].startswith("base")
+    assert stored.count() == raw[0].select("order_id").distinct().count()
+
+
+def test_upsert_of_mixed_older_and_newer_snapshots(spark, sf0001, scratch):
+    from armature.plans import orders as order_queries
+
+    orders, payments, customers = (read_raw(spark, sf0001, name) for name in ("shop_orders", "order_payments", "shop_customers"))
+    part = F.pmod(F.xxhash64("order_id", "extracted_at"), F.lit(3))
+    for batch in range(3):
+        merged = jobs.upsert_orders(spark, scratch, orders.where(part == batch), payments, customers, batch)
+    assert_same_rows(spark_rows(merged), spark_rows(order_queries.orders_enriched(spark, sf0001)))
+
+
 def test_bi_export_roundtrip_keeps_values_and_types(spark, sf0001):
     back = jobs.bi_export_roundtrip(spark, sf0001)
     want = analysis.arm_intervals(spark, sf0001)

@@ -7,8 +7,10 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
+from armature.operators.ingest import attach_customers
 from armature.operators.skew import hot_keys, salted_join
 from armature.plans import analysis, experiment, orders, report
+from armature.sources.tables import read_raw
 from conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -85,6 +87,17 @@ def test_window_queries_read_orders_once_besides_the_sample_of_customer_ids(spar
     assert len(scans) == 2 and any(scan.count(":") == 2 and "customer_id" in scan for scan in scans)
 
 
+def test_customers_are_shuffled_once(spark):
+    orders = read_raw(spark, f"{data_root()}/sf0.001", "shop_orders")
+    customers = read_raw(spark, f"{data_root()}/sf0.001", "shop_customers")
+    # A made-up hot customer.
+    hot = spark.createDataFrame([("guest", 3)], "customer_id string, _buckets int")
+    plan = _plan(attach_customers(orders.select("order_id", "customer_id"), customers, hot=hot))
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("customer_id" in line for line in keys) <= 2
+    assert not any("customer_city" in line for line in keys)
+
+
 def test_hot_key_salt_count_follows_its_size(spark):
     # Made-up key column where "guest" holds half of 40000 rows.
     n = 40000
